@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.config import CURRENT_WEIGHTS, DEFAULT_RUN, TRAVEL_HEAVY_WEIGHTS
 from tagloom.operators import evidence as ev
 from tagloom.operators import relational as rel
-from tagloom.plans import residence, travel
+from tagloom.operators import trips
+from tagloom.plans import residence, travel, visits
+from tagloom.sinks import tables
+from tagloom.sinks import text as text_sink
 from tagloom.sources.tables import Inputs
 
 RUN = DEFAULT_RUN
@@ -207,3 +210,46 @@ def draft_ranking_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def travel_frequency_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return _tiers(spark, folder)
+
+
+# ------------------------------------------------------- visits and trips
+
+def collapse_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.visits(Inputs(spark, folder).pings(), RUN.ping_since)
+
+
+def flag_trip_pings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return visits.flagged_pings(t.pings(), t.orders(), t.segments(), RUN.ping_since)
+
+
+def _flagged_visits(spark, folder, own_only=False):
+    t = Inputs(spark, folder)
+    return visits.flagged_visits(t.pings(), t.orders(), t.segments(), RUN.ping_since,
+                                 t.users() if own_only else None)
+
+
+def visit_flags_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged visits, also saved as bracketed text lines (the dump table)."""
+    rows = _flagged_visits(spark, folder)
+    lines = text_sink.row_dump_lines(rows)
+    tables.write_table(lines, "visit_flags_dump", fmt="text")
+    return rows
+
+
+def off_trip_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.off_trip_evidence(_flagged_visits(spark, folder))
+
+
+def off_trip_evidence_own_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.off_trip_evidence(_flagged_visits(spark, folder, own_only=True))
+
+
+def user_itineraries(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return visits.itineraries(t.orders(), t.segments(), RUN.ping_since)
+
+
+def pings_with_itinerary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return visits.pings_with_itinerary(t.pings(), t.orders(), t.segments(), RUN.ping_since)

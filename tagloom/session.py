@@ -3,7 +3,7 @@
 Jobs write intermediate and result tables under one shared folder.  On a
 cluster that folder is the one named by `spark.checkpoint.dir` (shared
 storage every executor can reach).  A session may override it with
-`tagloom.output.dir`; without either, the catalog's warehouse folder is
+`spark.tagloom.output.dir`; without either, the catalog's warehouse folder is
 used.
 """
 
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "tagloom.output.dir"
+OUTPUT_DIR_KEY = "spark.tagloom.output.dir"
 
 # Settings that the jobs are written for: adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast conversion from measured
