@@ -92,11 +92,11 @@ def split_keep_empty(col, sep: str) -> Column:
 # Text accepted by the typed loader for each type.  Anything else takes
 # the type's fallback, as the source loaders' parsers reject it.
 _COERCE_PATTERNS = {
-    "int": r"^[+-]?[0-9]+$",
-    "bigint": r"^[+-]?[0-9]+$",
-    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$",
-    "boolean": r"^(?i)(true|false)$",
-    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$",
+    "int": r"^[+-]?[0-9]+\z",
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+    "boolean": r"^(?i)(true|false)\z",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z",
 }
 
 

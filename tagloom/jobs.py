@@ -8,14 +8,23 @@ under the session's output folder (`tagloom.session.output_root`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tagloom.config import CURRENT_WEIGHTS, DEFAULT_RUN, TRAVEL_HEAVY_WEIGHTS
+from pyspark.sql import functions as F
+
+from tagloom.config import (
+    CURRENT_WEIGHTS,
+    DEFAULT_RUN,
+    PUBLISH_MIN_RATIO,
+    RESIDENT_PUBLISH_MIN_RATIO,
+    TRAVEL_HEAVY_WEIGHTS,
+)
 from tagloom.operators import evidence as ev
 from tagloom.operators import relational as rel
 from tagloom.operators import trips
-from tagloom.plans import residence, travel, visits
-from tagloom.sinks import tables
+from tagloom.plans import exports, lookups, monitoring, residence, sketches, travel, visits
+from tagloom.sinks import notify, publish, tables
 from tagloom.sinks import text as text_sink
+from tagloom.sources import tables as src
+from tagloom.session import cut_lineage
 from tagloom.sources.tables import Inputs
 
 RUN = DEFAULT_RUN
@@ -181,7 +190,11 @@ def tier_by_resident_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return residence.legacy_ranking(_legacy(spark, folder))
+    """The legacy scored ranking; writes it and its winners as tables."""
+    ranking = tables.write_table(residence.legacy_ranking(_legacy(spark, folder)),
+                                 "legacy_city_ranking")
+    tables.write_table(residence.legacy_winners(ranking), "legacy_resident_winners")
+    return ranking
 
 
 def legacy_city_ranking_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,27 +202,58 @@ def legacy_city_ranking_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_resident_winners(spark: SparkSession, folder: str) -> DataFrame:
-    return residence.legacy_winners(legacy_city_ranking(spark, folder))
+    """The legacy model's winner per user, written as its own table."""
+    ranking = residence.legacy_ranking(_legacy(spark, folder))
+    return tables.write_table(residence.legacy_winners(ranking), "legacy_resident_winners")
+
+
+def run_resident_city_weekly(spark: SparkSession, folder: str, order_since, ping_since,
+                             period: str) -> DataFrame:
+    """The weekly job with its arguments: result stored as the snapshot of `period`.
+
+    A rerun of a period replaces that period only; other periods stay.
+    """
+    users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
+    signals = residence.weekly_signals(users, orders, segments, pings, prefixes, order_since, ping_since)
+    stored = tables.write_snapshot(residence.resident_city(signals), "resident_city_snapshots", period)
+    return stored.drop("period")
 
 
 def resident_city_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return _weekly_result(spark, folder)
+    return run_resident_city_weekly(spark, folder, RUN.order_since, RUN.ping_since, RUN.period)
 
 
 def user_profile_tags(spark: SparkSession, folder: str) -> DataFrame:
-    return residence.profile_tags(_weekly_result(spark, folder), _tiers(spark, folder))
+    """Resident city, active cities and travel tier per user, written as the tag table."""
+    tags = residence.profile_tags(_weekly_result(spark, folder), _tiers(spark, folder))
+    return tables.write_table(tags, "user_profile_tags")
 
 
 def draft_ranking_append(spark: SparkSession, folder: str) -> DataFrame:
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
     signals = residence.travel_heavy_signals(users, orders, segments, pings, prefixes,
                                              RUN.order_since, RUN.ping_since, same_day=False)
-    from pyspark.sql import functions as F
-    return residence.ranked_cities(signals).withColumn("period", F.lit(RUN.period))
+    ranking = cut_lineage(residence.ranked_cities(signals).withColumn("period", F.lit(RUN.period)))
+    tables.append_table(ranking, "resident_city_draft_history")
+    return ranking
+
+
+def run_travel_frequency_monthly(spark: SparkSession, folder: str, as_of) -> DataFrame:
+    """The monthly job with one `as_of` for every step.
+
+    Own-segment counts are computed once and stored; the details and the
+    tier table are derived from the stored counts, and the tier table is
+    replaced as a whole.
+    """
+    t = Inputs(spark, folder)
+    counts = tables.write_table(travel.own_order_counts(t.users(), t.orders(), t.segments(), as_of),
+                                "own_order_counts")
+    tables.write_table(travel.own_order_details(counts, t.segments(), as_of), "own_order_details")
+    return tables.write_table(travel.travel_frequency(counts, as_of, 12), "travel_frequency_tier")
 
 
 def travel_frequency_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return _tiers(spark, folder)
+    return run_travel_frequency_monthly(spark, folder, RUN.as_of)
 
 
 # ------------------------------------------------------- visits and trips
@@ -253,3 +297,166 @@ def user_itineraries(spark: SparkSession, folder: str) -> DataFrame:
 def pings_with_itinerary(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return visits.pings_with_itinerary(t.pings(), t.orders(), t.segments(), RUN.ping_since)
+
+
+# ------------------------------------------------- lookups and text files
+
+def _lines(spark, folder, name):
+    return Inputs(spark, folder).read(name, ["line_id", "value"])
+
+
+def region_code_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load region codes into the `region_codes` lookup; refused lines go to a report table."""
+    lines = _lines(spark, folder, src.REGION_CODE_LINES)
+    tables.write_table(lookups.region_code_rejects(lines), "region_code_rejects")
+    stored = tables.write_table(lookups.region_codes(lines).drop("line_id"), "region_codes")
+    return stored.select("code", "province", "city")
+
+
+def region_code_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.region_code_rejects(_lines(spark, folder, src.REGION_CODE_LINES))
+
+
+def region_code_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.region_codes_typed(_lines(spark, folder, src.REGION_CODE_LINES))
+
+
+def airport_area_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the airport workbook into `airport_areas`; skipped rows go to a report table."""
+    rows = Inputs(spark, folder).read(src.AIRPORT_SHEET_ROWS)
+    tables.write_table(lookups.airport_skipped(rows), "airport_area_skipped")
+    return tables.write_table(lookups.airport_areas(rows), "airport_areas")
+
+
+def visit_dump_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.parse_visit_dump(_lines(spark, folder, src.VISIT_DUMP_LINES))
+
+
+def travel_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of the travel-count file; malformed lines and the text form are saved."""
+    lines = _lines(spark, folder, src.TRAVEL_COUNT_LINES)
+    tables.write_table(lookups.travel_count_rejects(lines), "travel_count_rejects")
+    hist = tables.write_table(lookups.travel_count_histogram(lines), "travel_count_histogram")
+    tables.write_table(text_sink.delimited_lines(hist, "\t"), "travel_count_histogram_text", fmt="text")
+    return hist
+
+
+def travel_count_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.travel_count_rejects(_lines(spark, folder, src.TRAVEL_COUNT_LINES))
+
+
+def id_card_region_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    codes = lookups.region_codes(_lines(spark, folder, src.REGION_CODE_LINES))
+    return lookups.id_card_region(t.read(src.USERS, ["user_id", "id_card", "born_city"]), codes)
+
+
+def match_invoice_region(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    codes = lookups.region_codes(_lines(spark, folder, src.REGION_CODE_LINES))
+    orders = t.read(src.ORDERS, ["order_id", "invoice_address"]).where(F.col("invoice_address").isNotNull())
+    return lookups.last_region_mentioned(orders, "order_id", "invoice_address", codes)
+
+
+def abroad_legs_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    legs = travel.own_window_legs(t.users(), t.orders(), t.segments(), RUN.as_of)
+    areas = lookups.airport_areas(t.read(src.AIRPORT_SHEET_ROWS))
+    return travel.legs_by_area(legs, areas)
+
+
+# --------------------------------------------------- extracts and publish
+
+def orders_pipe_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticketed orders as headerless pipe-separated text, read back from the files."""
+    orders = rel.ticketed_orders(Inputs(spark, folder).orders())
+    return exports.text_extract(orders, "orders_pipe_extract", exports.PIPE)
+
+
+def resident_city_staging_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly result as Ctrl-A separated text with a NULL token, read back."""
+    return exports.text_extract(_weekly_result(spark, folder), "resident_city_staging_text",
+                                exports.CTRL_A)
+
+
+RESIDENT_TARGET = "resident_city_tags"
+TRAVEL_TARGET = "travel_frequency_tags"
+
+
+def publish_resident_city(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.guarded_publish(_weekly_result(spark, folder), RESIDENT_TARGET,
+                                   RESIDENT_PUBLISH_MIN_RATIO)
+
+
+def publish_travel_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.guarded_publish(_tiers(spark, folder), TRAVEL_TARGET, PUBLISH_MIN_RATIO)
+
+
+def serving_db_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The published resident-city tags read back in parallel slices.
+
+    Publishes first when the serving table does not exist yet.
+    """
+    if not tables.table_exists(spark, RESIDENT_TARGET):
+        publish_resident_city(spark, folder)
+    return publish.read_published(spark, RESIDENT_TARGET)
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 orders with the smallest order_id, saved as the sample table."""
+    sample = rel.limit_rows(Inputs(spark, folder).orders(), 100, ["order_id"])
+    return tables.write_table(sample, "air_orders_sample")
+
+
+# -------------------------------------------------------------- monitors
+
+def _open_input(spark, folder):
+    return lambda name: Inputs(spark, folder).read(name)
+
+
+def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    rules = Inputs(spark, folder).read(src.FRESHNESS_RULES)
+    return monitoring.data_freshness(spark, rules, _open_input(spark, folder), RUN.monitor_as_of)
+
+
+def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return monitoring.table_freshness(t.read(src.FRESHNESS_RULES), t.read(src.TABLE_META)).drop("last_time")
+
+
+def log_error_count(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.log_error_count(Inputs(spark, folder).read(src.ETL_LOG_LINES, ["log_file", "value"]))
+
+
+def alert_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All alerts of the monitors, delivered to the on-call outbox and returned."""
+    t = Inputs(spark, folder)
+    rules = t.read(src.FRESHNESS_RULES)
+    report = monitoring.alert_report(
+        monitoring.data_freshness(spark, rules, _open_input(spark, folder), RUN.monitor_as_of),
+        monitoring.table_freshness(rules, t.read(src.TABLE_META)),
+        monitoring.log_error_count(t.read(src.ETL_LOG_LINES, ["log_file", "value"])))
+    stored = tables.write_table(report, "alert_report")
+    notify.deliver(stored)
+    return stored
+
+
+# --------------------------------------------------------- approximations
+
+def approx_users_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    pings = ev.kept_pings(Inputs(spark, folder).read(src.PINGS, ["user_id", "city", "event_date"]),
+                          RUN.ping_since)
+    return sketches.users_per_city(sketches.daily_user_sketches(pings))
+
+
+def approx_travel_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    counts = travel.own_order_counts(t.users(), t.orders(), t.segments(), RUN.as_of)
+    per_user = counts.groupBy("user_id").agg(F.sum("travel_time").alias("n"))
+    return sketches.count_quantiles(per_user, "n")
+
+
+def approx_top_ping_cities(spark: SparkSession, folder: str) -> DataFrame:
+    pings = ev.kept_pings(Inputs(spark, folder).read(src.PINGS, ["user_id", "city", "event_date"]),
+                          RUN.ping_since)
+    return sketches.top_items(pings, "city", 20, out="pings_est")

@@ -172,6 +172,11 @@ def limit_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+# Reference SQL (DuckDB dialect) of the packaged sample: the 100 orders
+# with the smallest order_id.
+SAMPLE_ROWS_SQL = "SELECT * FROM air_orders ORDER BY order_id LIMIT 100"
+
+
 def latest_time(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.max(column).alias("newest"))
 

@@ -198,3 +198,7 @@ GROUP BY 1, 2"""
 
 USER_PROFILE_TAGS_SQL = f"""SELECT w.user_id, w.resident_city, w.active_city, t.travel_type
 FROM ({RESIDENT_CITY_WEEKLY_SQL}) w LEFT JOIN ({TRAVEL_FREQUENCY_TIER_SQL}) t ON t.user_id = w.user_id"""
+
+RESIDENT_CITY_STAGING_TEXT_SQL = f"""SELECT nullif(user_id, 'NULL') AS user_id,
+  nullif(active_city, 'NULL') AS active_city, nullif(resident_city, 'NULL') AS resident_city
+FROM ({RESIDENT_CITY_WEEKLY_SQL})"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagloom.config import TIER_EDGES, TIER_LABELS, months_before
 from tagloom.functions.columns import bucketize
-from tagloom.operators.relational import own_legs, since
+from tagloom.operators.relational import bounded_broadcast, own_legs, since
 
 DETAIL_COLUMNS = ["order_id", "user_id", "sex", "birthday", "passenger_uid", "dep_time",
                   "create_time", "dep_code", "arr_code", "arr_country_type", "dep_country_type",
@@ -35,6 +35,25 @@ def own_order_counts(users: DataFrame, orders: DataFrame, segments: DataFrame,
                 .select("user_id", "order_id", "travel_time", "dt"))
 
 
+def own_window_legs(users: DataFrame, orders: DataFrame, segments: DataFrame,
+                    as_of: _dt.date, months: int = 36) -> DataFrame:
+    """Own legs of the window: ticketed orders and segments both since the bound."""
+    bound = months_before(as_of, months)
+    return own_legs(users, orders, segments, order_since=bound, same_day=False, segment_since=bound)
+
+
+def legs_by_area(legs: DataFrame, areas: DataFrame) -> DataFrame:
+    """(user_id, area, legs): legs whose arr_code an airport area lists, per area.
+
+    A leg counts once under each distinct area listing its code; codes
+    match as exact text.  The airport lookup is small and broadcast after
+    a size check.
+    """
+    codes = bounded_broadcast(areas.select(F.col("code").alias("arr_code"), "area").distinct())
+    return (legs.select("user_id", "arr_code").join(codes, "arr_code", "inner")
+                .groupBy("user_id", "area").agg(F.count(F.lit(1)).alias("legs")))
+
+
 def own_order_details(counts: DataFrame, segments: DataFrame, as_of: _dt.date,
                       months: int = 36) -> DataFrame:
     """Every in-window segment of the counted orders, with the booker and the order's dt."""
@@ -85,3 +104,21 @@ FROM n
 
 TRAVEL_FREQUENCY_TIER_SQL = _tier_sql("2025-12-01")
 TRAVEL_FREQUENCY_TIER_36M_SQL = _tier_sql("2023-12-01")
+
+ABROAD_LEGS_BY_AREA_SQL = f"""
+WITH legs AS (
+  SELECT o.user_id, s.arr_code
+  FROM air_orders o
+  JOIN air_segments s ON s.order_id = o.order_id
+  JOIN user_info u ON u.user_id = o.user_id
+  WHERE o.status IN ('5','52','53','71','73','74','75')
+    AND o.dt >= DATE '2023-12-01' AND s.dt >= DATE '2023-12-01'
+    AND (s.passenger_uid = u.id_card OR s.passenger_uid = u.passport)),
+areas AS (
+  SELECT DISTINCT cells[4] AS code, ['澳新', '欧美', '东南亚', '日韩', '中东'][sheet + 1] AS area
+  FROM airport_sheet_rows
+  WHERE row_index <> 0 AND sheet BETWEEN 0 AND 4 AND coalesce(cells[4], '') <> '')
+SELECT legs.user_id, areas.area, count(*) AS legs
+FROM legs JOIN areas ON areas.code = legs.arr_code
+GROUP BY legs.user_id, areas.area
+"""

@@ -42,12 +42,18 @@ def write_delimited(df: DataFrame, folder: str, sep: str, null_token: str = NULL
     return write_lines(delimited_lines(df, sep, null_token), folder)
 
 
+def parse_delimited(lines: DataFrame, columns: list[str], sep: str,
+                    null_token: str = NULL_TEXT) -> DataFrame:
+    """Split `value` lines on `sep` keeping empty fields; `null_token` becomes NULL."""
+    parts = split_keep_empty(F.col("value"), sep)
+    return lines.select(*[
+        F.nullif(F.get(parts, i), F.lit(null_token)).alias(c) for i, c in enumerate(columns)])
+
+
 def read_delimited_back(spark: SparkSession, folder: str, columns: list[str], sep: str,
                         null_token: str = NULL_TEXT) -> DataFrame:
     """Read lines written by `write_delimited`; `null_token` fields become NULL."""
-    parts = split_keep_empty(F.col("value"), sep)
-    return spark.read.text(folder).select(*[
-        F.nullif(F.get(parts, i), F.lit(null_token)).alias(c) for i, c in enumerate(columns)])
+    return parse_delimited(spark.read.text(folder), columns, sep, null_token)
 
 
 def row_dump_lines(df: DataFrame, brackets: str = "[]", null_text: str = "null") -> DataFrame:
