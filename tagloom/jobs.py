@@ -16,6 +16,7 @@ from tagloom.config import (
     PUBLISH_MIN_RATIO,
     RESIDENT_PUBLISH_MIN_RATIO,
     TRAVEL_HEAVY_WEIGHTS,
+    months_before,
 )
 from tagloom.operators import evidence as ev
 from tagloom.operators import relational as rel
@@ -24,8 +25,10 @@ from tagloom.plans import exports, lookups, monitoring, residence, sketches, tra
 from tagloom.sinks import notify, publish, tables
 from tagloom.sinks import text as text_sink
 from tagloom.sources import tables as src
-from tagloom.session import cut_lineage
+from tagloom.session import cut_lineage, run_folder
 from tagloom.sources.tables import Inputs
+from tagloom.streaming import io as stream_io
+from tagloom.streaming import pipelines as streams
 
 RUN = DEFAULT_RUN
 
@@ -460,3 +463,46 @@ def approx_top_ping_cities(spark: SparkSession, folder: str) -> DataFrame:
     pings = ev.kept_pings(Inputs(spark, folder).read(src.PINGS, ["user_id", "city", "event_date"]),
                           RUN.ping_since)
     return sketches.top_items(pings, "city", 20, out="pings_est")
+
+
+# -------------------------------------------------------------- streaming
+# Each job streams its input tables from the start into a fresh state
+# folder, processes everything available, and returns what was committed.
+
+def _stream(spark, folder, name):
+    return stream_io.stream_parquet(spark, src.table_path(folder, name))
+
+
+def streaming_ping_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    state = run_folder(spark, "streaming_ping_evidence")
+    stream_io.run_to_end(streams.start_ping_evidence(_stream(spark, folder, src.PINGS), state, RUN.ping_since))
+    return streams.read_ping_evidence(spark, state)
+
+
+def streaming_active_days(spark: SparkSession, folder: str) -> DataFrame:
+    state = run_folder(spark, "streaming_active_days")
+    stream_io.run_to_end(streams.start_active_days(_stream(spark, folder, src.PINGS), state, RUN.ping_since))
+    return streams.read_active_days(spark, state)
+
+
+def streaming_log_error_count(spark: SparkSession, folder: str) -> DataFrame:
+    state = run_folder(spark, "streaming_log_error_count")
+    stream_io.run_to_end(streams.start_log_error_count(_stream(spark, folder, src.ETL_LOG_LINES), state))
+    return streams.read_log_error_count(spark, state)
+
+
+def streaming_own_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    state = run_folder(spark, "streaming_own_order_counts")
+    bound = months_before(RUN.as_of, 36)
+    query = streams.start_own_order_counts(_stream(spark, folder, src.ORDERS), _stream(spark, folder, src.SEGMENTS),
+                                           Inputs(spark, folder).users(), state, bound)
+    stream_io.run_to_end(query)
+    return streams.read_own_order_counts(spark, state)
+
+
+def streaming_visit_flags(spark: SparkSession, folder: str) -> DataFrame:
+    state = run_folder(spark, "streaming_visit_flags")
+    stream_io.run_to_end(streams.start_visit_days(_stream(spark, folder, src.PINGS), state, RUN.ping_since))
+    t = Inputs(spark, folder)
+    tickets = trips.booked_tickets(t.orders(), t.segments(), visits.ticket_start(RUN.ping_since))
+    return streams.read_visit_flags(spark, state, tickets)
