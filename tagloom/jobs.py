@@ -76,25 +76,29 @@ def ticketed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return rel.ticketed_orders(Inputs(spark, folder).orders())
 
 
-def _weekly(spark, folder, weights=CURRENT_WEIGHTS):
+def _weekly(spark, folder, weights=CURRENT_WEIGHTS, shared=True):
+    """The model's signals.  With `shared`, own legs are found once and
+    written under the output folder for all signals to read; a job that
+    reads a single signal skips that write."""
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
+    keep = cut_lineage if shared else None
     if weights is CURRENT_WEIGHTS:
         return residence.weekly_signals(users, orders, segments, pings, prefixes,
-                                        RUN.order_since, RUN.ping_since, weights)
+                                        RUN.order_since, RUN.ping_since, weights, keep=keep)
     return residence.travel_heavy_signals(users, orders, segments, pings, prefixes,
-                                          RUN.order_since, RUN.ping_since, weights)
+                                          RUN.order_since, RUN.ping_since, weights, keep=keep)
 
 
 def phone_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return _weekly(spark, folder)["phone"]
+    return _weekly(spark, folder, shared=False)["phone"]
 
 
 def contact_phone_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return _weekly(spark, folder, TRAVEL_HEAVY_WEIGHTS)["phone"]
+    return _weekly(spark, folder, TRAVEL_HEAVY_WEIGHTS, shared=False)["phone"]
 
 
 def travel_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return _weekly(spark, folder)["travel"]
+    return _weekly(spark, folder, shared=False)["travel"]
 
 
 def ping_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,18 +113,18 @@ def profile_city_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return ev.profile_city_evidence(Inputs(spark, folder).users())
 
 
-def _legacy(spark, folder, invoice_fallback=False):
+def _legacy(spark, folder, invoice_fallback=False, shared=True):
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
     return residence.legacy_signals(users, orders, segments, pings, prefixes, RUN.ping_since,
-                                    invoice_fallback)
+                                    invoice_fallback, keep=cut_lineage if shared else None)
 
 
 def fallback_phone_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return _legacy(spark, folder)["fallback_phone"]
+    return _legacy(spark, folder, shared=False)["fallback_phone"]
 
 
 def legacy_travel_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return _legacy(spark, folder)["travel"]
+    return _legacy(spark, folder, shared=False)["travel"]
 
 
 def active_day_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +168,8 @@ def user_signal_trace(spark: SparkSession, folder: str) -> DataFrame:
 
 def evidence_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
-    own = residence.weekly_own_legs(users, orders, segments, RUN.order_since)
+    own = cut_lineage(residence.weekly_own_legs(users, orders, segments, RUN.order_since)
+                      .select(*residence.LEG_COLUMNS))
     signals = residence.weekly_signals(users, orders, segments, pings, prefixes,
                                        RUN.order_since, RUN.ping_since, own=own)
     return residence.evidence_row_counts(own, signals)
@@ -217,7 +222,8 @@ def run_resident_city_weekly(spark: SparkSession, folder: str, order_since, ping
     A rerun of a period replaces that period only; other periods stay.
     """
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
-    signals = residence.weekly_signals(users, orders, segments, pings, prefixes, order_since, ping_since)
+    signals = residence.weekly_signals(users, orders, segments, pings, prefixes, order_since, ping_since,
+                                       keep=cut_lineage)
     stored = tables.write_snapshot(residence.resident_city(signals), "resident_city_snapshots", period)
     return stored.drop("period")
 
@@ -235,7 +241,8 @@ def user_profile_tags(spark: SparkSession, folder: str) -> DataFrame:
 def draft_ranking_append(spark: SparkSession, folder: str) -> DataFrame:
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
     signals = residence.travel_heavy_signals(users, orders, segments, pings, prefixes,
-                                             RUN.order_since, RUN.ping_since, same_day=False)
+                                             RUN.order_since, RUN.ping_since, same_day=False,
+                                             keep=cut_lineage)
     ranking = cut_lineage(residence.ranked_cities(signals).withColumn("period", F.lit(RUN.period)))
     tables.append_table(ranking, "resident_city_draft_history")
     return ranking
@@ -331,6 +338,11 @@ def airport_area_load(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_table(lookups.airport_areas(rows), "airport_areas")
 
 
+def airport_area_skipped(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook rows the airport loader leaves out, with the reason."""
+    return lookups.airport_skipped(Inputs(spark, folder).read(src.AIRPORT_SHEET_ROWS))
+
+
 def visit_dump_parse(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.parse_visit_dump(_lines(spark, folder, src.VISIT_DUMP_LINES))
 

@@ -288,3 +288,11 @@ SELECT f[1] AS user_id, f[2] AS city,
        coalesce(CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN try_cast(f[4] AS INTEGER) END, -1) AS flag
 FROM s WHERE len(f) >= 2
 """
+
+AIRPORT_AREA_SKIPPED_SQL = """
+SELECT sheet, row_index, cells,
+       CASE WHEN row_index = 0 THEN 'header' WHEN sheet NOT BETWEEN 0 AND 4 THEN 'unknown sheet'
+            ELSE 'no code' END AS skip_reason
+FROM airport_sheet_rows
+WHERE row_index = 0 OR sheet NOT BETWEEN 0 AND 4 OR coalesce(cells[4], '') = ''
+"""

@@ -73,9 +73,25 @@ def weekly_own_legs(users, orders, segments, order_since) -> DataFrame:
     return own_legs(users, orders, segments, order_since=order_since, same_day=True)
 
 
+# Own-leg columns the signals read; legs are projected to these before
+# they are shared by several signals.
+LEG_COLUMNS = ["user_id", "contact_phone", "invoice_address", "dep_city", "arr_city"]
+
+
+def _shared(own: DataFrame, keep) -> DataFrame:
+    """Project own legs to what the signals read and hand them to `keep`.
+
+    `keep` (for example a lineage cut to shared storage) makes the join
+    that finds own legs run once for all signals instead of once each.
+    """
+    own = own.select(*LEG_COLUMNS)
+    return keep(own) if keep is not None else own
+
+
 def weekly_signals(users, orders, segments, pings, prefixes, order_since, ping_since,
-                   weights: Weights = CURRENT_WEIGHTS, own: DataFrame | None = None) -> dict[str, DataFrame]:
-    own = own if own is not None else weekly_own_legs(users, orders, segments, order_since)
+                   weights: Weights = CURRENT_WEIGHTS, own: DataFrame | None = None,
+                   keep=None) -> dict[str, DataFrame]:
+    own = own if own is not None else _shared(weekly_own_legs(users, orders, segments, order_since), keep)
     return {
         "phone": ev.phone_evidence(users, own, prefixes, weights.phone),
         "travel": ev.travel_evidence(own, weights.travel),
@@ -97,13 +113,15 @@ def resident_city(signals: dict[str, DataFrame], k: int = 4) -> DataFrame:
 # ----------------------------------------------------- travel-heavy model
 
 def travel_heavy_signals(users, orders, segments, pings, prefixes, order_since, ping_since,
-                         weights: Weights = TRAVEL_HEAVY_WEIGHTS, same_day: bool = True) -> dict[str, DataFrame]:
+                         weights: Weights = TRAVEL_HEAVY_WEIGHTS, same_day: bool = True,
+                         keep=None) -> dict[str, DataFrame]:
     """Signals of the travel-heavy model; `same_day=False` gives the draft's looser legs."""
     if same_day:
         own = weekly_own_legs(users, orders, segments, order_since)
     else:
         own = own_legs(users, orders, segments, order_since=order_since, same_day=False,
                        segment_since=order_since)
+    own = _shared(own, keep)
     return {
         "phone": ev.contact_phone_evidence(own, prefixes, weights.phone),
         "travel": ev.travel_evidence(own, weights.travel),
@@ -187,8 +205,8 @@ def legacy_own_legs(users, orders, segments) -> DataFrame:
 
 
 def legacy_signals(users, orders, segments, pings, prefixes, ping_since,
-                   invoice_fallback: bool = False) -> dict[str, DataFrame]:
-    own_all = legacy_own_legs(users, orders, segments)
+                   invoice_fallback: bool = False, keep=None) -> dict[str, DataFrame]:
+    own_all = _shared(legacy_own_legs(users, orders, segments), keep)
     travel = ev.legacy_travel_evidence(own_all)
     shares = ev.invoice_address_share(own_all)
     return {

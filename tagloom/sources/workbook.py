@@ -1,0 +1,49 @@
+"""Workbook files read into rows: (path, sheet, row_index, cells).
+
+Workbooks are binary files, so each file is read whole by one task
+(`binaryFile`) and its chosen sheets are turned into rows inside that
+task with pandas; many workbooks spread over many tasks.  Parsing needs
+the `openpyxl` package on the executors.
+"""
+
+from __future__ import annotations
+
+import importlib.util
+import io
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+ROW_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("sheet", T.IntegerType()),
+    T.StructField("row_index", T.IntegerType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+])
+
+
+def _sheet_rows(sheets: Sequence[int]):
+    def parse(batches):
+        import openpyxl
+        import pandas as pd
+        for batch in batches:
+            out = []
+            for path, content in zip(batch["path"], batch["content"]):
+                book = openpyxl.load_workbook(io.BytesIO(content), read_only=True, data_only=True)
+                for sheet in sheets:
+                    if sheet >= len(book.worksheets):
+                        continue
+                    for i, row in enumerate(book.worksheets[sheet].iter_rows(values_only=True)):
+                        cells = [None if v is None else str(v) for v in row]
+                        out.append((path, sheet, i, cells))
+            yield pd.DataFrame(out, columns=[f.name for f in ROW_SCHEMA.fields])
+    return parse
+
+
+def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[int] = (0, 1, 2, 3, 4)) -> DataFrame:
+    """Rows of the chosen sheets of every `.xlsx` file under `path`."""
+    if importlib.util.find_spec("openpyxl") is None:
+        raise RuntimeError("reading workbooks needs the openpyxl package")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return files.select("path", "content").mapInPandas(_sheet_rows(list(sheets)), ROW_SCHEMA)

@@ -68,6 +68,7 @@ CASES = {
     "region_code_load": (jobs.region_code_load, lookups.REGION_CODE_LOAD_SQL),
     "region_code_rejects": (jobs.region_code_rejects, lookups.REGION_CODE_REJECTS_SQL),
     "airport_area_load": (jobs.airport_area_load, lookups.AIRPORT_AREA_LOAD_SQL),
+    "airport_area_skipped": (jobs.airport_area_skipped, lookups.AIRPORT_AREA_SKIPPED_SQL),
     "visit_dump_parse": (jobs.visit_dump_parse, lookups.VISIT_DUMP_PARSE_SQL),
     "travel_count_distribution": (jobs.travel_count_distribution, lookups.TRAVEL_COUNT_DISTRIBUTION_SQL),
     "travel_count_rejects": (jobs.travel_count_rejects, lookups.TRAVEL_COUNT_REJECTS_SQL),
