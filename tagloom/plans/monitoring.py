@@ -39,6 +39,15 @@ def _status(age: F.Column, readable: F.Column, threshold: F.Column) -> F.Column:
              .otherwise(F.lit("ok")))
 
 
+def _as_datetime(value):
+    """A date counts from midnight; a time stays as it is; other values are not times."""
+    if value is None or isinstance(value, _dt.datetime):
+        return value
+    if isinstance(value, _dt.date):
+        return _dt.datetime.combine(value, _dt.time())
+    return None
+
+
 def newest_values(spark: SparkSession, targets: list[tuple[str, str]],
                   open_table: Callable[[str], DataFrame]) -> DataFrame:
     """(table_name, time_column, readable, newest) for each named table and column.
@@ -60,8 +69,9 @@ def newest_values(spark: SparkSession, targets: list[tuple[str, str]],
         present = [c for c in dict.fromkeys(columns) if c in df.columns]
         found = {}
         if present:
-            got = df.agg(*[F.max(F.col(c).cast("timestamp_ntz")).alias(c) for c in present]).first()
-            found = {c: got[c] for c in present}
+            # One pass over the pruned columns; dates become midnight afterwards.
+            got = df.agg(*[F.max(c).alias(c) for c in present]).first()
+            found = {c: _as_datetime(got[c]) for c in present}
         rows += [(table, c, c in found, found.get(c)) for c in columns]
     return spark.createDataFrame(rows, NEWEST_SCHEMA)
 

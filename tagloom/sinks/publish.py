@@ -11,10 +11,10 @@ between renames is repaired at the start of the next run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagloom.sinks.tables import drop_table_entry, rename_table, table_exists, write_table
+from tagloom.sources.jdbc import hash_slices, read_jdbc
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
@@ -87,15 +87,18 @@ def guarded_publish(df: DataFrame, target: str, min_ratio: float) -> DataFrame:
     return spark.createDataFrame([(target, live_rows, staged_rows, float(ratio), published)], AUDIT_SCHEMA)
 
 
+SERVING_URL_KEY = "spark.tagloom.serving.url"
+
+
 def read_published(spark: SparkSession, target: str, slices: int = 8, key: str = "user_id") -> DataFrame:
-    """Read a published table back in `slices` parallel slices by a hash of `key`.
+    """Read a published table back for checks and downstream extracts.
 
-    Mirrors reading a serving database with one predicate per slice;
-    over the catalog each slice prunes to its own rows.
+    When the session names a serving database (`spark.tagloom.serving.url`),
+    the table is read over JDBC in `slices` parallel slices, one hash
+    predicate on `key` each.  Otherwise the catalog table is read
+    directly; its files already split into parallel tasks.
     """
-    base = spark.table(target)
-    parts = [base.where(F.pmod(F.hash(F.col(key)), F.lit(slices)) == i) for i in range(slices)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    url = spark.conf.get(SERVING_URL_KEY, None)
+    if url:
+        return read_jdbc(spark, url, target, predicates=hash_slices(key, slices))
+    return spark.table(target)
