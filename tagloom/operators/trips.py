@@ -96,24 +96,27 @@ def collapse_repeats(pings: DataFrame, entity: str = "user_id", time: str = "eve
 
     Order: `time`, then `value` ascending with NULL first; NULL equals
     only NULL.  The timeline is cut into (entity, day, hour) pieces so a
-    heavy entity spreads over many tasks: each piece compares rows with
-    their predecessor inside the piece, and a piece's first row compares
-    with the last row of the entity's previous non-empty piece.
+    heavy entity spreads over many tasks.  One window pass over each
+    piece numbers its rows, finds each row's predecessor and the piece's
+    last value; one row per piece then carries that last value to the
+    entity's next piece, which compares its first row with it.
     """
     v = F.col(value)
     piece = [entity, "_day", "_hour"]
     d = (pings.withColumn("_day", F.to_date(time))
               .withColumn("_hour", F.hour(time)))
     w = Window.partitionBy(*piece).orderBy(F.col(time).asc(), v.asc_nulls_first())
-    d = d.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag(value).over(w))
-    last = d.groupBy(*piece).agg(F.max(F.struct(
-        F.col(time).alias("t"), v.isNotNull().alias("has"), v.alias("v"))).alias("_last"))
-    before = last.select(*piece, F.lag("_last").over(
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = (d.withColumn("_rn", F.row_number().over(w))
+          .withColumn("_prev", F.lag(value).over(w))
+          .withColumn("_last", F.last(value).over(whole)))
+    heads = d.where(F.col("_rn") == 1).select(*piece, F.struct(F.col("_last").alias("v")).alias("_end"))
+    before = heads.select(*piece, F.lag("_end").over(
         Window.partitionBy(entity).orderBy("_day", "_hour")).alias("_before"))
     d = d.join(before, piece, "left")
     keep = F.when(F.col("_rn") > 1, ~F.col("_prev").eqNullSafe(v)).otherwise(
         F.col("_before").isNull() | ~F.col("_before.v").eqNullSafe(v))
-    return d.where(keep).drop("_day", "_hour", "_rn", "_prev", "_before")
+    return d.where(keep).drop("_day", "_hour", "_rn", "_prev", "_last", "_before")
 
 
 def off_trip_evidence(visits: DataFrame, weight: float = OFF_TRIP_WEIGHT) -> DataFrame:
