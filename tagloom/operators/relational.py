@@ -122,6 +122,11 @@ def prefix_lookup(df: DataFrame, column: str, lookup: DataFrame, length: int = 7
               .join(small, "_prefix", "inner").drop("_prefix"))
 
 
+def exclude_matched(texts: DataFrame, matched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of `texts` whose `keys` do not appear in `matched` (an anti-join)."""
+    return texts.join(matched.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def restrict_to_missing(evidence: DataFrame, users: DataFrame, column: str) -> DataFrame:
     """Evidence of users whose `column` is SQL NULL."""
     return evidence.join(users.where(F.col(column).isNull()).select("user_id"), "user_id", "left_semi")
@@ -145,6 +150,19 @@ def count_share(df: DataFrame, entity: str, item: str, out: str = "share") -> Da
     return share_of_total(counts, entity, "_n", out).drop("_n")
 
 
+def filtered_share(df: DataFrame, entity: str, item: str, keep: Column, out: str = "share") -> DataFrame:
+    """(entity, item, share): an item's kept rows over ALL of the entity's rows.
+
+    Items with no kept row give no row, so shares may sum below 1.  Rows
+    are counted per (entity, item) before the window over the entity.
+    """
+    counts = df.groupBy(entity, item).agg(
+        F.count(F.when(keep, 1)).alias("_kept"), F.count(F.lit(1)).alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy(entity))
+    return (counts.withColumn(out, F.col("_kept") / total)
+                  .where(F.col("_kept") > 0).drop("_kept", "_n"))
+
+
 def city_order(score: str = "score", city: str = "city", nulls_last: bool = True) -> list[Column]:
     """Ranking order: score rounded to 9 places descending, then city ascending."""
     c = F.col(city).asc_nulls_last() if nulls_last else F.col(city).asc_nulls_first()
@@ -177,6 +195,18 @@ def limit_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
 SAMPLE_ROWS_SQL = "SELECT * FROM air_orders ORDER BY order_id LIMIT 100"
 
 
+def bucket_histogram(df: DataFrame, column: str, edges: Sequence[float], labels: Sequence[str],
+                     out: str = "count") -> DataFrame:
+    """(bucket, count): rows per half-open bucket; empty buckets are absent."""
+    from tagloom.functions.columns import bucketize
+    return df.groupBy(bucketize(column, edges, labels).alias("bucket")).agg(F.count(F.lit(1)).alias(out))
+
+
+def order_timeline(df: DataFrame, entity: str = "user_id", time: str = "event_time") -> DataFrame:
+    """Rows sorted by entity, then time (a total order over the whole frame)."""
+    return df.orderBy(entity, time)
+
+
 def latest_time(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.max(column).alias("newest"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagloom.config import OFF_TRIP_WEIGHT
 from tagloom.functions.columns import plus_hours
-from tagloom.operators.relational import document_keys, ticketed_orders
+from tagloom.operators.relational import document_keys, filtered_share, ticketed_orders
 
 TICKET_FIELDS = ["dep_time", "dep_city", "arr_city"]
 
@@ -121,10 +121,5 @@ def collapse_repeats(pings: DataFrame, entity: str = "user_id", time: str = "eve
 
 def off_trip_evidence(visits: DataFrame, weight: float = OFF_TRIP_WEIGHT) -> DataFrame:
     """A city's share of the user's unflagged visits among all visits, times `weight`."""
-    per_city = visits.groupBy("user_id", "city").agg(
-        F.count(F.when(F.col("flag") == 0, 1)).alias("_free"),
-        F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy("user_id"))
-    return (per_city.withColumn("rate", F.lit(float(weight)) * F.col("_free") / total)
-                    .where(F.col("_free") > 0)
-                    .select("user_id", "city", "rate"))
+    shares = filtered_share(visits, "user_id", "city", F.col("flag") == 0)
+    return shares.select("user_id", "city", (F.lit(float(weight)) * F.col("share")).alias("rate"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tagloom.sinks.tables import drop_table_entry, rename_table, table_exists, write_table
-from tagloom.sources.jdbc import hash_slices, read_jdbc
+from tagloom.sources.jdbc import hash_slices, read_jdbc, write_jdbc
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
@@ -102,3 +102,22 @@ def read_published(spark: SparkSession, target: str, slices: int = 8, key: str =
     if url:
         return read_jdbc(spark, url, target, predicates=hash_slices(key, slices))
     return spark.table(target)
+
+
+def missing_text_to_null(df: DataFrame, token: str = "NULL") -> DataFrame:
+    """Turn the text `token` into SQL NULL in every string column."""
+    from pyspark.sql import functions as F
+    return df.select(*[
+        F.nullif(F.col(f.name), F.lit(token)).alias(f.name) if isinstance(f.dataType, T.StringType)
+        else F.col(f.name) for f in df.schema.fields])
+
+
+def export_to_staging(df: DataFrame, url: str, target: str, properties: dict[str, str] | None = None,
+                      writers: int = 15) -> None:
+    """Empty the serving database's staging twin of `target` and load `df` into it.
+
+    The text NULL becomes SQL NULL; `writers` parallel connections insert
+    in batches.  Swapping the twin live is the database's rename, after
+    the same row-count guard as `guarded_publish`.
+    """
+    write_jdbc(missing_text_to_null(df), url, staging_name(target), properties, writers=writers, truncate=True)

@@ -40,6 +40,23 @@ def scan_table(spark: SparkSession, name: str, columns=None) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
+def sql_over_views(spark: SparkSession, query: str, views: dict[str, DataFrame],
+                   args: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over DataFrames registered as temporary views.
+
+    Values go in as named parameters (`:name` in the query), never as
+    text pasted into it, so dates stay typed.  The query is analysed when
+    it is created, so the result stays valid after the views are dropped.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    try:
+        return spark.sql(query, args=args or {})
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+
+
 def read_orc(spark: SparkSession, path: str) -> DataFrame:
     """Read an ORC folder, as written by earlier warehouse jobs."""
     return spark.read.orc(path)

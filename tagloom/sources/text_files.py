@@ -58,3 +58,16 @@ def delimited(lines: DataFrame, sep: str, columns: list[str], clean: bool = True
     return lines.select(
         "line_id", "value", F.size(parts).cast("int").alias("fields"),
         *[F.get(parts, i).alias(name) for i, name in enumerate(columns)])
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of a delimited text file.
+
+    rows: line_id and one string column per name, for lines with exactly
+    that many fields (trailing empty fields kept); rejects: line_id,
+    value and field count of every other line.
+    """
+    parsed = delimited(read_lines(spark, path), sep, columns)
+    rows = parsed.where(F.col("fields") == len(columns)).select("line_id", *columns)
+    rejects = parsed.where(F.col("fields") != len(columns)).select("line_id", "value", "fields")
+    return rows, rejects

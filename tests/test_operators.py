@@ -176,3 +176,42 @@ def test_last_region_mentioned_takes_latest_line(spark):
     got = {r["order_id"]: r["region"] for r in
            lookups.last_region_mentioned(texts, "order_id", "invoice_address", codes).collect()}
     assert got == {"o1": "北城", "o2": "城", "o3": None, "o4": None}
+
+
+def test_sql_over_views_binds_typed_parameters(spark):
+    from tagloom.sources.tables import sql_over_views
+    orders = spark.createDataFrame([("o1", dt.date(2026, 1, 1)), ("o2", dt.date(2026, 2, 1))], "order_id string, dt date")
+    got = sql_over_views(spark, "SELECT order_id FROM o WHERE dt >= :since", {"o": orders},
+                         {"since": dt.date(2026, 1, 15)})
+    assert [r[0] for r in got.collect()] == ["o2"]
+    assert not spark.catalog.tableExists("o")
+
+
+def test_read_delimited_reports_wrong_field_counts(spark, scratch):
+    from tagloom.sources.text_files import read_delimited
+    path = f"{scratch}/codes.txt"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("1|a|\n2|b|c\n3|d\n\n4|e|f|g\n")
+    rows, rejects = read_delimited(spark, path, "|", ["code", "province", "city"])
+    assert sorted((r["code"], r["city"]) for r in rows.collect()) == [("1", ""), ("2", "c")]
+    assert sorted(r["fields"] for r in rejects.collect()) == [1, 2, 4]
+
+
+def test_filtered_share_and_histogram(spark):
+    from tagloom.operators.relational import bucket_histogram, exclude_matched, filtered_share
+    df = spark.createDataFrame([("u", "A", True), ("u", "A", False), ("u", "B", False), ("u", "C", True)],
+                               "user_id string, city string, ok boolean")
+    shares = {r["city"]: r["share"] for r in filtered_share(df, "user_id", "city", F.col("ok")).collect()}
+    assert shares == {"A": 0.25, "C": 0.25}
+    nums = spark.createDataFrame([(-1,), (4,), (5,), (30,), (99,), (100,)], "n int")
+    from tagloom.config import HISTOGRAM_EDGES, HISTOGRAM_LABELS
+    hist = {r["bucket"]: r["count"] for r in bucket_histogram(nums, "n", HISTOGRAM_EDGES, HISTOGRAM_LABELS).collect()}
+    assert hist == {"0~5": 2, "5~10": 1, "30~40": 1, "90~100": 1, "gt100": 1}
+    left = exclude_matched(df, df.where("ok"), ["user_id", "city"])
+    assert sorted(r["city"] for r in left.collect()) == ["B"]
+
+
+def test_missing_text_becomes_null(spark):
+    from tagloom.sinks.publish import missing_text_to_null
+    df = spark.createDataFrame([("NULL", "", 1), ("a", "NULL", 2)], "x string, y string, n int")
+    assert [tuple(r) for r in missing_text_to_null(df).collect()] == [(None, "", 1), ("a", None, 2)]
