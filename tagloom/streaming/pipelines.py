@@ -3,9 +3,9 @@
 
 State is keyed so that no key collects an unbounded group: running
 counts per (user, city) or per log file, seen city-days per (user, city,
-day), and pings per (user, day) for the visit timeline.  The readers
+day), and pings per (user, hour) for the visit timeline.  The readers
 finish the work that needs the whole key space (shares per user, the
-link between consecutive days) as ordinary batch aggregations.
+link between consecutive hours) as ordinary batch aggregations.
 """
 
 from __future__ import annotations
@@ -162,37 +162,40 @@ def read_own_order_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 DAY_VISITS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("hour", T.IntegerType()),
     T.StructField("visits", T.ArrayType(T.StructType([
         T.StructField("event_time", T.TimestampNTZType()), T.StructField("city", T.StringType())]))),
     T.StructField("last_city", T.StringType())])
 
 
 def _day_visits(day_pings: DataFrame) -> DataFrame:
-    """Collapse one user-day's pings to visits inside the day.
+    """Collapse one user-hour's pings to visits inside the hour.
 
     Pings are sorted by time, then city with NULL first; a ping is kept
-    when it is the day's first or its city differs from the previous
-    one.  The last city lets the reader link the day to the next.
+    when it is the hour's first or its city differs from the previous
+    one.  The last city lets the reader link the hour to the next.
     """
     ordered = F.array_sort("pings")
     n = F.size(ordered)
     keep = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | ~F.get(ordered, i - 1)["city"].eqNullSafe(
         F.get(ordered, i - 2)["city"]))
     return day_pings.select(
-        "user_id", "day",
+        "user_id", "day", "hour",
         F.transform(keep, lambda i: F.get(ordered, i - 1)).alias("visits"),
         F.get(ordered, n - 1)["city"].alias("last_city"))
 
 
 def start_visit_days(pings: DataFrame, state_dir: str, ping_since: _dt.date,
-                     once: bool = True) -> StreamingQuery:
-    """Per (user, day of event_time): the day's visits, rewritten whenever the day gets a ping.
+                     once: bool = True, by_hour: bool = True) -> StreamingQuery:
+    """Per (user, hour of event_time): the hour's visits, rewritten whenever it gets a ping.
 
-    A late ping only reopens its own day, so a correction costs one
-    user-day, not the user's whole history.
+    A late ping only reopens its own hour, so a correction costs one
+    user-hour, not the user's whole history, and no state row holds more
+    than one hour of one user's pings.
     """
     per_day = (_kept(pings, ping_since)
-               .groupBy("user_id", F.to_date("event_time").alias("day"))
+               .groupBy("user_id", F.to_date("event_time").alias("day"),
+                        (F.hour("event_time") if by_hour else F.lit(0)).alias("hour"))
                .agg(F.collect_list(F.struct("event_time", "city")).alias("pings")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -203,14 +206,14 @@ def start_visit_days(pings: DataFrame, state_dir: str, ping_since: _dt.date,
 
 
 def read_visits(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(user_id, city, event_time): the committed visits, linked across days.
+    """(user_id, city, event_time): the committed visits, linked across hours.
 
-    A day's first visit is dropped when the user's previous day with pings
-    ended in the same city (NULL equal to NULL).
+    An hour's first visit is dropped when the user's previous hour with
+    pings ended in the same city (NULL equal to NULL).
     """
-    days = io.read_latest(spark, f"{state_dir}/visit_days", ["user_id", "day"],
+    days = io.read_latest(spark, f"{state_dir}/visit_days", ["user_id", "day", "hour"],
                           ["visits", "last_city"], DAY_VISITS_SCHEMA)
-    w = Window.partitionBy("user_id").orderBy("day")
+    w = Window.partitionBy("user_id").orderBy("day", "hour")
     days = days.withColumn("_prev_day", F.lag("day").over(w)).withColumn("_prev_city", F.lag("last_city").over(w))
     v = days.select("user_id", "_prev_day", "_prev_city", F.posexplode("visits").alias("_pos", "_v"))
     first_repeats = ((F.col("_pos") == 0) & F.col("_prev_day").isNotNull()
