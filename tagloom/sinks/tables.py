@@ -37,6 +37,21 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(_check_name(name))
 
 
+def _release_name(spark: SparkSession, name: str) -> None:
+    """Drop the catalog entry `name` if it is one of ours (an external table).
+
+    Dropping an external table leaves its files in place.  A managed
+    table of that name belongs to someone else and dropping it would
+    delete its data, so that is refused.
+    """
+    if not table_exists(spark, name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind and kind.upper() == "MANAGED":
+        raise RuntimeError(f"{name} is a managed table; refusing to replace it")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _writer(df: DataFrame, fmt: str, partition_by=None, options=None):
     w = df.write.mode("errorifexists").format(fmt)
     if partition_by:
@@ -57,7 +72,7 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by=Non
     _check_name(name)
     folder = fresh_folder(spark, name)
     _writer(df, fmt, partition_by, options).save(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _release_name(spark, name)
     opts = ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
@@ -114,5 +129,5 @@ def rename_table(spark: SparkSession, old: str, new: str) -> None:
 
 
 def drop_table_entry(spark: SparkSession, name: str) -> None:
-    """Remove a catalog entry; its data folder stays."""
-    spark.sql(f"DROP TABLE IF EXISTS {_check_name(name)}")
+    """Remove a catalog entry of ours; its data folder stays."""
+    _release_name(spark, _check_name(name))

@@ -61,3 +61,11 @@ def test_recovers_from_a_stop_between_renames(spark):
 def test_row_count_ratio():
     assert publish.row_count_ratio(0, 5) == 1.0
     assert publish.row_count_ratio(10, 1) == 0.1
+
+
+def test_never_replaces_a_managed_table(spark):
+    name = _target()
+    spark.createDataFrame([(1,)], "n int").write.saveAsTable(name)
+    with pytest.raises(RuntimeError):
+        tables.write_table(_rows(spark, 2), name)
+    assert spark.table(name).count() == 1
