@@ -215,3 +215,14 @@ def test_missing_text_becomes_null(spark):
     from tagloom.sinks.publish import missing_text_to_null
     df = spark.createDataFrame([("NULL", "", 1), ("a", "NULL", 2)], "x string, y string, n int")
     assert [tuple(r) for r in missing_text_to_null(df).collect()] == [(None, "", 1), ("a", None, 2)]
+
+
+def test_visit_dump_round_trip(spark):
+    from tagloom.sinks.text import row_dump_lines
+    rows = [("u1", "北城", dt.datetime(2026, 5, 7, 22, 1, 6), 0), ("u2", None, dt.datetime(2026, 5, 8, 1, 2, 3), 1),
+            ("u3", "", dt.datetime(2026, 5, 9), 1)]
+    visits = spark.createDataFrame(rows, "user_id string, city string, event_time timestamp_ntz, flag int")
+    dumped = row_dump_lines(visits).withColumn("line_id", F.monotonically_increasing_id())
+    back = sorted((tuple(r) for r in lookups.parse_visit_dump(dumped).collect()), key=str)
+    assert back == sorted([("u1", "北城", rows[0][2], 0), ("u2", "null", rows[1][2], 1),
+                           ("u3", "", rows[2][2], 1)], key=str)

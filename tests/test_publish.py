@@ -69,3 +69,24 @@ def test_never_replaces_a_managed_table(spark):
     with pytest.raises(RuntimeError):
         tables.write_table(_rows(spark, 2), name)
     assert spark.table(name).count() == 1
+
+
+def test_failed_rename_undoes_earlier_renames(spark, monkeypatch):
+    target = _target()
+    publish.guarded_publish(_rows(spark, 8), target, 0.1)
+    calls = {"n": 0}
+    real = publish.rename_table
+
+    def flaky(session, old, new):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("rename refused")
+        real(session, old, new)
+
+    monkeypatch.setattr(publish, "rename_table", flaky)
+    with pytest.raises(RuntimeError):
+        publish.guarded_publish(_rows(spark, 9), target, 0.1)
+    monkeypatch.setattr(publish, "rename_table", real)
+    assert spark.table(target).count() == 8
+    assert not tables.table_exists(spark, publish.old_name(target))
+    assert spark.table(publish.staging_name(target)).count() == 9
