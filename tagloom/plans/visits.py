@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagloom.operators import trips
 from tagloom.operators.evidence import kept_pings
