@@ -7,6 +7,8 @@ under the session's output folder (`tagloom.session.output_root`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -464,6 +466,19 @@ def approx_users_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.users_per_city(sketches.daily_user_sketches(pings))
 
 
+def update_city_user_sketches(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Daily run: sketch the new arrival days and append them to the stored sketches.
+
+    The default table is named after the input folder, so sketches of
+    different inputs never mix.
+    """
+    table = table or "city_user_sketches_" + hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
+    pings = ev.kept_pings(Inputs(spark, folder).read(src.PINGS, ["user_id", "city", "event_date"]),
+                          RUN.ping_since)
+    stored = spark.table(table) if tables.table_exists(spark, table) else None
+    return tables.append_table(sketches.new_day_sketches(pings, stored), table)
+
+
 def approx_travel_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     counts = travel.own_order_counts(t.users(), t.orders(), t.segments(), RUN.as_of)

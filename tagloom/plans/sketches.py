@@ -48,3 +48,17 @@ def top_items(df: DataFrame, column: str, k: int = 20, out: str = "est") -> Data
     top = kept.agg(F.expr(f"approx_top_k(`{column}`, {int(k)}, {TOP_ITEMS_TRACKED})").alias("_top"))
     return top.select(F.explode("_top").alias("_t")).select(
         F.col("_t.item").alias(column), F.col("_t.count").cast("bigint").alias(out))
+
+
+def new_day_sketches(pings: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Sketches of the arrival days after the last day already in `stored`.
+
+    Pings are stored by arrival day (`event_date`), so a past day never
+    gets new rows and its sketches, once built, are final.  Appending the
+    result to the stored sketches keeps them equal to sketching all days.
+    """
+    if stored is not None:
+        last = stored.agg(F.max("event_date")).first()[0]
+        if last is not None:
+            pings = pings.where(F.col("event_date") > F.lit(last))
+    return daily_user_sketches(pings)

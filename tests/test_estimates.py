@@ -49,3 +49,15 @@ def test_top_items_within_tolerance(spark):
     for city, c in exact.items():
         if c > twentieth + 0.002 * n:
             assert city in got
+
+
+def test_incremental_day_sketches_equal_full_sketches(spark):
+    base = dt.date(2026, 1, 1)
+    rows = [(f"u{i % 37}", ["北", "南", ""][i % 3], base + dt.timedelta(days=i % 9)) for i in range(900)]
+    pings = spark.createDataFrame(rows, "user_id string, city string, event_date date")
+    first = sketches.new_day_sketches(pings.where(F.col("event_date") < base + dt.timedelta(days=5)), None)
+    stored = first.unionByName(sketches.new_day_sketches(pings, first))
+    got = {r["city"]: r["users_est"] for r in sketches.users_per_city(stored).collect()}
+    want = {r["city"]: r["users_est"] for r in sketches.users_per_city(sketches.daily_user_sketches(pings)).collect()}
+    assert got == want
+    assert stored.count() == sketches.daily_user_sketches(pings).count()
