@@ -11,9 +11,10 @@ between renames is repaired at the start of the next run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagloom.sinks.tables import drop_table_entry, rename_table, table_exists, write_table
+from tagloom.sinks.tables import append_table, drop_table_entry, rename_table, table_exists, write_table
 from tagloom.sources.jdbc import hash_slices, read_jdbc, write_jdbc
 
 AUDIT_SCHEMA = T.StructType([
@@ -25,6 +26,10 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
+# Every publish decision is appended here, refused swaps included.
+AUDIT_TABLE = "publish_audit"
+
+
 def staging_name(target: str) -> str:
     return f"{target}_tmp"
 
@@ -74,7 +79,10 @@ def swap(spark: SparkSession, target: str) -> None:
 
 
 def guarded_publish(df: DataFrame, target: str, min_ratio: float) -> DataFrame:
-    """Stage `df` and make it live if staged/live rows > `min_ratio`; one audit row."""
+    """Stage `df` and make it live if staged/live rows > `min_ratio`; one audit row.
+
+    The audit row is also appended, with the time, to the audit table.
+    """
     spark = df.sparkSession
     recover(spark, target)
     live_rows = spark.table(target).count() if table_exists(spark, target) else 0
@@ -84,7 +92,9 @@ def guarded_publish(df: DataFrame, target: str, min_ratio: float) -> DataFrame:
     published = ratio > min_ratio
     if published:
         swap(spark, target)
-    return spark.createDataFrame([(target, live_rows, staged_rows, float(ratio), published)], AUDIT_SCHEMA)
+    audit = spark.createDataFrame([(target, live_rows, staged_rows, float(ratio), published)], AUDIT_SCHEMA)
+    append_table(audit.withColumn("published_at", F.current_timestamp()), AUDIT_TABLE)
+    return audit
 
 
 SERVING_URL_KEY = "spark.tagloom.serving.url"
@@ -106,7 +116,6 @@ def read_published(spark: SparkSession, target: str, slices: int = 8, key: str =
 
 def missing_text_to_null(df: DataFrame, token: str = "NULL") -> DataFrame:
     """Turn the text `token` into SQL NULL in every string column."""
-    from pyspark.sql import functions as F
     return df.select(*[
         F.nullif(F.col(f.name), F.lit(token)).alias(f.name) if isinstance(f.dataType, T.StringType)
         else F.col(f.name) for f in df.schema.fields])

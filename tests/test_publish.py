@@ -90,3 +90,12 @@ def test_failed_rename_undoes_earlier_renames(spark, monkeypatch):
     assert spark.table(target).count() == 8
     assert not tables.table_exists(spark, publish.old_name(target))
     assert spark.table(publish.staging_name(target)).count() == 9
+
+
+def test_every_decision_is_audited(spark):
+    target = _target()
+    publish.guarded_publish(_rows(spark, 20), target, 0.25)
+    publish.guarded_publish(_rows(spark, 2), target, 0.25)
+    history = spark.table(publish.AUDIT_TABLE).where(f"target = '{target}'").orderBy("published_at", "live_rows")
+    assert [(r["live_rows"], r["staged_rows"], r["published"]) for r in history.collect()] == \
+        [(0, 20, True), (20, 2, False)]
