@@ -58,6 +58,19 @@ def mentions(text, name) -> Column:
     return F.coalesce((F.length(n) > 0) & t.contains(n), F.lit(False))
 
 
+def wall_clock(value) -> Column:
+    """A timestamp without time zone holding the wall-clock value of a date or datetime.
+
+    Built from text, so neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    else:
+        text = _dt.datetime.combine(value, _dt.time()).isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def plus_hours(col, hours: int) -> Column:
     return _c(col) + F.make_dt_interval(hours=F.lit(hours))
 
@@ -68,7 +81,7 @@ def age_hours(col, as_of) -> Column:
     A date counts from midnight; the result is negative when `col` is later.
     """
     start = _c(col).cast("timestamp_ntz")
-    end = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    end = as_of if isinstance(as_of, Column) else wall_clock(as_of)
     return F.timestamp_diff("HOUR", start, end)
 
 
@@ -116,9 +129,7 @@ def coerce(col, type_name: str, fallback=None) -> Column:
                   "boolean": "boolean", "timestamp": "timestamp_ntz"}[type_name]
     text = c.cast("string")
     parsed = F.when(text.rlike(_COERCE_PATTERNS[type_name]), text.try_cast(spark_type))
-    lit = F.lit(fb)
-    if type_name == "timestamp":
-        lit = F.lit(fb if isinstance(fb, _dt.datetime) else fb).cast("timestamp_ntz")
+    lit = wall_clock(fb) if type_name == "timestamp" else F.lit(fb)
     return F.coalesce(parsed, lit.cast(spark_type))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.config import OFF_TRIP_WEIGHT
-from tagloom.functions.columns import plus_hours
+from tagloom.functions.columns import plus_hours, wall_clock
 from tagloom.operators.relational import document_keys, filtered_share, ticketed_orders
 
 TICKET_FIELDS = ["dep_time", "dep_city", "arr_city"]
@@ -31,7 +31,7 @@ def booked_tickets(orders: DataFrame, segments: DataFrame, dep_from: _dt.date,
     with a NULL time or city are skipped.
     """
     o = ticketed_orders(orders).select("order_id", "user_id")
-    s = (segments.where(F.col("dep_time") >= F.lit(_dt.datetime.combine(dep_from, _dt.time())))
+    s = (segments.where(F.col("dep_time") >= wall_clock(dep_from))
                  .select("order_id", "passenger_uid", *TICKET_FIELDS)
                  .dropna(subset=TICKET_FIELDS))
     t = o.join(s, "order_id", "inner")

@@ -20,7 +20,7 @@ from tagloom.config import (
     HISTOGRAM_EDGES,
     HISTOGRAM_LABELS,
 )
-from tagloom.functions.columns import bucketize, coerce_columns
+from tagloom.functions.columns import bucketize, coerce_columns, wall_clock
 from tagloom.operators.containment import name_lengths, text_pieces
 from tagloom.operators.relational import bounded_broadcast
 from tagloom.sources.text_files import delimited, drop_trailing_empty, split_fields
@@ -214,7 +214,7 @@ def parse_visit_dump(lines: DataFrame) -> DataFrame:
     return f.select(
         F.get(F.col("_f"), 0).alias("user_id"),
         F.get(F.col("_f"), 1).alias("city"),
-        F.coalesce(event_time, F.lit(DUMP_TIME_FALLBACK).cast("timestamp_ntz")).alias("event_time"),
+        F.coalesce(event_time, wall_clock(DUMP_TIME_FALLBACK)).alias("event_time"),
         F.coalesce(flag, F.lit(DUMP_FLAG_FALLBACK)).cast("int").alias("flag"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tagloom.config import LOG_ERROR_PATTERN
-from tagloom.functions.columns import age_hours
+from tagloom.functions.columns import age_hours, wall_clock
 from tagloom.operators.relational import bounded_broadcast
 
 DATA_RULE_KINDS = ("replica", "hourly", "daily", "daily_by_date")
@@ -85,7 +85,7 @@ def data_freshness(spark: SparkSession, rules: DataFrame, open_table: Callable[[
     newest = newest_values(spark, targets, open_table)
     # One row per rule target, built from a list already on the driver.
     j = active.join(F.broadcast(newest), ["table_name", "time_column"], "left")
-    age = age_hours("newest", F.lit(as_of).cast("timestamp_ntz"))
+    age = age_hours("newest", wall_clock(as_of))
     readable = F.coalesce(F.col("readable"), F.lit(False))
     return j.select(
         "rule_id", "table_name", "kind",

@@ -226,3 +226,16 @@ def test_visit_dump_round_trip(spark):
     back = sorted((tuple(r) for r in lookups.parse_visit_dump(dumped).collect()), key=str)
     assert back == sorted([("u1", "北城", rows[0][2], 0), ("u2", "null", rows[1][2], 1),
                            ("u3", "", rows[2][2], 1)], key=str)
+
+
+def test_wall_clock_literals_ignore_time_zones(spark):
+    from tagloom.functions.columns import wall_clock
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        got = spark.range(1).select(wall_clock(dt.datetime(1976, 7, 1, 5, 56, 20)).alias("t"),
+                                    wall_clock(dt.date(2025, 11, 29)).alias("d")).first()
+        assert got["t"] == dt.datetime(1976, 7, 1, 5, 56, 20)
+        assert got["d"] == dt.datetime(2025, 11, 29)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
