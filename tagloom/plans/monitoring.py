@@ -1,10 +1,10 @@
 """Data-quality monitors: table freshness, metadata age, ETL log errors, alerts.
 
 The rule table is configuration (a few dozen rows), so it is read on the
-driver to decide which tables to scan.  Each scanned table is read once,
-pruned to the time columns its rules name, and reduced to one row of
-maxima, so the cost is one column scan per table however many rules name
-it.  Log lines are counted with a partial aggregation per file.
+driver to decide which tables to scan.  Each watched column is read
+pruned to itself, and a fresh table answers from its last days only (a
+pushed filter that skips older files and row groups), so a monitor run
+does not rescan large tables.  Log lines are counted with a partial aggregation per file.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from tagloom.functions.columns import age_hours, wall_clock
 from tagloom.operators.relational import bounded_broadcast
 
 DATA_RULE_KINDS = ("replica", "hourly", "daily", "daily_by_date")
+# Newest values are looked for among this recent span first.
+RECENT_WINDOW = _dt.timedelta(days=7)
 META_RULE_KINDS = {"table_update": "update_time", "table_create": "create_time"}
 
 NEWEST_SCHEMA = T.StructType([
@@ -49,11 +51,13 @@ def _as_datetime(value):
 
 
 def newest_values(spark: SparkSession, targets: list[tuple[str, str]],
-                  open_table: Callable[[str], DataFrame]) -> DataFrame:
+                  open_table: Callable[[str], DataFrame],
+                  recent_from: _dt.datetime | None = None) -> DataFrame:
     """(table_name, time_column, readable, newest) for each named table and column.
 
     `open_table(name)` returns the table or raises when it does not exist.
-    A missing column makes only that pair unreadable.  A date counts from
+    A missing column makes only that pair unreadable.  `recent_from` lets
+    fresh tables answer from their recent rows only.  A date counts from
     midnight; NULL values are ignored, so an all-NULL column gives NULL.
     """
     by_table: dict[str, list[str]] = {}
@@ -67,22 +71,42 @@ def newest_values(spark: SparkSession, targets: list[tuple[str, str]],
             rows += [(table, c, False, None) for c in columns]
             continue
         present = [c for c in dict.fromkeys(columns) if c in df.columns]
-        found = {}
-        if present:
-            # One pass over the pruned columns; dates become midnight afterwards.
-            got = df.agg(*[F.max(c).alias(c) for c in present]).first()
-            found = {c: _as_datetime(got[c]) for c in present}
+        found = {c: _as_datetime(newest_value(df, c, recent_from)) for c in present}
         rows += [(table, c, c in found, found.get(c)) for c in columns]
     return spark.createDataFrame(rows, NEWEST_SCHEMA)
 
 
+def _bound_literal(data_type: T.DataType, bound: _dt.datetime):
+    if isinstance(data_type, T.DateType):
+        return F.lit(bound.date())
+    if isinstance(data_type, T.TimestampNTZType):
+        return wall_clock(bound)
+    return None
+
+
+def newest_value(df: DataFrame, column: str, recent_from: _dt.datetime | None):
+    """The largest non-NULL value of `column`.
+
+    If any value is at or after `recent_from`, the largest value is among
+    those rows, so the maximum is taken over them first: the bound is a
+    pushed filter that skips older files, row groups and date partitions.
+    Only a column with no recent value is scanned in full.
+    """
+    lit = _bound_literal(df.schema[column].dataType, recent_from) if recent_from else None
+    if lit is not None:
+        recent = df.where(F.col(column) >= lit).agg(F.max(column)).first()[0]
+        if recent is not None:
+            return recent
+    return df.agg(F.max(column)).first()[0]
+
+
 def data_freshness(spark: SparkSession, rules: DataFrame, open_table: Callable[[str], DataFrame],
                    as_of: _dt.datetime) -> DataFrame:
     """(rule_id, table_name, kind, newest, age_hours, status) per enabled data rule."""
     active = rules.where(F.col("enabled") & F.col("kind").isin(list(DATA_RULE_KINDS)))
     targets = [(r["table_name"], r["time_column"])
                for r in active.select("table_name", "time_column").distinct().collect()]
-    newest = newest_values(spark, targets, open_table)
+    newest = newest_values(spark, targets, open_table, as_of - RECENT_WINDOW)
     # One row per rule target, built from a list already on the driver.
     j = active.join(F.broadcast(newest), ["table_name", "time_column"], "left")
     age = age_hours("newest", wall_clock(as_of))

@@ -73,3 +73,20 @@ def test_alert_report_lists_every_breach_once(spark):
     assert {r["name"] for r in rows if r["check_kind"] == "log"} == noisy_logs
     assert len(rows) == len(bad_rules) + len(noisy_logs)
     assert all(r["message"] for r in rows)
+
+
+def test_newest_value_falls_back_to_a_full_scan_for_old_tables(spark):
+    import contextlib
+    import io
+    rows = [(dt.datetime(2026, 1, 1, 5), dt.date(2026, 1, 1)), (None, None), (dt.datetime(2025, 6, 1), dt.date(2025, 6, 1))]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, d date")
+    recent = dt.datetime(2026, 11, 24)
+    assert monitoring.newest_value(df, "t", recent) == dt.datetime(2026, 1, 1, 5)
+    assert monitoring.newest_value(df, "d", recent) == dt.date(2026, 1, 1)
+    fresh = spark.createDataFrame(rows + [(dt.datetime(2026, 11, 30, 23), dt.date(2026, 11, 30))], "t timestamp_ntz, d date")
+    assert monitoring.newest_value(fresh, "t", recent) == dt.datetime(2026, 11, 30, 23)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        spark.read.parquet(data_dir("sf0.001") + "/geo_pings.parquet").where(
+            "event_date >= DATE'2026-11-24'").explain(mode="formatted")
+    assert "GreaterThanOrEqual(event_date,2026-11-24)" in out.getvalue()
