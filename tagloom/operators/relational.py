@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tagloom.config import NULL_TEXT, TICKETED_STATUSES, UNKNOWN_CITY, months_before
 from tagloom.functions.columns import phone_prefix
 
-# Lookups with at most this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookups with at most this many rows are broadcast to every task.  The
+# lookups joined this way (phone prefixes, region and airport codes, table
+# metadata) are fixed-size tables far below it.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -186,10 +186,15 @@ def resident_city_counts(result: DataFrame) -> DataFrame:
 
 
 def tier_by_resident_city(result: DataFrame, tiers: DataFrame) -> DataFrame:
+    """(resident_city, travel_type, users); users without a tier count under 'none'.
+
+    Both inputs hold one row per user, so a plain count is the number of
+    distinct users and needs no distinct aggregation.
+    """
     joined = result.select("user_id", "resident_city").join(tiers, "user_id", "left")
     return (joined.withColumn("travel_type", F.coalesce("travel_type", F.lit("none")))
                   .groupBy("resident_city", "travel_type")
-                  .agg(F.count_distinct("user_id").alias("users")))
+                  .agg(F.count(F.lit(1)).alias("users")))
 
 
 def profile_tags(result: DataFrame, tiers: DataFrame) -> DataFrame:
