@@ -107,6 +107,12 @@ def ping_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return ev.ping_evidence(Inputs(spark, folder).pings(), RUN.ping_since)
 
 
+def unknown_phone_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile phones per prefix that the prefix lookup cannot resolve."""
+    t = Inputs(spark, folder)
+    return ev.unknown_prefixes(t.read(src.USERS, ["phone_number"]), t.phone_prefixes())
+
+
 def birth_city_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return ev.birth_city_evidence(Inputs(spark, folder).users())
 

@@ -134,3 +134,28 @@ def invoice_evidence(shares: DataFrame, users: DataFrame, travelled: DataFrame |
         found = containment_join(misses, "invoice_address", cities, "city", keys=["user_id"])
         credits = credits.unionByName(found.select("user_id", "city", "share"))
     return _rate_by_city(credits, weight)
+
+
+def unknown_prefixes(users: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """(prefix, users): profile phones whose first seven characters the lookup lacks.
+
+    Such phones still count in the phone signal's denominator but credit
+    no city, so this report shows which prefixes the lookup should gain.
+    Missing phones (NULL, '' and 'NULL') are left out; a phone shorter
+    than seven characters is its own prefix.
+    """
+    phones = drop_missing(users, "phone_number", (NULL_TEXT, "")).select(phone_prefix("phone_number").alias("prefix"))
+    known = bounded_broadcast(prefixes.select("prefix"))
+    return (phones.join(known, "prefix", "left_anti")
+                  .groupBy("prefix").agg(F.count(F.lit(1)).alias("users")))
+
+
+# Reference SQL (DuckDB dialect) over the input tables: profile phones per
+# prefix that the prefix lookup does not resolve.
+UNKNOWN_PHONE_PREFIXES_SQL = """
+SELECT substr(u.phone_number, 1, 7) AS prefix, count(*) AS users
+FROM user_info u
+WHERE u.phone_number IS NOT NULL AND u.phone_number NOT IN ('NULL', '')
+  AND NOT EXISTS (SELECT 1 FROM phone_prefixes p WHERE p.prefix = substr(u.phone_number, 1, 7))
+GROUP BY 1
+"""

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from tagloom import jobs
-from tagloom.operators import relational
+from tagloom.operators import evidence, relational
 from tagloom.plans import exports, lookups, monitoring
 from tagloom.plans import residence_sql as rsql
 from tagloom.plans import travel as travel_plan
@@ -79,6 +79,7 @@ CASES = {
     "sample_rows": (jobs.sample_rows, relational.SAMPLE_ROWS_SQL),
     "table_freshness": (jobs.table_freshness, monitoring.TABLE_FRESHNESS_SQL),
     "log_error_count": (jobs.log_error_count, monitoring.LOG_ERROR_COUNT_SQL),
+    "unknown_phone_prefixes": (jobs.unknown_phone_prefixes, evidence.UNKNOWN_PHONE_PREFIXES_SQL),
     "streaming_ping_evidence": (jobs.streaming_ping_evidence, rsql.PING_EVIDENCE_SQL),
     "streaming_active_days": (jobs.streaming_active_days, rsql.ACTIVE_DAY_EVIDENCE_SQL),
     "streaming_log_error_count": (jobs.streaming_log_error_count, monitoring.LOG_ERROR_COUNT_SQL),
