@@ -18,6 +18,7 @@ cluster belongs on shared storage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,25 +53,103 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | None = N
 
 
 def latest_value_writer(path: str, on_batch: Callable[[DataFrame, int], None] | None = None):
-    """foreachBatch function appending each batch's updated rows with its batch id."""
+    """foreachBatch function appending each batch's updated rows under its batch id.
+
+    The log is partitioned by batch id, so readers that start from a
+    snapshot skip the batches it already covers.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+              .write.mode("append").partitionBy("batch_id").parquet(path))
         if on_batch is not None:
             on_batch(batch, batch_id)
     return write
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(upto, folder) of the complete snapshots of a log, oldest first.
+
+    A snapshot counts only once its write committed (its _SUCCESS marker
+    exists), so a compaction that stopped half-way is never read.
+    """
+    root, fs = _fs(spark, path + SNAPSHOT_SUFFIX)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto="):
+            folder = status.getPath().toString()
+            marker, _ = _fs(spark, folder + "/_SUCCESS")
+            if fs.exists(marker):
+                found.append((int(name.split("=", 1)[1].split("-", 1)[0]), folder))
+    return sorted(found)
+
+
+SNAPSHOT_SUFFIX = "_snapshots"
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
-                empty_schema: StructType, before_batch: int | None = None) -> DataFrame:
-    """The latest row per key of a latest-value log (optionally of batches before one)."""
+                empty_schema: StructType, before_batch: int | None = None,
+                with_batch: bool = False) -> DataFrame:
+    """The latest row per key of a latest-value log (optionally of batches before one).
+
+    Starts from the newest complete snapshot that the bound allows and
+    reads only the log's later batches.
+    """
+    snaps = [(u, f) for u, f in _snapshots(spark, path) if before_batch is None or u < before_batch]
+    upto = snaps[-1][0] if snaps else None
+    cols = [*keys, *values, "batch_id"]
+    parts = []
     try:
         log = spark.read.parquet(path)
+        if upto is not None:
+            log = log.where(F.col("batch_id") > upto)
+        if before_batch is not None:
+            log = log.where(F.col("batch_id") < before_batch)
+        parts.append(log.select(*cols))
     except AnalysisException:
+        pass
+    if snaps:
+        parts.append(spark.read.parquet(snaps[-1][1]).select(*cols))
+    if not parts:
         return spark.createDataFrame([], empty_schema)
-    if before_batch is not None:
-        log = log.where(F.col("batch_id") < before_batch)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_v"))
+    out = [*keys, *[F.col(f"_v.{v}").alias(v) for v in values]]
+    if with_batch:
+        out.append(F.col("_v.batch_id").alias("batch_id"))
+    return latest.select(*out)
+
+
+def compact_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
+                   empty_schema: StructType) -> int | None:
+    """Write the latest row per key, up to a committed batch, as a new snapshot.
+
+    Batches run one after another, so every batch before the newest one
+    in the log has finished writing; the snapshot covers up to that one
+    and may run while the stream is running.  Returns the batch id it
+    covers, or None when there is nothing new to cover.  Older log
+    partitions stay on storage and are no longer read.
+    """
+    try:
+        newest = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return None
+    snaps = _snapshots(spark, path)
+    if newest is None or newest - 1 < 0 or (snaps and snaps[-1][0] >= newest - 1):
+        return None
+    upto = newest - 1
+    latest = read_latest(spark, path, keys, values, empty_schema, before_batch=upto + 1, with_batch=True)
+    folder = f"{path}{SNAPSHOT_SUFFIX}/upto={upto}-{uuid.uuid4().hex[:8]}"
+    latest.write.mode("errorifexists").parquet(folder)
+    return upto
 
 
 def read_file_sink(spark: SparkSession, path: str, empty_schema: StructType) -> DataFrame:

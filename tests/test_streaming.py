@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from tagloom.operators import evidence as ev
 from tagloom.operators import trips
 from tagloom.plans import monitoring
@@ -120,3 +122,30 @@ def test_own_order_stream_joins_whichever_side_arrives_first(spark, scratch):
     run()
     got = sorted(tuple(r) for r in streams.read_own_order_counts(spark, state).collect())
     assert got == [("u1", "o1", 2, dt.date(2026, 1, 1)), ("u2", "o3", 1, dt.date(2026, 1, 2))]
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    rows = _pings(seed=21)
+    schema = spark.createDataFrame([], PING_SCHEMA).schema
+    src = os.path.join(scratch, "pings")
+    state = os.path.join(scratch, "state")
+    log = f"{state}/ping_counts"
+    cols = ["user_id", "city", "pings"]
+    _write_parts(spark, rows[:250], PING_SCHEMA, os.path.join(src, "a"), 3)
+    io.run_to_end(streams.start_ping_evidence(_stream(spark, src, schema), state, SINCE))
+    first = io.compact_latest(spark, log, ["user_id", "city"], ["pings"], streams.PING_COUNT_SCHEMA)
+    assert first is not None
+    _write_parts(spark, rows[250:], PING_SCHEMA, os.path.join(src, "b"), 3, seed=8)
+    io.run_to_end(streams.start_ping_evidence(_stream(spark, src, schema), state, SINCE))
+    second = io.compact_latest(spark, log, ["user_id", "city"], ["pings"], streams.PING_COUNT_SCHEMA)
+    assert second is not None and second > first
+    batch = spark.createDataFrame(rows, PING_SCHEMA)
+    rate_cols = ["user_id", "city", "rate"]
+    assert spark_rows(streams.read_ping_evidence(spark, state), rate_cols) == \
+        spark_rows(ev.ping_evidence(batch, SINCE), rate_cols)
+    # Up to the second snapshot, reading through it equals reading the raw log.
+    through = io.read_latest(spark, log, ["user_id", "city"], ["pings"], streams.PING_COUNT_SCHEMA,
+                             before_batch=second + 1)
+    raw = (spark.read.parquet(log).where(F.col("batch_id") <= second)
+           .groupBy("user_id", "city").agg(F.max_by("pings", "batch_id").alias("pings")))
+    assert spark_rows(through, cols) == spark_rows(raw, cols)
