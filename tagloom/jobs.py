@@ -78,6 +78,11 @@ def ticketed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return rel.ticketed_orders(Inputs(spark, folder).orders())
 
 
+def order_status_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per stored status text, marking spellings the exact ticket test misses."""
+    return rel.status_audit(Inputs(spark, folder).read(src.ORDERS, ["status"]))
+
+
 def _weekly(spark, folder, weights=CURRENT_WEIGHTS, shared=True):
     """The model's signals.  With `shared`, own legs are found once and
     written under the output folder for all signals to read; a job that

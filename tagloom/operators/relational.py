@@ -39,6 +39,29 @@ def ticketed_orders(orders: DataFrame, statuses: Sequence[str] = TICKETED_STATUS
     return orders.where(F.col("status").isin(list(statuses)))
 
 
+def status_audit(orders: DataFrame, statuses: Sequence[str] = TICKETED_STATUSES) -> DataFrame:
+    """(status, orders, ticketed, ticketed_if_trimmed) per stored status text.
+
+    `ticketed` is the exact-text test the jobs use; `ticketed_if_trimmed`
+    marks spellings that would pass after trimming spaces (such as ' 5'),
+    which the exact test leaves out.  NULL is its own row.
+    """
+    codes = list(statuses)
+    exact = F.coalesce(F.col("status").isin(codes), F.lit(False))
+    trimmed = F.coalesce(F.trim(F.col("status")).isin(codes), F.lit(False))
+    return (orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
+                  .select("status", "orders", exact.alias("ticketed"), (trimmed & ~exact).alias("ticketed_if_trimmed")))
+
+
+ORDER_STATUS_AUDIT_SQL = """
+SELECT status, count(*) AS orders,
+       coalesce(status IN ('5','52','53','71','73','74','75'), false) AS ticketed,
+       coalesce(trim(status) IN ('5','52','53','71','73','74','75'), false)
+         AND NOT coalesce(status IN ('5','52','53','71','73','74','75'), false) AS ticketed_if_trimmed
+FROM air_orders GROUP BY status
+"""
+
+
 def since(df: DataFrame, column: str, start) -> DataFrame:
     """Inclusive lower bound on a date or time column; no upper bound."""
     return df.where(F.col(column) >= F.lit(start))

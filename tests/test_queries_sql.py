@@ -77,6 +77,7 @@ CASES = {
     "orders_pipe_extract": (jobs.orders_pipe_extract, exports.ORDERS_PIPE_EXTRACT_SQL),
     "resident_city_staging_text": (jobs.resident_city_staging_text, rsql.RESIDENT_CITY_STAGING_TEXT_SQL),
     "sample_rows": (jobs.sample_rows, relational.SAMPLE_ROWS_SQL),
+    "order_status_audit": (jobs.order_status_audit, relational.ORDER_STATUS_AUDIT_SQL),
     "table_freshness": (jobs.table_freshness, monitoring.TABLE_FRESHNESS_SQL),
     "log_error_count": (jobs.log_error_count, monitoring.LOG_ERROR_COUNT_SQL),
     "unknown_phone_prefixes": (jobs.unknown_phone_prefixes, evidence.UNKNOWN_PHONE_PREFIXES_SQL),
