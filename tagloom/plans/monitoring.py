@@ -71,7 +71,7 @@ def newest_values(spark: SparkSession, targets: list[tuple[str, str]],
             rows += [(table, c, False, None) for c in columns]
             continue
         present = [c for c in dict.fromkeys(columns) if c in df.columns]
-        found = {c: _as_datetime(newest_value(df, c, recent_from)) for c in present}
+        found = {c: _as_datetime(v) for c, v in newest_of_columns(df, present, recent_from).items()}
         rows += [(table, c, c in found, found.get(c)) for c in columns]
     return spark.createDataFrame(rows, NEWEST_SCHEMA)
 
@@ -84,6 +84,32 @@ def _bound_literal(data_type: T.DataType, bound: _dt.datetime):
     return None
 
 
+def newest_of_columns(df: DataFrame, columns: list[str], recent_from: _dt.datetime | None) -> dict:
+    """The largest non-NULL value of each column, in one job for a fresh table.
+
+    Rows recent in any column are read once (the OR of the bounds is a
+    pushed filter); a column with no recent value is then read in full,
+    together with the other such columns.
+    """
+    if not columns:
+        return {}
+    bounds = {c: _bound_literal(df.schema[c].dataType, recent_from) if recent_from else None for c in columns}
+    found = {}
+    recent = [c for c in columns if bounds[c] is not None]
+    if recent:
+        cond = None
+        for c in recent:
+            term = F.col(c) >= bounds[c]
+            cond = term if cond is None else cond | term
+        got = df.where(cond).agg(*[F.max(F.when(F.col(c) >= bounds[c], F.col(c))).alias(c) for c in recent]).first()
+        found = {c: got[c] for c in recent if got[c] is not None}
+    rest = [c for c in columns if c not in found]
+    if rest:
+        got = df.agg(*[F.max(c).alias(c) for c in rest]).first()
+        found.update({c: got[c] for c in rest})
+    return found
+
+
 def newest_value(df: DataFrame, column: str, recent_from: _dt.datetime | None):
     """The largest non-NULL value of `column`.
 
