@@ -237,7 +237,7 @@ def run_resident_city_weekly(spark: SparkSession, folder: str, order_since, ping
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
     signals = residence.weekly_signals(users, orders, segments, pings, prefixes, order_since, ping_since,
                                        keep=cut_lineage)
-    stored = tables.write_snapshot(residence.resident_city(signals), "resident_city_snapshots", period)
+    stored = tables.write_snapshot(residence.resident_city(signals), SNAPSHOTS, period)
     return stored.drop("period")
 
 
@@ -245,6 +245,23 @@ def resident_city_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return run_resident_city_weekly(spark, folder, RUN.order_since, RUN.ping_since, RUN.period)
 
 
+SNAPSHOTS = "resident_city_snapshots"
+
+
+def resident_city_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Resident city of this period against the previous one, per user.
+
+    Runs the weekly job for the previous period (order and ping dates one
+    month earlier) and for this period, each stored as its snapshot, and
+    compares the two snapshots.
+    """
+    previous = months_before(RUN.as_of, 1).strftime("%Y%m")
+    run_resident_city_weekly(spark, folder, months_before(RUN.order_since, 1),
+                             months_before(RUN.ping_since, 1), previous)
+    run_resident_city_weekly(spark, folder, RUN.order_since, RUN.ping_since, RUN.period)
+    return residence.resident_changes(spark.table(SNAPSHOTS), RUN.period, previous)
+
+
 def user_profile_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Resident city, active cities and travel tier per user, written as the tag table."""
     tags = residence.profile_tags(_weekly_result(spark, folder), _tiers(spark, folder))

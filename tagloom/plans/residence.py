@@ -197,6 +197,19 @@ def tier_by_resident_city(result: DataFrame, tiers: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("users")))
 
 
+def resident_changes(snapshots: DataFrame, period: str, previous: str) -> DataFrame:
+    """(user_id, previous_city, current_city, changed) between two stored periods.
+
+    A user present in only one period has NULL on the other side and
+    counts as changed; NULL equals only NULL.
+    """
+    def side(p: str, name: str) -> DataFrame:
+        return snapshots.where(F.col("period") == p).select("user_id", F.col("resident_city").alias(name))
+    j = side(previous, "previous_city").join(side(period, "current_city"), "user_id", "full")
+    return j.select("user_id", "previous_city", "current_city",
+                    (~F.col("previous_city").eqNullSafe(F.col("current_city"))).alias("changed"))
+
+
 def profile_tags(result: DataFrame, tiers: DataFrame) -> DataFrame:
     return (result.join(tiers, "user_id", "left")
                   .select("user_id", "resident_city", "active_city", "travel_type"))

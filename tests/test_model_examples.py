@@ -153,3 +153,14 @@ def test_publish_ratio_guard():
     assert row_count_ratio(100, 11) > 0.1
     assert row_count_ratio(0, 0) == 1.0
     assert not row_count_ratio(100, 25) > 0.25
+
+
+def test_resident_changes_between_periods(spark):
+    snaps = spark.createDataFrame(
+        [("a", "A", "202611"), ("a", "A", "202612"), ("b", "A", "202611"), ("b", "B", "202612"),
+         ("c", None, "202611"), ("c", None, "202612"), ("d", "D", "202612"), ("e", "E", "202611")],
+        "user_id string, resident_city string, period string")
+    got = {r["user_id"]: (r["previous_city"], r["current_city"], r["changed"])
+           for r in residence.resident_changes(snaps, "202612", "202611").collect()}
+    assert got == {"a": ("A", "A", False), "b": ("A", "B", True), "c": (None, None, False),
+                   "d": (None, "D", True), "e": ("E", None, True)}
