@@ -38,23 +38,31 @@ RUN = DEFAULT_RUN
 # ------------------------------------------------------------ travel tags
 
 def own_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Own segments per order over 36 months, and every in-window segment of those orders."""
     t = Inputs(spark, folder)
     return travel.own_order_counts(t.users(), t.orders(), t.segments(), RUN.as_of)
 
 
 def own_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Own segments per order over 36 months, and every in-window segment of those orders."""
     t = Inputs(spark, folder)
     counts = travel.own_order_counts(t.users(), t.orders(), t.segments(), RUN.as_of)
     return travel.own_order_details(counts, t.segments(), RUN.as_of)
 
 
 def travel_frequency_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Tier per user (low under 5, regular under 15, high under 25, very high) over 12 or 36
+    months.
+    """
     t = Inputs(spark, folder)
     counts = travel.own_order_counts(t.users(), t.orders(), t.segments(), RUN.as_of)
     return travel.travel_frequency(counts, RUN.as_of, 12)
 
 
 def travel_frequency_tier_36m(spark: SparkSession, folder: str) -> DataFrame:
+    """Tier per user (low under 5, regular under 15, high under 25, very high) over 12 or 36
+    months.
+    """
     t = Inputs(spark, folder)
     counts = travel.own_order_counts(t.users(), t.orders(), t.segments(), RUN.as_of)
     return travel.travel_frequency(counts, RUN.as_of, 36)
@@ -68,6 +76,9 @@ def _weekly_inputs(spark, folder):
 
 
 def own_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs of ticketed orders since the order date, filed on the order's day, that the booker flew
+    (passenger is the booker's ID card or passport).
+    """
     users, orders, segments, _, _ = _weekly_inputs(spark, folder)
     own = residence.weekly_own_legs(users, orders, segments, RUN.order_since)
     return own.select("user_id", "order_id", "passenger_uid", "contact_phone", "invoice_address",
@@ -75,6 +86,7 @@ def own_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticketed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status means a ticket was issued, used, mailed or changed."""
     return rel.ticketed_orders(Inputs(spark, folder).orders())
 
 
@@ -97,18 +109,24 @@ def _weekly(spark, folder, weights=CURRENT_WEIGHTS, shared=True):
 
 
 def phone_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone signal: share of a user's phone votes (profile phone plus one per own leg) resolving
+    to each city, times 0.2.
+    """
     return _weekly(spark, folder, shared=False)["phone"]
 
 
 def contact_phone_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact-phone signal of the travel-heavy model, times 0.1."""
     return _weekly(spark, folder, TRAVEL_HEAVY_WEIGHTS, shared=False)["phone"]
 
 
 def travel_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """A city's share of the user's own-leg endpoints, times 0.25."""
     return _weekly(spark, folder, shared=False)["travel"]
 
 
 def ping_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """A city's share of the user's pings since the ping date, times 0.5."""
     return ev.ping_evidence(Inputs(spark, folder).pings(), RUN.ping_since)
 
 
@@ -119,10 +137,12 @@ def unknown_phone_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def birth_city_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """A constant 0.05 vote for every user's birth city, so every user gets a result."""
     return ev.birth_city_evidence(Inputs(spark, folder).users())
 
 
 def profile_city_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """A vote of 1 for the profile phone city."""
     return ev.profile_city_evidence(Inputs(spark, folder).users())
 
 
@@ -133,53 +153,73 @@ def _legacy(spark, folder, invoice_fallback=False, shared=True):
 
 
 def fallback_phone_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact-phone shares at weight 1, only for users without a profile phone city."""
     return _legacy(spark, folder, shared=False)["fallback_phone"]
 
 
 def legacy_travel_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel shares at weight 1 over all history; NULL endpoints leave the denominator."""
     return _legacy(spark, folder, shared=False)["travel"]
 
 
 def active_day_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """A city's share of the user's distinct city-days, times 0.5."""
     return ev.active_day_evidence(Inputs(spark, folder).pings(), RUN.ping_since)
 
 
 def distinct_city_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (user, city, day) of the kept pings."""
     return ev.distinct_city_days(Inputs(spark, folder).pings(), RUN.ping_since)
 
 
 def invoice_address_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice address's share of the user's addressed own legs."""
     users, orders, segments, _, _ = _weekly_inputs(spark, folder)
     return ev.invoice_address_share(residence.legacy_own_legs(users, orders, segments))
 
 
 def invoice_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Address shares credited, times 1.2, to the phone city the address names; the fallback also
+    credits travelled cities it names.
+    """
     return _legacy(spark, folder)["invoice"]
 
 
 def invoice_evidence_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Address shares credited, times 1.2, to the phone city the address names; the fallback also
+    credits travelled cities it names.
+    """
     return _legacy(spark, folder, invoice_fallback=True)["invoice"]
 
 
 def phone_travel_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile phone city beside travelled-city shares."""
     users, orders, segments, _, _ = _weekly_inputs(spark, folder)
     travel_rates = ev.legacy_travel_evidence(residence.legacy_own_legs(users, orders, segments))
     return residence.phone_travel_profile(users, travel_rates)
 
 
 def current_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ranked city per user under the weekly weights; blanks merge into the unknown city,
+    scored 0.
+    """
     return residence.current_ranking(_weekly(spark, folder))
 
 
 def travel_heavy_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All ranks under the travel-heavy weights (contact phones 0.1, travel 0.6, pings 0.2, birth
+    0.1).
+    """
     return residence.ranked_cities(_weekly(spark, folder, TRAVEL_HEAVY_WEIGHTS))
 
 
 def user_signal_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Each signal's rate per (user, city) side by side with total and rank."""
     return residence.signal_trace(_weekly(spark, folder, TRAVEL_HEAVY_WEIGHTS))
 
 
 def evidence_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the weekly job's intermediates."""
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
     own = cut_lineage(residence.weekly_own_legs(users, orders, segments, RUN.order_since)
                       .select(*residence.LEG_COLUMNS))
@@ -189,6 +229,7 @@ def evidence_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evidence_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per combination of evidence kinds."""
     return residence.evidence_coverage(_weekly(spark, folder))
 
 
@@ -197,6 +238,7 @@ def _weekly_result(spark, folder):
 
 
 def resident_city_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Residents and active users per city."""
     return residence.resident_city_counts(_weekly_result(spark, folder))
 
 
@@ -207,6 +249,7 @@ def _tiers(spark, folder):
 
 
 def tier_by_resident_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Resident city against tier, and the combined tag row per user."""
     return residence.tier_by_resident_city(_weekly_result(spark, folder), _tiers(spark, folder))
 
 
@@ -219,6 +262,7 @@ def legacy_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_city_ranking_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy scored ranking (written with its winners) and the winning city per user."""
     return residence.legacy_ranking(_legacy(spark, folder, invoice_fallback=True))
 
 
@@ -242,6 +286,9 @@ def run_resident_city_weekly(spark: SparkSession, folder: str, order_since, ping
 
 
 def resident_city_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly result: resident city and up to four active cities per user, stored as the
+    period's snapshot.
+    """
     return run_resident_city_weekly(spark, folder, RUN.order_since, RUN.ping_since, RUN.period)
 
 
@@ -269,6 +316,9 @@ def user_profile_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def draft_ranking_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The travel-heavy ranking with the looser order window, appended to the ranking history under
+    its period.
+    """
     users, orders, segments, pings, prefixes = _weekly_inputs(spark, folder)
     signals = residence.travel_heavy_signals(users, orders, segments, pings, prefixes,
                                              RUN.order_since, RUN.ping_since, same_day=False,
@@ -293,16 +343,22 @@ def run_travel_frequency_monthly(spark: SparkSession, folder: str, as_of) -> Dat
 
 
 def travel_frequency_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly job: counts and details stored, tier table replaced."""
     return run_travel_frequency_monthly(spark, folder, RUN.as_of)
 
 
 # ------------------------------------------------------- visits and trips
 
 def collapse_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings reduced to visits: a ping is kept when its city differs from the user's previous ping.
+    """
     return visits.visits(Inputs(spark, folder).pings(), RUN.ping_since)
 
 
 def flag_trip_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ping flagged when a booked ticket explains it (origin before departure plus an hour,
+    destination after departure).
+    """
     t = Inputs(spark, folder)
     return visits.flagged_pings(t.pings(), t.orders(), t.segments(), RUN.ping_since)
 
@@ -322,19 +378,27 @@ def visit_flags_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def off_trip_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """A city's share of the user's unflagged visits, times 0.5; the second counts only trips the
+    user flew.
+    """
     return trips.off_trip_evidence(_flagged_visits(spark, folder))
 
 
 def off_trip_evidence_own_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """A city's share of the user's unflagged visits, times 0.5; the second counts only trips the
+    user flew.
+    """
     return trips.off_trip_evidence(_flagged_visits(spark, folder, own_only=True))
 
 
 def user_itineraries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booker's sorted ticket list, and each ping with its user's list."""
     t = Inputs(spark, folder)
     return visits.itineraries(t.orders(), t.segments(), RUN.ping_since)
 
 
 def pings_with_itinerary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booker's sorted ticket list, and each ping with its user's list."""
     t = Inputs(spark, folder)
     return visits.pings_with_itinerary(t.pings(), t.orders(), t.segments(), RUN.ping_since)
 
@@ -354,10 +418,16 @@ def region_code_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_code_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Region codes from the pipe-separated file, its refused lines, and the typed load with
+    fallbacks.
+    """
     return lookups.region_code_rejects(_lines(spark, folder, src.REGION_CODE_LINES))
 
 
 def region_code_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Region codes from the pipe-separated file, its refused lines, and the typed load with
+    fallbacks.
+    """
     return lookups.region_codes_typed(_lines(spark, folder, src.REGION_CODE_LINES))
 
 
@@ -374,6 +444,7 @@ def airport_area_skipped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_dump_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows read back from a visit dump, with fallbacks for bad times and flags."""
     return lookups.parse_visit_dump(_lines(spark, folder, src.VISIT_DUMP_LINES))
 
 
@@ -387,16 +458,23 @@ def travel_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def travel_count_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of a two-field travel-count file, and its malformed lines."""
     return lookups.travel_count_rejects(_lines(spark, folder, src.TRAVEL_COUNT_LINES))
 
 
 def id_card_region_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth region from the ID card's first six characters; the last region name an invoice
+    address mentions.
+    """
     t = Inputs(spark, folder)
     codes = lookups.region_codes(_lines(spark, folder, src.REGION_CODE_LINES))
     return lookups.id_card_region(t.read(src.USERS, ["user_id", "id_card", "born_city"]), codes)
 
 
 def match_invoice_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth region from the ID card's first six characters; the last region name an invoice
+    address mentions.
+    """
     t = Inputs(spark, folder)
     codes = lookups.region_codes(_lines(spark, folder, src.REGION_CODE_LINES))
     orders = t.read(src.ORDERS, ["order_id", "invoice_address"]).where(F.col("invoice_address").isNotNull())
@@ -404,6 +482,7 @@ def match_invoice_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def abroad_legs_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Own legs to foreign airports per area of the airport workbook."""
     t = Inputs(spark, folder)
     legs = travel.own_window_legs(t.users(), t.orders(), t.segments(), RUN.as_of)
     areas = lookups.airport_areas(t.read(src.AIRPORT_SHEET_ROWS))
@@ -429,11 +508,13 @@ TRAVEL_TARGET = "travel_frequency_tags"
 
 
 def publish_resident_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Guarded publishes (one audit row each) and the published table read back."""
     return publish.guarded_publish(_weekly_result(spark, folder), RESIDENT_TARGET,
                                    RESIDENT_PUBLISH_MIN_RATIO)
 
 
 def publish_travel_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Guarded publishes (one audit row each) and the published table read back."""
     return publish.guarded_publish(_tiers(spark, folder), TRAVEL_TARGET, PUBLISH_MIN_RATIO)
 
 
@@ -460,16 +541,25 @@ def _open_input(spark, folder):
 
 
 def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule checks on newest rows and table metadata, error lines per log file, and the alerts
+    delivered to the outbox.
+    """
     rules = Inputs(spark, folder).read(src.FRESHNESS_RULES)
     return monitoring.data_freshness(spark, rules, _open_input(spark, folder), RUN.monitor_as_of)
 
 
 def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule checks on newest rows and table metadata, error lines per log file, and the alerts
+    delivered to the outbox.
+    """
     t = Inputs(spark, folder)
     return monitoring.table_freshness(t.read(src.FRESHNESS_RULES), t.read(src.TABLE_META)).drop("last_time")
 
 
 def log_error_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule checks on newest rows and table metadata, error lines per log file, and the alerts
+    delivered to the outbox.
+    """
     return monitoring.log_error_count(Inputs(spark, folder).read(src.ETL_LOG_LINES, ["log_file", "value"]))
 
 
@@ -489,6 +579,9 @@ def alert_report(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------- approximations
 
 def approx_users_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per city from daily sketches, the stored sketches themselves, quantiles of
+    own segments per user, and the most pinged cities.
+    """
     pings = ev.kept_pings(Inputs(spark, folder).read(src.PINGS, ["user_id", "city", "event_date"]),
                           RUN.ping_since)
     return sketches.users_per_city(sketches.daily_user_sketches(pings))
@@ -508,6 +601,9 @@ def update_city_user_sketches(spark: SparkSession, folder: str, table: str | Non
 
 
 def approx_travel_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per city from daily sketches, the stored sketches themselves, quantiles of
+    own segments per user, and the most pinged cities.
+    """
     t = Inputs(spark, folder)
     counts = travel.own_order_counts(t.users(), t.orders(), t.segments(), RUN.as_of)
     per_user = counts.groupBy("user_id").agg(F.sum("travel_time").alias("n"))
@@ -515,6 +611,9 @@ def approx_travel_count_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_top_ping_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per city from daily sketches, the stored sketches themselves, quantiles of
+    own segments per user, and the most pinged cities.
+    """
     pings = ev.kept_pings(Inputs(spark, folder).read(src.PINGS, ["user_id", "city", "event_date"]),
                           RUN.ping_since)
     return sketches.top_items(pings, "city", 20, out="pings_est")
@@ -529,24 +628,28 @@ def _stream(spark, folder, name):
 
 
 def streaming_ping_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The same signals and counts kept current from streams, late and repeated rows included."""
     state = run_folder(spark, "streaming_ping_evidence")
     stream_io.run_to_end(streams.start_ping_evidence(_stream(spark, folder, src.PINGS), state, RUN.ping_since))
     return streams.read_ping_evidence(spark, state)
 
 
 def streaming_active_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The same signals and counts kept current from streams, late and repeated rows included."""
     state = run_folder(spark, "streaming_active_days")
     stream_io.run_to_end(streams.start_active_days(_stream(spark, folder, src.PINGS), state, RUN.ping_since))
     return streams.read_active_days(spark, state)
 
 
 def streaming_log_error_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The same signals and counts kept current from streams, late and repeated rows included."""
     state = run_folder(spark, "streaming_log_error_count")
     stream_io.run_to_end(streams.start_log_error_count(_stream(spark, folder, src.ETL_LOG_LINES), state))
     return streams.read_log_error_count(spark, state)
 
 
 def streaming_own_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The same signals and counts kept current from streams, late and repeated rows included."""
     state = run_folder(spark, "streaming_own_order_counts")
     bound = months_before(RUN.as_of, 36)
     query = streams.start_own_order_counts(_stream(spark, folder, src.ORDERS), _stream(spark, folder, src.SEGMENTS),
@@ -556,6 +659,7 @@ def streaming_own_order_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_visit_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The same signals and counts kept current from streams, late and repeated rows included."""
     state = run_folder(spark, "streaming_visit_flags")
     stream_io.run_to_end(streams.start_visit_days(_stream(spark, folder, src.PINGS), state, RUN.ping_since))
     t = Inputs(spark, folder)
