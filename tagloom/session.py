@@ -4,11 +4,12 @@ Jobs write intermediate and result tables under one shared folder.  On a
 cluster that folder is the one named by `spark.checkpoint.dir` (shared
 storage every executor can reach).  A session may override it with
 `spark.tagloom.output.dir`; without either, the catalog's warehouse folder is
-used.
+used, which must then be shared storage unless the session runs on one machine.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,15 +63,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return found or None
 
 
+def _is_machine_local(path: str) -> bool:
+    scheme = path.partition(":")[0] if ":" in path else ""
+    return scheme in ("", "file")
+
+
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables and text outputs."""
+    """Folder under which jobs write their tables and text outputs.
+
+    A folder that a setting names is taken as shared storage.  The catalog's
+    warehouse folder, the last resort, is by default a folder of the machine
+    that started the session; on a cluster the executors would write to
+    folders of their own, so that case raises an error.
+    """
     explicit = _conf(spark, OUTPUT_DIR_KEY)
     if explicit:
         return explicit.rstrip("/")
     shared = checkpoint_dir(spark)
     if shared:
         return shared.rstrip("/") + "/tagloom"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tagloom"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    check_shared(spark.sparkContext.master, warehouse)
+    return warehouse + "/tagloom"
+
+
+def check_shared(master: str, folder: str) -> None:
+    """Refuse a machine-local output folder unless everything runs on one machine."""
+    if not re.match(r"local(\[|$)", master) and _is_machine_local(folder):
+        raise ValueError(f"{folder} is a folder of one machine, but the session runs on {master}: "
+                         f"set spark.checkpoint.dir or {OUTPUT_DIR_KEY} to shared storage")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -85,15 +106,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def cut_lineage(df):
     """Materialise `df` so later stages restart from it, not from its inputs.
 
-    Uses a reliable checkpoint when the session names a shared checkpoint
-    folder; otherwise writes the rows as parquet under the output folder
-    and reads them back.
+    The rows are written as parquet under the shared output folder and read
+    back, so later steps read only the columns they use and a lost executor
+    costs no more than its own tasks.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
     path = run_folder(spark, "lineage")
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -6,6 +6,8 @@ import os
 import subprocess
 import sys
 
+import pytest
+
 from tests.conftest import data_dir
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -26,3 +28,12 @@ def test_runner_rejects_unknown_jobs(tmp_path):
     done = subprocess.run([sys.executable, "-m", "tagloom", "no_such_job", data_dir("sf0.001"), "--master", "local[1]"],
                           cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode != 0
+
+
+def test_machine_local_output_is_refused_on_a_cluster():
+    from tagloom.session import check_shared
+    for folder in ("/tmp/warehouse", "file:/tmp/warehouse"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            check_shared("yarn", folder)
+        check_shared("local[4]", folder)
+    check_shared("yarn", "hdfs://store/warehouse")
