@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from tagloom.llm.words import BYTE_CODES, Words, slices, span_hashes, split_words
 
 LENGTH = 2048
 OPEN_SEQUENCES = 64
@@ -31,39 +35,75 @@ OPEN_SEQUENCES = 64
 SMALL_GAP = 8
 END_OF_DOCUMENT = 1
 #: Distinct words whose tokens a task remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000
+
+_MARK = np.array([chr(c).isprintable() and not chr(c).isalnum() and c > 32 for c in range(128)] + [False] * 128)
 
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary")
 
 
-class WordTokens(dict):
-    """Token ids of white-space-separated chunks, as little-endian 32-bit numbers.
+class WordTokens:
+    """Token ids of whole texts, from the remembered ids of their parts.
 
-    The tokenizer drops white space and never joins what it separates, so a
-    text's tokens are those of its chunks in order.  Lower-case English
-    letters, with or without trailing punctuation, skip the text normaliser.
+    The tokenizer drops white space and splits off punctuation before it looks
+    for tokens, so a text's tokens are those of its parts in order.  Words with
+    apostrophes, special tokens or characters beyond the western European
+    letters may split in other places; they stay whole.
     """
 
-    _PLAIN = re.compile(r"([a-z]+)([!#$%&*+,./:;<=>?@^_|~-]*)")
+    _LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
+        self._known: dict[int, bytes] = {}
         self._encode, self._word = tokenizer.encode, tokenizer.model.tokenize
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {code: as_bytes(chr(code))[0][0] for code in range(ord("ß"), 256)}
 
-    def __missing__(self, chunk: str) -> bytes:
-        plain = self._PLAIN.fullmatch(chunk.lower()) if chunk.isascii() else None
-        if plain:
-            ids = [t.id for part in plain.groups() if part for t in self._word(part)]
+    def _tokens(self, part: str) -> bytes:
+        lower = part.lower()
+        if self._LETTERS.fullmatch(lower):  # what the normaliser makes of it is known
+            ids = [t.id for t in self._word(lower if part.isascii() else lower.translate(self._spelling))]
         else:
-            ids = self._encode(chunk, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[chunk] = found
-        return found
-
-    def text(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+            ids = self._encode(part, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    @staticmethod
+    def _parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where the parts of words start and end."""
+        data, starts, ends = words.data, words.starts, words.ends
+        if not len(starts):
+            return starts, ends
+        after_c3 = np.concatenate([[False], data[:-1] == 0xC3])
+        letter = (data == 0xC3) | after_c3 & (data != 0x97) & (data != 0xB7)  # all but the signs for times and divided
+        special = (data == ord("|")) & np.concatenate([[False], data[:-1] == ord("<")])
+        whole = np.concatenate([[0], np.cumsum((data == ord("'")) | (data >= 0x80) & ~letter | special)])
+        mark = _MARK[data]
+        cuts = np.flatnonzero(mark[1:] != mark[:-1]) + 1
+        of = np.searchsorted(starts, cuts, "right") - 1
+        cuts = cuts[(of >= 0) & (cuts > starts[of]) & (cuts < ends[of]) & (whole[ends[of]] == whole[starts[of]])]
+        return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+
+    def texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's token ids as little-endian 32-bit numbers."""
+        words = split_words(texts)
+        starts, ends = self._parts(words)
+        names, at, where = np.unique(span_hashes(BYTE_CODES[words.data], starts, ends), return_index=True, return_inverse=True)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        known, found = self._known, []
+        for name, start, end in zip(names.tolist(), starts[at].tolist(), ends[at].tolist(), strict=True):
+            tokens = known.get(name)
+            if tokens is None:
+                tokens = known[name] = self._tokens(words.data[start:end].tobytes().decode())
+            found.append(tokens)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        vocabulary, first = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
+        size = sizes[where]
+        done = np.concatenate([[0], np.cumsum(size)])
+        ids = vocabulary[np.repeat(first[where] - done[:-1], size) + np.arange(done[-1])]
+        rows = done[np.searchsorted(starts, words.bounds)]
+        for a, b in zip(rows[:-1], rows[1:], strict=True):
+            yield ids[a:b].tobytes()
 
 
 class Packer:
@@ -152,12 +192,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
         for batch in batches:
-            ids, texts = batch.columns
-            for name, text in zip(ids.to_pylist(), texts, strict=True):
-                packer.add(name, words.text(text.as_py() or "") + end)
-                if len(packer.closed) >= 2000:
-                    yield closed()
-            yield closed()
+            for part in slices(batch, "text", 3):
+                for name, tokens in zip(part.column("id").to_pylist(), words.texts(part.column("text")), strict=True):
+                    packer.add(name, tokens + end)
+                yield closed()
         packer.merge()
         yield closed()
 

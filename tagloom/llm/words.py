@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -46,7 +46,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each values[start:end], equal for equal contents anywhere."""
     if not len(starts):
         return np.empty(0, np.uint64)
@@ -58,15 +58,19 @@ def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 @dataclass
 class Words:
-    """The words of consecutive rows; `first[i]:first[i + 1]` are those of row i."""
+    """The words of consecutive rows; `first[i]:first[i + 1]` are those of row i.
+
+    data has the rows' bytes, bounds[i]:bounds[i + 1] for row i.
+    """
 
     data: np.ndarray
+    bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return _span_hashes(_BYTE[self.data], self.starts, self.ends)
+        return span_hashes(BYTE_CODES[self.data], self.starts, self.ends)
 
     def rows(self) -> np.ndarray:
         """The row of each word."""
@@ -76,7 +80,7 @@ class Words:
 def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of each n consecutive items."""
     starts = np.arange(max(0, len(hashes) - n + 1))
-    return _span_hashes(hashes, starts, starts + n)
+    return span_hashes(hashes, starts, starts + n)
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -95,17 +99,17 @@ def split_words(texts: pa.Array) -> Words:
     after[bounds[1:] - 1] = False
     starts = np.flatnonzero(solid & ~before[:-1])
     ends = np.flatnonzero(solid & ~after[:-1]) + 1
-    return Words(raw, starts, ends, np.searchsorted(starts, bounds))
+    return Words(raw, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about SLICE_BYTES of text each, or a single longer text."""
+def slices(batch: pa.RecordBatch, column: str, times: int = 1) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about `times` SLICE_BYTES of text each, or a single longer text."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     sizes = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
         done = sizes[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(sizes, done + times * SLICE_BYTES, "right")))
         yield batch.slice(at, to - at)
         at = to
 
