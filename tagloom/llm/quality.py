@@ -96,8 +96,10 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[•*-]"))),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(r"(\.\.\.|…)\s*$"))),
     }
-    return sorted_windows.select(*[F.col(f"`{c}`") for c in docs.columns],
-                                 F.struct(*[c.cast("long").alias(name) for name, c in found.items()]).alias("measures"))
+    # Generated as a row's only element: a filter on a plain column would be moved
+    # below this and take a copy of all the steps above with it.
+    row = F.struct(*[c.cast("long").alias(name) for name, c in found.items()])
+    return sorted_windows.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.array(row)).alias("measures"))
 
 
 def passes(rules: tuple[Rule, ...]) -> Column:
