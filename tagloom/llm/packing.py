@@ -35,7 +35,7 @@ OPEN_SEQUENCES = 64
 SMALL_GAP = 8
 END_OF_DOCUMENT = 1
 #: Distinct words whose tokens a task remembers.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 800_000
 
 _MARK = np.array([chr(c).isprintable() and not chr(c).isalnum() and c > 32 for c in range(128)] + [False] * 128)
 
@@ -192,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
         for batch in batches:
-            for part in slices(batch, "text", 3):
+            for part in slices(batch, "text"):
                 for name, tokens in zip(part.column("id").to_pylist(), words.texts(part.column("text")), strict=True):
                     packer.add(name, tokens + end)
                 yield closed()
