@@ -112,17 +112,19 @@ def mix_sources(docs: DataFrame, size: Column, weights: dict[str | None, float]
     shares = source_shares(sizes, weights or cycling_weights(list(sizes)), block_words=block_words)
     plan = spark.createDataFrame([(k, s.source, s.size, s.target, s.words, s.blocks) for k, s in enumerate(shares)],
                                  "part int, source string, source_size long, target double, words long, blocks long")
-    before = (sums.alias("s").join(F.broadcast(plan.alias("p")), F.col("s.source").eqNullSafe(F.col("p.source")))
-              .select("part", "range", (F.sum("s.words").over(Window.partitionBy("part").orderBy("range")) - F.col("s.words")).alias("before"),
-                      "source_size", "target", F.col("p.words").alias("wanted"), "blocks", F.col("s.source").alias("of")))
-    running = F.sum("size").over(Window.partitionBy("source", "range").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0))
-    placed = (sized.withColumn("upto", running).alias("d")
-              .join(before.alias("b"), F.col("d.source").eqNullSafe(F.col("b.of")) & (F.col("d.range") == F.col("b.range")))
+    # Rows learn their source's plan first, so that the running sums and all joins
+    # go by the same keys and the rows move once.
+    known = F.broadcast(plan.withColumnsRenamed({"source": "of", "words": "wanted"}))
+    before = (sums.join(known, F.col("source").eqNullSafe(F.col("of")))
+              .select("part", "range", (F.sum("words").over(Window.partitionBy("part").orderBy("range")) - F.col("words")).alias("before")))
+    running = F.sum("size").over(Window.partitionBy("part", "range").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    placed = (sized.join(known, F.col("source").eqNullSafe(F.col("of"))).withColumn("upto", running).join(before, ["part", "range"])
               .withColumn("start", F.col("before") + F.col("upto") - F.col("size"))
               .withColumn("block", F.when(F.col("size") > 0, F.floor(F.col("start") * F.col("blocks") / F.col("source_size")))))
-    slots = (_schedule(spark, shares).join(F.broadcast(plan.select("part", F.col("blocks").alias("n"))), "part")
-             .groupBy("part", F.pmod("rank", "n").alias("block"))
-             .agg(F.sort_array(F.collect_list(F.struct(F.floor(F.col("rank") / F.col("n")).alias("round"), "slot"))).alias("slots")))
+    # Stored, the slots have a known size, by which Spark chooses the join.
+    slots = cut_lineage(_schedule(spark, shares).join(F.broadcast(plan.select("part", F.col("blocks").alias("n"))), "part")
+                        .groupBy("part", F.pmod("rank", "n").alias("block"))
+                        .agg(F.sort_array(F.collect_list(F.struct(F.floor(F.col("rank") / F.col("n")).alias("round"), "slot"))).alias("slots")))
     last = F.lit(sum(s.slots for s in shares))
     whole = F.floor(F.col("wanted") / F.greatest("source_size", F.lit(1)))
 
