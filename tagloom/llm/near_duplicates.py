@@ -5,10 +5,11 @@ shingles is 0.8 or more; a class is what links connect, and equal texts always
 share one.  A text of one to four words is a single shingle.
 
 DartMinHash signatures find the candidates: texts that agree in all
-coordinates of a band.  With 32 bands of 5, a pair at similarity 0.8 is missed
-three times in a million.  The texts of a band are compared with its smallest
-member first, which joins most groups of copies at a cost in proportion to
-their size; only pairs of a band whose classes still differ are compared next.
+coordinates of a band.  With 48 bands of 7, a pair at similarity 0.8 is missed
+about once in 80,000.  The texts of a band are compared with one of them
+first, the one that meets most texts over all bands, which joins groups of
+copies at a cost in proportion to their size; only pairs of a band whose classes still differ are compared next.
+Texts whose numbers of shingles alone rule the similarity out are not paired.
 Each comparison is exact.
 """
 
@@ -29,8 +30,8 @@ from tagloom.session import cut_lineage
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS = 32
-BAND_ROWS = 5
+BANDS = 48
+BAND_ROWS = 7
 
 
 def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,9 +62,11 @@ def _bands(shingle: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordB
                 keys = band_keys(signatures(found, np.ones(len(found)), of, part.num_rows, bands * rows), rows)
                 has = np.bincount(of, minlength=part.num_rows) > 0
                 ends = np.concatenate([[0], np.cumsum(has * bands)]).astype(np.int32)
+                _, first = np.unique(found ^ mix(of.astype(np.uint64) + np.uint64(1)), return_index=True)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("text_key"), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[has].ravel().view(np.int64))),
-                ], names=["text_key", "bands"])
+                    part.column("text_key"), pa.array(np.bincount(of[first], minlength=part.num_rows)),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[has].ravel().view(np.int64))),
+                ], names=["text_key", "shingles", "bands"])
 
     return sign
 
@@ -95,22 +98,27 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float)
 def similar_text_classes(texts: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY,
                          bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """(node, component) for each distinct text that is linked to another one."""
-    signed = texts.mapInArrow(_bands(shingle, bands, band_rows), "text_key binary, bands array<long>")
-    entries = cut_lineage(signed.select("text_key", F.explode("bands").alias("band")))
-    firsts = cut_lineage(entries.groupBy("band").agg(F.min("text_key").alias("a"), F.count("*").alias("n"))
-                         .where("n > 1").select("band", "a"))
-    shared = cut_lineage(entries.join(firsts, "band"))
+    signed = texts.mapInArrow(_bands(shingle, bands, band_rows), "text_key binary, shingles long, bands array<long>")
+    entries = cut_lineage(signed.select("text_key", "shingles", F.explode("bands").alias("band")))
+    sizes = cut_lineage(entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    common = cut_lineage(entries.join(sizes, "band"))
+    # The text that a group's copies were made from meets more of them than they meet each other.
+    met = common.groupBy("text_key").agg(F.sum("n").alias("met"))
+    hubs = cut_lineage(common.select("band", "text_key").join(met, "text_key").groupBy("band")
+                       .agg(F.max(F.struct("met", "text_key")).alias("hub")).select("band", F.col("hub.text_key").alias("a")))
+    shared = cut_lineage(common.select("band", "text_key", "shingles").join(hubs, "band"))
     pairs = shared.where("a <> text_key").select("a", F.col("text_key").alias("b")).distinct()
     links = _links(pairs, texts, shingle, similarity)
     classes = connected_components(links)
 
     # What shares a band without sharing a class by now.
     labelled = cut_lineage(shared.join(classes, F.col("text_key") == F.col("node"), "left")
-                           .select("band", "a", "text_key", F.coalesce("component", "text_key").alias("component")))
+                           .select("band", "a", "text_key", "shingles", F.coalesce("component", "text_key").alias("component")))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
     rest = cut_lineage(labelled.join(mixed, "band"))
     one, two = rest.alias("x"), rest.alias("y")
-    more = (one.join(two, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")))
+    more = (one.join(two, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
+                      & (F.least("x.shingles", "y.shingles") >= similarity * F.greatest("x.shingles", "y.shingles")))
             .where("x.text_key <> x.a AND y.text_key <> y.a")
             .select(F.least("x.text_key", "y.text_key").alias("a"), F.greatest("x.text_key", "y.text_key").alias("b")).distinct())
     late = _links(more, texts, shingle, similarity)
