@@ -7,6 +7,7 @@ under the session's output folder (`tagloom.session.output_root`).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -295,18 +296,19 @@ def resident_city_weekly(spark: SparkSession, folder: str) -> DataFrame:
 SNAPSHOTS = "resident_city_snapshots"
 
 
-def resident_city_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Resident city of this period against the previous one, per user.
+def resident_city_changes(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """Resident city of a stored period against the stored period before it, per user.
 
-    Runs the weekly job for the previous period (order and ping dates one
-    month earlier) and for this period, each stored as its snapshot, and
-    compares the two snapshots.
+    The period defaults to the newest one.  Snapshots are only read; without
+    an earlier one there is nothing to compare, which raises an error.
     """
-    previous = months_before(RUN.as_of, 1).strftime("%Y%m")
-    run_resident_city_weekly(spark, folder, months_before(RUN.order_since, 1),
-                             months_before(RUN.ping_since, 1), previous)
-    run_resident_city_weekly(spark, folder, RUN.order_since, RUN.ping_since, RUN.period)
-    return residence.resident_changes(spark.table(SNAPSHOTS), RUN.period, previous)
+    snapshots = Inputs(spark, folder).read(SNAPSHOTS, ["user_id", "period", "resident_city"])
+    periods = sorted(r.period for r in snapshots.where("period IS NOT NULL").select("period").distinct().collect())
+    period = period or (periods[-1] if periods else None)
+    earlier = [p for p in periods if period and p < period]
+    if period not in periods or not earlier:
+        raise ValueError(f"no two stored periods up to {period}: {periods}")
+    return residence.resident_changes(snapshots, period, earlier[-1])
 
 
 def user_profile_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -587,8 +589,9 @@ def approx_users_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.users_per_city(sketches.daily_user_sketches(pings))
 
 
-def update_city_user_sketches(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Daily run: sketch the new arrival days and append them to the stored sketches.
+def update_city_user_sketches(spark: SparkSession, folder: str, table: str | None = None,
+                              run_date: dt.date = RUN.as_of) -> DataFrame:
+    """Daily run: store the sketches of days that are over, and add today's as they stand.
 
     The default table is named after the input folder, so sketches of
     different inputs never mix.
@@ -597,7 +600,8 @@ def update_city_user_sketches(spark: SparkSession, folder: str, table: str | Non
     pings = ev.kept_pings(Inputs(spark, folder).read(src.PINGS, ["user_id", "city", "event_date"]),
                           RUN.ping_since)
     stored = spark.table(table) if tables.table_exists(spark, table) else None
-    return tables.append_table(sketches.new_day_sketches(pings, stored), table)
+    kept = tables.append_table(sketches.closed_day_sketches(pings, stored, run_date), table)
+    return kept.unionByName(sketches.open_day_sketches(pings, run_date))
 
 
 def approx_travel_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:

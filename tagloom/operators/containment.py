@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.relational import bounded_broadcast
 
 
 def name_lengths(names: DataFrame, name: str) -> list[int]:
@@ -43,7 +42,7 @@ def text_pieces(texts: DataFrame, text: str, lengths: Sequence[int], out: str =
 
 
 def containment_join(texts: DataFrame, text: str, names: DataFrame, name: str,
-                     keys: Sequence[str] = (), broadcast_names: bool = False) -> DataFrame:
+                     keys: Sequence[str] = ()) -> DataFrame:
     """Rows of `texts` x `names` (matching on `keys`) where the text contains the name.
 
     Case-sensitive literal containment; empty names never match.  Each
@@ -58,8 +57,6 @@ def containment_join(texts: DataFrame, text: str, names: DataFrame, name: str,
     right = names.where(F.length(name) > 0).select(
         *[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
         F.col(name).alias("_rname"), *others)
-    if broadcast_names:
-        right = bounded_broadcast(right)
     cond = [F.col(k) == F.col(f"_rk{i}") for i, k in enumerate(keys)] + [F.col("_piece") == F.col("_rname")]
     joined = pieces.join(right, cond, "inner")
     return (joined.drop(*[f"_rk{i}" for i in range(len(keys))], "_piece")

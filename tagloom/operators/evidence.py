@@ -15,7 +15,6 @@ from tagloom.config import LEGACY_ACTIVE_DAY_WEIGHT, LEGACY_INVOICE_WEIGHT, NULL
 from tagloom.functions.columns import phone_prefix
 from tagloom.operators.containment import containment_join
 from tagloom.operators.relational import (
-    bounded_broadcast,
     count_share,
     drop_missing,
     nonnull_endpoints,
@@ -38,7 +37,7 @@ def _prefix_votes_to_cities(votes: DataFrame, prefixes: DataFrame, weight: float
     in the denominator and the user's rates may sum below the weight.
     """
     shares = count_share(votes, "user_id", "prefix")
-    lookup = bounded_broadcast(prefixes.select("prefix", "city"))
+    lookup = prefixes.select("prefix", "city")
     return _rate_by_city(shares.join(lookup, "prefix", "inner"), weight)
 
 
@@ -145,7 +144,7 @@ def unknown_prefixes(users: DataFrame, prefixes: DataFrame) -> DataFrame:
     than seven characters is its own prefix.
     """
     phones = drop_missing(users, "phone_number", (NULL_TEXT, "")).select(phone_prefix("phone_number").alias("prefix"))
-    known = bounded_broadcast(prefixes.select("prefix"))
+    known = prefixes.select("prefix")
     return (phones.join(known, "prefix", "left_anti")
                   .groupBy("prefix").agg(F.count(F.lit(1)).alias("users")))
 

@@ -16,22 +16,6 @@ from pyspark.sql import functions as F
 from tagloom.config import NULL_TEXT, TICKETED_STATUSES, UNKNOWN_CITY, months_before
 from tagloom.functions.columns import phone_prefix
 
-# Lookups with at most this many rows are broadcast to every task.  The
-# lookups joined this way (phone prefixes, region and airport codes, table
-# metadata) are fixed-size tables far below it.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only if it holds at most `max_rows` rows.
-
-    The count stops after `max_rows + 1` rows, so the check stays cheap
-    for a large table, which then joins by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # ---------------------------------------------------------------- filters
 
 def ticketed_orders(orders: DataFrame, statuses: Sequence[str] = TICKETED_STATUSES) -> DataFrame:
@@ -142,7 +126,7 @@ def own_legs(users: DataFrame, orders: DataFrame, segments: DataFrame, order_sin
 
 def prefix_lookup(df: DataFrame, column: str, lookup: DataFrame, length: int = 7) -> DataFrame:
     """Resolve the first `length` characters of `column` to a city; unmatched rows drop."""
-    small = bounded_broadcast(lookup.select(F.col("prefix").alias("_prefix"), "city"))
+    small = lookup.select(F.col("prefix").alias("_prefix"), "city")
     return (df.withColumn("_prefix", phone_prefix(column, length))
               .join(small, "_prefix", "inner").drop("_prefix"))
 

@@ -22,7 +22,6 @@ from tagloom.config import (
 )
 from tagloom.functions.columns import bucketize, coerce_columns, wall_clock
 from tagloom.operators.containment import name_lengths, text_pieces
-from tagloom.operators.relational import bounded_broadcast
 from tagloom.sources.text_files import delimited, drop_trailing_empty, split_fields
 
 # ------------------------------------------------------------ region codes
@@ -77,7 +76,7 @@ def id_card_region(users: DataFrame, codes: DataFrame) -> DataFrame:
     row; a code without a region row gives NULL province and city.  The
     code table is small (one row per region), checked, and broadcast.
     """
-    lookup = bounded_broadcast(first_per_code(codes))
+    lookup = first_per_code(codes)
     u = (users.where(F.length("id_card") >= 6)
               .select("user_id", F.substring("id_card", 1, 6).alias("code"), "born_city"))
     return u.join(lookup, "code", "left").select("user_id", "code", "province", "city", "born_city")
@@ -94,7 +93,6 @@ def last_region_mentioned(texts: DataFrame, key: str, text: str, codes: DataFram
     """
     names = codes.where(F.length("city") > 0).select(F.col("city").alias("_name"), "line_id")
     lengths = name_lengths(names, "_name")
-    names = bounded_broadcast(names)
     pieces = text_pieces(texts.select(key, text), text, lengths, out="_piece")
     hits = pieces.join(names, F.col("_piece") == F.col("_name"), "inner")
     best = hits.groupBy(key).agg(F.max_by("_name", "line_id").alias(out))

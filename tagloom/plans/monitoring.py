@@ -19,7 +19,6 @@ from pyspark.sql.utils import AnalysisException
 
 from tagloom.config import LOG_ERROR_PATTERN
 from tagloom.functions.columns import age_hours, wall_clock
-from tagloom.operators.relational import bounded_broadcast
 
 DATA_RULE_KINDS = ("replica", "hourly", "daily", "daily_by_date")
 # Newest values are looked for among this recent span first.
@@ -153,7 +152,7 @@ def table_freshness(rules: DataFrame, meta: DataFrame) -> DataFrame:
     active = rules.where(F.col("enabled") & F.col("kind").isin(list(META_RULE_KINDS)))
     m = meta.select("table_name", "create_time", "update_time", "observed_at",
                     F.lit(True).alias("_found"))
-    j = active.join(bounded_broadcast(m), "table_name", "left")
+    j = active.join(m, "table_name", "left")
     time = F.when(F.col("kind") == "table_update", F.col("update_time")).otherwise(F.col("create_time"))
     age = age_hours(time, F.col("observed_at"))
     readable = F.col("_found").isNotNull()

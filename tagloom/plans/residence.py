@@ -28,7 +28,6 @@ from tagloom.config import (
     UNKNOWN_CITY,
     Weights,
 )
-from tagloom.functions.columns import is_blank
 from tagloom.operators import evidence as ev
 from tagloom.operators.relational import (
     count_by,
@@ -44,13 +43,13 @@ SIGNAL_ORDER = ("phone", "travel", "ping", "birth")
 def fuse_evidence(signals: list[DataFrame], unknown_label: str | None = None) -> DataFrame:
     """(user_id, city, score): summed rates per (user, city).
 
-    With `unknown_label`, NULL and '' cities become that label and their
-    rates count as 0.  Scores are not renormalised.
+    With `unknown_label`, NULL and '' cities become that label, and the label
+    scores 0, also where a city was stored under it.  Scores are not renormalised.
     """
     u = union_evidence(*signals)
     if unknown_label is not None:
-        u = u.select("user_id", label_unknown("city", unknown_label).alias("city"),
-                     F.when(is_blank("city"), F.lit(0.0)).otherwise(F.col("rate")).alias("rate"))
+        u = u.withColumn("city", label_unknown("city", unknown_label)).withColumn(
+            "rate", F.when(F.col("city") == unknown_label, F.lit(0.0)).otherwise(F.col("rate")))
     return u.repartition("user_id").groupBy("user_id", "city").agg(F.sum("rate").alias("score"))
 
 

@@ -143,7 +143,7 @@ CURRENT_CITY_RANKING_SQL = f"""SELECT user_id, city, score,
   CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, city ASC) AS INTEGER) AS rk
 FROM (SELECT user_id, city, sum(rate) AS score FROM (
   SELECT user_id, CASE WHEN city IS NULL OR city = '' THEN '未知' ELSE city END AS city,
-         CASE WHEN city IS NULL OR city = '' THEN 0.0 ELSE rate END AS rate
+         CASE WHEN city IS NULL OR city IN ('', '未知') THEN 0.0 ELSE rate END AS rate
   FROM ({_union(_CURRENT)})) GROUP BY user_id, city)"""
 
 RESIDENT_CITY_WEEKLY_SQL = f"""SELECT user_id,

@@ -10,6 +10,8 @@ whose per-task memory is bounded by the sketch size, not by the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +52,19 @@ def top_items(df: DataFrame, column: str, k: int = 20, out: str = "est") -> Data
         F.col("_t.item").alias(column), F.col("_t.count").cast("bigint").alias(out))
 
 
-def new_day_sketches(pings: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Sketches of the arrival days after the last day already in `stored`.
+def closed_day_sketches(pings: DataFrame, stored: DataFrame | None, run_date: dt.date) -> DataFrame:
+    """Sketches of the arrival days before `run_date` that `stored` does not have yet.
 
-    Pings are stored by arrival day (`event_date`), so a past day never
-    gets new rows and its sketches, once built, are final.  Appending the
-    result to the stored sketches keeps them equal to sketching all days.
+    Pings are filed by arrival day (`event_date`), so a day that is over gets
+    no more rows and its sketches are final.  A day that is still open, or
+    wrongly dated ahead, is never stored.
     """
+    closed = pings.where(F.col("event_date") < F.lit(run_date))
     if stored is not None:
-        last = stored.agg(F.max("event_date")).first()[0]
-        if last is not None:
-            pings = pings.where(F.col("event_date") > F.lit(last))
-    return daily_user_sketches(pings)
+        closed = closed.join(stored.select("event_date").distinct(), "event_date", "left_anti")
+    return daily_user_sketches(closed)
+
+
+def open_day_sketches(pings: DataFrame, run_date: dt.date) -> DataFrame:
+    """Sketches of the days from `run_date` on, as far as their pings have arrived."""
+    return daily_user_sketches(pings.where(F.col("event_date") >= F.lit(run_date)))

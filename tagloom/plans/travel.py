@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagloom.config import TIER_EDGES, TIER_LABELS, months_before
 from tagloom.functions.columns import bucketize
-from tagloom.operators.relational import bounded_broadcast, own_legs, since
+from tagloom.operators.relational import own_legs, since
 
 DETAIL_COLUMNS = ["order_id", "user_id", "sex", "birthday", "passenger_uid", "dep_time",
                   "create_time", "dep_code", "arr_code", "arr_country_type", "dep_country_type",
@@ -49,7 +49,7 @@ def legs_by_area(legs: DataFrame, areas: DataFrame) -> DataFrame:
     match as exact text.  The airport lookup is small and broadcast after
     a size check.
     """
-    codes = bounded_broadcast(areas.select(F.col("code").alias("arr_code"), "area").distinct())
+    codes = areas.select(F.col("code").alias("arr_code"), "area").distinct()
     return (legs.select("user_id", "arr_code").join(codes, "arr_code", "inner")
                 .groupBy("user_id", "area").agg(F.count(F.lit(1)).alias("legs")))
 

@@ -16,5 +16,5 @@ from tagloom.sinks.tables import fresh_folder
 def deliver(alerts: DataFrame, channel: str = "oncall") -> str:
     """Write the alert rows for `channel`; returns the folder written."""
     folder = fresh_folder(alerts.sparkSession, f"alerts.{channel}")
-    alerts.coalesce(1).write.mode("errorifexists").json(folder)
+    alerts.write.mode("errorifexists").json(folder)
     return folder

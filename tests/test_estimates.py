@@ -55,9 +55,30 @@ def test_incremental_day_sketches_equal_full_sketches(spark):
     base = dt.date(2026, 1, 1)
     rows = [(f"u{i % 37}", ["北", "南", ""][i % 3], base + dt.timedelta(days=i % 9)) for i in range(900)]
     pings = spark.createDataFrame(rows, "user_id string, city string, event_date date")
-    first = sketches.new_day_sketches(pings.where(F.col("event_date") < base + dt.timedelta(days=5)), None)
-    stored = first.unionByName(sketches.new_day_sketches(pings, first))
+    today = base + dt.timedelta(days=5)
+    first = sketches.closed_day_sketches(pings, None, today)
+    later = today + dt.timedelta(days=2)
+    stored = (first.unionByName(sketches.closed_day_sketches(pings, first, later))
+              .unionByName(sketches.open_day_sketches(pings, later)))
     got = {r["city"]: r["users_est"] for r in sketches.users_per_city(stored).collect()}
     want = {r["city"]: r["users_est"] for r in sketches.users_per_city(sketches.daily_user_sketches(pings)).collect()}
     assert got == want
     assert stored.count() == sketches.daily_user_sketches(pings).count()
+
+
+def test_daily_run_counts_rows_that_arrive_later_on_the_open_day(spark, tmp_path):
+    today = dt.date(2026, 1, 5)
+    folder = str(tmp_path)
+
+    def arrive(n):
+        rows = [(f"{i}", "北", today - dt.timedelta(days=i % 3), dt.datetime(2026, 1, 4)) for i in range(n)]
+        spark.createDataFrame([*rows, ("9999", "北", today + dt.timedelta(days=400), dt.datetime(2026, 1, 4))],
+                              "user_id string, city string, event_date date, event_time timestamp_ntz").write.mode("append").parquet(f"{folder}/geo_pings.parquet")
+
+    arrive(3)
+    jobs.update_city_user_sketches(spark, folder, "sketches_of_open_days", today).count()
+    rows = [(f"late{i}", "北", today, dt.datetime(2026, 1, 5)) for i in range(50)]
+    spark.createDataFrame(rows, "user_id string, city string, event_date date, event_time timestamp_ntz").write.mode("append").parquet(f"{folder}/geo_pings.parquet")
+    for run_date in (today, today + dt.timedelta(days=1)):
+        stored = jobs.update_city_user_sketches(spark, folder, "sketches_of_open_days", run_date)
+        assert round(sketches.users_per_city(stored).first()["users_est"]) == 54

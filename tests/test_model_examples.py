@@ -164,3 +164,9 @@ def test_resident_changes_between_periods(spark):
            for r in residence.resident_changes(snaps, "202612", "202611").collect()}
     assert got == {"a": ("A", "A", False), "b": ("A", "B", True), "c": (None, None, False),
                    "d": (None, "D", True), "e": ("E", None, True)}
+
+
+def test_a_city_stored_as_unknown_scores_nothing(spark):
+    signal = spark.createDataFrame([("u", "未知", 0.4), ("u", "京", 0.1), ("u", None, 0.3)], "user_id string, city string, rate double")
+    scores = {r.city: r.score for r in residence.fuse_evidence([signal], "未知").collect()}
+    assert scores == {"未知": 0.0, "京": 0.1}
