@@ -173,7 +173,8 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
     blank = np.zeros(len(likeness.landmarks))
     model = ToxicityModel(likeness, blank, 0.0, 1.0, 0.0)
     # A text is judged by its worst sentence, and so it is learnt by that one.
-    worst = [max(own, key=np.max) if len(own) else blank for own in model.sentences(pa.array(texts, pa.string()))]
+    worst = [max(own, key=np.max) if len(own) else blank for at in range(0, len(texts), 100)
+             for own in model.sentences(pa.array(texts[at:at + 100], pa.string()))]
     if len(set(labels)) < 2:
         share = (sum(labels) + 0.5) / (len(labels) + 1)
         return ToxicityModel(likeness, blank, 0.0, 1.0, float(np.log(share / (1 - share))))
