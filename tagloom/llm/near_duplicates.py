@@ -8,13 +8,14 @@ DartMinHash signatures find the candidates: texts that agree in all
 coordinates of a band.  With 48 bands of 7, a pair at similarity 0.8 is missed
 about once in 80,000.  The texts of a band are compared with one of them
 first, the one that meets most texts over all bands, which joins groups of
-copies at a cost in proportion to their size; only pairs of a band whose classes still differ are compared next.
-Texts whose numbers of shingles alone rule the similarity out are not paired.
-Each comparison is exact.
+copies at a cost in proportion to their size.  Texts of a band whose classes
+still differ are then paired by the rarest shingles they share, which similar
+texts cannot lack.  Each comparison is exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -71,6 +72,23 @@ def _bands(shingle: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordB
     return sign
 
 
+def _shingle_sets(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found, of = shingles(part.column("text"), shingle)
+                _, first = np.unique(found ^ mix(of.astype(np.uint64) + np.uint64(1)), return_index=True)
+                first.sort()
+                sizes = np.bincount(of[first], minlength=part.num_rows)
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("text_key"), part.column("component"), pa.array(sizes),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(found[first].view(np.int64))),
+                ], names=["text_key", "component", "size", "shingles"])
+
+    return collect
+
+
 def _similar(shingle: int, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,6 +113,41 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float)
                        .mapInArrow(_similar(shingle, similarity), "a binary, b binary"))
 
 
+def _pairs_by_rare_shingles(rest: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) from `rest` (text_key, component) that may be similar but are of different components.
+
+    With shingles ordered from rare to common, the first that two similar sets
+    share comes early in both: what lies before it, each has alone.  Texts made
+    from one text by many changes start with changes of their own, so even a
+    large group of them brings few pairs, and no similar pair is lost.
+    """
+    sets = cut_lineage(rest.join(texts.select("text_key", "text"), "text_key").select("text_key", "component", "text")
+                       .mapInArrow(_shingle_sets(shingle), "text_key binary, component binary, size long, shingles array<long>")
+                       .select("text_key", "component", "size", F.explode("shingles").alias("shingle")))
+    spread = cut_lineage(sets.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("mixed")))
+    early = (sets.join(spread, "shingle").groupBy("text_key", "component", "size")
+             .agg(F.array_sort(F.collect_list(F.struct("n", "shingle", "mixed"))).alias("shingles"))
+             .select("text_key", "component", "size", F.posexplode(F.slice("shingles", F.lit(1), (F.col("size") * (1 - similarity)).cast("int") + 1)))
+             .where("col.mixed").withColumn("left", F.col("size") - F.col("pos")))
+    # How early depends on both sizes, so texts meet by shingle and classes of size.
+    ratio = 1.05
+    reach = math.ceil(-math.log(similarity) / math.log(ratio))
+    own = F.floor(F.log("size") / math.log(ratio) + 1e-9)
+    shared = similarity / (1 + similarity) - 1e-9
+    met = (early.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.col("own") - reach, F.col("own") + reach)))
+           .where(F.col("left") >= shared * (F.col("size") + F.greatest(similarity * F.col("size"), F.pow(F.lit(ratio), "other") - 1e-6)))
+           .select("text_key", "component", "size", "left", F.struct("col.shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("place")))
+    met = cut_lineage(met)
+    # Of two components at a place, one is not its largest: only those texts look for partners.
+    largest = (met.groupBy("place", "component").agg(F.count("*").alias("n"))
+               .groupBy("place").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1"))
+    met = cut_lineage(met.join(largest, "place"))
+    one, two = met.where("component <> largest").alias("x"), met.alias("y")
+    return (one.join(two, (F.col("x.place") == F.col("y.place")) & (F.col("x.component") != F.col("y.component"))
+                     & (F.least("x.left", "y.left") >= shared * (F.col("x.size") + F.col("y.size"))))
+            .select(F.least("x.text_key", "y.text_key").alias("a"), F.greatest("x.text_key", "y.text_key").alias("b")).distinct())
+
+
 def similar_text_classes(texts: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY,
                          bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """(node, component) for each distinct text that is linked to another one."""
@@ -113,15 +166,10 @@ def similar_text_classes(texts: DataFrame, shingle: int = SHINGLE, similarity: f
 
     # What shares a band without sharing a class by now.
     labelled = cut_lineage(shared.join(classes, F.col("text_key") == F.col("node"), "left")
-                           .select("band", "a", "text_key", "shingles", F.coalesce("component", "text_key").alias("component")))
+                           .select("band", "text_key", F.coalesce("component", "text_key").alias("component")))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    rest = cut_lineage(labelled.join(mixed, "band"))
-    one, two = rest.alias("x"), rest.alias("y")
-    more = (one.join(two, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                      & (F.least("x.shingles", "y.shingles") >= similarity * F.greatest("x.shingles", "y.shingles")))
-            .where("x.text_key <> x.a AND y.text_key <> y.a")
-            .select(F.least("x.text_key", "y.text_key").alias("a"), F.greatest("x.text_key", "y.text_key").alias("b")).distinct())
-    late = _links(more, texts, shingle, similarity)
+    rest = cut_lineage(labelled.join(mixed, "band").select("text_key", "component").distinct())
+    late = _links(_pairs_by_rare_shingles(rest, texts, shingle, similarity), texts, shingle, similarity)
     return classes if late.isEmpty() else connected_components(links.unionAll(late))
 
 
