@@ -12,7 +12,7 @@ machine only sees sentences with one that does.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.words import slices, split_words
+from tagloom.session import cut_lineage
 
 TRAINING_TEXTS = 4000
 LANDMARKS = 24
@@ -150,31 +151,53 @@ class ToxicityModel:
         return self.probability(margins)
 
 
-def choose_landmarks(texts: list[str], labels: list[int], n: int = LANDMARKS) -> list[str]:
+def training_sample(labelled: DataFrame, most: int) -> DataFrame:
+    """Distinct (text, toxic) of the `most` texts whose hashes are smallest, stored.
+
+    Only hashes are ordered, so that one task sees no texts but its own.
+    """
+    rows = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
+            .select(F.xxhash64("text").alias("place"), "text", F.col("toxic").cast("int").alias("toxic")))
+    last = rows.select("place").distinct().orderBy("place").limit(most).agg(F.max("place")).first()[0]
+    return cut_lineage(rows.where(F.col("place") <= F.lit(last)).groupBy("place", "toxic").agg(F.first("text").alias("text")).select("text", "toxic"))
+
+
+def choose_landmarks(sample: DataFrame, n: int = LANDMARKS) -> list[str]:
     """Words that far more toxic texts have than their share of all texts explains."""
-    toxic, every = Counter(), Counter()
-    for text, label in zip(texts, labels, strict=True):
-        words = {w for w in map(normal, text.split()) if 3 < len(w) <= 20}
-        every.update(words)
-        toxic.update(words if label else ())
-    share = (sum(labels) + 1) / (len(labels) + 2)
-    excess = {w: (k - every[w] * share) / np.sqrt(every[w] * share * (1 - share)) for w, k in toxic.items() if k > 2}
+    every, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = (toxic + 1) / (every + 2)
+    word = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"(?U)^[\W_]+|[\W_]+$", ""))
+    words = sample.select("toxic", F.explode(F.array_distinct(F.filter(word, lambda w: F.length(w).between(4, 20)))).alias("word"))
+    excess = (F.col("toxic") - F.col("every") * share) / F.sqrt(F.col("every") * share * (1 - share))
+    found = (words.groupBy("word").agg(F.count("*").alias("every"), F.sum("toxic").alias("toxic")).where("toxic > 2")
+             .select("word", excess.alias("excess")).orderBy(F.desc("excess"), "word").limit(n).collect())
     # What a few copies of one toxic text share stays far below what is typical of all.
-    least = max([5.0, *(0.5 * x for x in excess.values())])
-    return sorted(sorted((w for w in excess if excess[w] >= least), key=lambda w: (-excess[w], w))[:n]) or ["toxic"]
+    return [r.word for r in found if r.excess >= max(5.0, 0.5 * found[0].excess)] or ["toxic"]
+
+
+def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[list[np.ndarray], list[int]]:
+    """(likeness vector of the worst sentence, label) of each text: a text is judged by that sentence, and so it is learnt by it."""
+    blank = np.zeros(len(model.likeness.landmarks))
+
+    def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = [max(own, key=np.max) if len(own) else blank for own in model.sentences(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([pa.array([v.tolist() for v in found], pa.list_(pa.float64())), part.column("toxic")], names=["vector", "toxic"])
+
+    rows = sample.mapInArrow(worst, "vector array<double>, toxic int").orderBy("vector", "toxic").collect()
+    return [np.array(r.vector) for r in rows], [r.toxic for r in rows]
 
 
 def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Learn from at most `most` rows (text, toxic), drawn by a hash of the text."""
-    rows = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-            .orderBy(F.xxhash64("text"), "text", "toxic").limit(most).collect())
-    texts, labels = [r.text for r in rows], [r.toxic for r in rows]
-    likeness = Likeness(choose_landmarks(texts, labels))
+    """Learn from (text, toxic) rows of at most `most` distinct texts.
+
+    Texts stay on the executors; the driver gets one short vector for each.
+    """
+    sample = training_sample(labelled, most)
+    likeness = Likeness(choose_landmarks(sample))
     blank = np.zeros(len(likeness.landmarks))
-    model = ToxicityModel(likeness, blank, 0.0, 1.0, 0.0)
-    # A text is judged by its worst sentence, and so it is learnt by that one.
-    worst = [max(own, key=np.max) if len(own) else blank for at in range(0, len(texts), 100)
-             for own in model.sentences(pa.array(texts[at:at + 100], pa.string()))]
+    worst, labels = _worst_sentences(sample, ToxicityModel(likeness, blank, 0.0, 1.0, 0.0))
     if len(set(labels)) < 2:
         share = (sum(labels) + 0.5) / (len(labels) + 1)
         return ToxicityModel(likeness, blank, 0.0, 1.0, float(np.log(share / (1 - share))))
