@@ -81,6 +81,7 @@ class Likeness:
 
     def __init__(self, landmarks: list[str]) -> None:
         self.landmarks = landmarks
+        self.codes = _codes(landmarks)
         self.own = np.sqrt(self_likeness(landmarks))
         self.masks = np.array([self._mask(w) for w in landmarks], np.int64)
         self.letters = np.bitwise_count(self.masks)
@@ -99,11 +100,14 @@ class Likeness:
             return found
         # Most words lack too many letters of every landmark, or are much longer.
         masks, sizes = (np.array([f(w) for w in words], np.int64)[:, None] for f in (self._mask, len))
-        near = np.flatnonzero(((np.bitwise_count(masks & self.masks) >= 0.8 * self.letters) & (sizes <= 2 * self.sizes)).any(axis=1))
-        for at in range(0, len(near), 2000):
-            rows = near[at:at + 2000]
-            some = [words[k] for k in rows]
-            found[rows] = subsequence_kernel(some, self.landmarks) / np.maximum(np.sqrt(self_likeness(some))[:, None] * self.own, 1e-12)
+        near = (np.bitwise_count(masks & self.masks) >= 0.8 * self.letters) & (sizes <= 2 * self.sizes)
+        rows, marks = np.nonzero(near)
+        for at in range(0, len(rows), 10_000):
+            row, mark = rows[at:at + 10_000], marks[at:at + 10_000]
+            some, place = np.unique(row, return_inverse=True)
+            codes = _codes([words[k] for k in some])
+            own = np.sqrt(_kernel(codes, codes[:, None], DECAY)[:, 0])
+            found[row, mark] = _kernel(codes[place], self.codes[mark][:, None], DECAY)[:, 0] / np.maximum(own[place] * self.own[mark], 1e-12)
         found[found < LEAST_LIKENESS] = 0
         return found
 
