@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -515,6 +516,23 @@ def publish_resident_city(spark: SparkSession, folder: str) -> DataFrame:
                                    RESIDENT_PUBLISH_MIN_RATIO)
 
 
+def publish_stored_period(spark: SparkSession, folder: str, period: str = "202611", target: str | None = None) -> DataFrame:
+    """Publish the saved resident-city result of `period` to `target` and return the live rows.
+
+    The model does not run again.  Without a target, the run gets a serving
+    table of its own.  A period that is not stored is refused before anything
+    is staged, and no row is returned.
+    """
+    target = target or f"resident_city_{period}_{uuid.uuid4().hex[:12]}"
+    stored = publish.missing_text_to_null(
+        Inputs(spark, folder).read(src.RESIDENT_CITY_SNAPSHOTS).where(F.col("period") == period)
+        .select("user_id", "active_city", "resident_city"))
+    if stored.isEmpty():
+        return stored
+    publish.guarded_publish(stored, target, RESIDENT_PUBLISH_MIN_RATIO)
+    return publish.read_published(spark, target)
+
+
 def publish_travel_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Guarded publishes (one audit row each) and the published table read back."""
     return publish.guarded_publish(_tiers(spark, folder), TRAVEL_TARGET, PUBLISH_MIN_RATIO)
@@ -565,6 +583,11 @@ def log_error_count(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.log_error_count(Inputs(spark, folder).read(src.ETL_LOG_LINES, ["log_file", "value"]))
 
 
+def publish_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Past publish decisions, with refusals in a row and the age of the live rows."""
+    return monitoring.publish_history(Inputs(spark, folder).read(src.PUBLISH_AUDIT))
+
+
 def alert_report(spark: SparkSession, folder: str) -> DataFrame:
     """All alerts of the monitors, delivered to the on-call outbox and returned."""
     t = Inputs(spark, folder)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -164,6 +164,21 @@ def table_freshness(rules: DataFrame, meta: DataFrame) -> DataFrame:
         time.cast("timestamp_ntz").alias("last_time"))
 
 
+def publish_history(audit: DataFrame) -> DataFrame:
+    """Publish decisions with how often in a row the target was refused and since when its rows are live.
+
+    Copies of a decision, as retried appends leave them, count once.
+    """
+    so_far = Window.partitionBy("target").orderBy("decided_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Refusals since the last published decision share its number.
+    since_live = Window.partitionBy("target", "publishes").orderBy("decided_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (audit.select("target", "decided_at", "live_rows", "staged_rows", "ratio", "published").distinct()
+            .withColumn("publishes", F.count(F.when(F.col("published"), 1)).over(so_far))
+            .withColumn("live_since", F.max(F.when(F.col("published"), F.col("decided_at"))).over(so_far))
+            .withColumn("refused_in_a_row", F.count(F.when(~F.col("published"), 1)).over(since_live))
+            .select("target", "decided_at", "live_rows", "staged_rows", "ratio", "published", "refused_in_a_row", "live_since"))
+
+
 def log_error_count(lines: DataFrame, pattern: str = LOG_ERROR_PATTERN) -> DataFrame:
     """(log_file, error_lines, alert): lines containing `pattern` per file.
 
@@ -226,3 +241,12 @@ SELECT log_file, count(*) FILTER (WHERE contains(value, 'error_msg')) AS error_l
        count(*) FILTER (WHERE contains(value, 'error_msg')) > 0 AS alert
 FROM etl_log_lines GROUP BY log_file
 """
+
+PUBLISH_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT target, decided_at, live_rows, staged_rows, ratio, published FROM publish_audit),
+l AS (SELECT d.*, (SELECT max(p.decided_at) FROM d p
+                   WHERE p.target = d.target AND p.published AND p.decided_at <= d.decided_at) AS live_since FROM d)
+SELECT l.*, (SELECT count(*) FROM d r WHERE r.target = l.target AND NOT r.published AND r.decided_at <= l.decided_at
+             AND (l.live_since IS NULL OR r.decided_at > l.live_since)) AS refused_in_a_row
+FROM l
+"""

@@ -202,3 +202,8 @@ FROM ({RESIDENT_CITY_WEEKLY_SQL}) w LEFT JOIN ({TRAVEL_FREQUENCY_TIER_SQL}) t ON
 RESIDENT_CITY_STAGING_TEXT_SQL = f"""SELECT nullif(user_id, 'NULL') AS user_id,
   nullif(active_city, 'NULL') AS active_city, nullif(resident_city, 'NULL') AS resident_city
 FROM ({RESIDENT_CITY_WEEKLY_SQL})"""
+
+PUBLISHED_PERIOD_SQL = """
+SELECT user_id, nullif(active_city, 'NULL') AS active_city, nullif(resident_city, 'NULL') AS resident_city
+FROM resident_city_snapshots WHERE period = '202611'
+"""

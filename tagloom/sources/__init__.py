@@ -1 +1 @@
-"""Readers: warehouse tables, delimited text, row dumps, workbooks, JDBC."""
+"""Readers: warehouse tables, delimited text, row dumps, JDBC."""

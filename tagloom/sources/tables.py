@@ -19,6 +19,8 @@ AIRPORT_SHEET_ROWS = "airport_sheet_rows"
 FRESHNESS_RULES = "freshness_rules"
 TABLE_META = "table_meta"
 ETL_LOG_LINES = "etl_log_lines"
+PUBLISH_AUDIT = "publish_audit"
+RESIDENT_CITY_SNAPSHOTS = "resident_city_snapshots"
 TRAVEL_COUNT_LINES = "travel_count_lines"
 VISIT_DUMP_LINES = "visit_dump_lines"
 

@@ -6,7 +6,9 @@ import uuid
 
 import pytest
 
+from tagloom import jobs
 from tagloom.sinks import publish, tables
+from tests.conftest import data_dir
 
 
 def _rows(spark, n):
@@ -99,3 +101,16 @@ def test_every_decision_is_audited(spark):
     history = spark.table(publish.AUDIT_TABLE).where(f"target = '{target}'").orderBy("published_at", "live_rows")
     assert [(r["live_rows"], r["staged_rows"], r["published"]) for r in history.collect()] == \
         [(0, 20, True), (20, 2, False)]
+
+
+def test_a_period_that_is_not_stored_is_refused(spark):
+    found = jobs.publish_stored_period(spark, data_dir("sf0.001"), "190001", "refused_period")
+    assert found.columns == ["user_id", "active_city", "resident_city"] and found.isEmpty()
+    assert not tables.table_exists(spark, "refused_period")
+
+
+def test_another_period_and_target_can_be_published(spark):
+    stored = spark.read.parquet(data_dir("sf0.001") + "/resident_city_snapshots.parquet")
+    other = stored.where("period <> '202611'").agg({"period": "max"}).first()[0]
+    found = jobs.publish_stored_period(spark, data_dir("sf0.001"), other, "earlier_period")
+    assert found.count() == stored.where(stored.period == other).count() == spark.table("earlier_period").count()

@@ -80,6 +80,8 @@ CASES = {
     "order_status_audit": (jobs.order_status_audit, relational.ORDER_STATUS_AUDIT_SQL),
     "table_freshness": (jobs.table_freshness, monitoring.TABLE_FRESHNESS_SQL),
     "log_error_count": (jobs.log_error_count, monitoring.LOG_ERROR_COUNT_SQL),
+    "publish_history": (jobs.publish_history, monitoring.PUBLISH_HISTORY_SQL),
+    "publish_stored_period": (jobs.publish_stored_period, rsql.PUBLISHED_PERIOD_SQL),
     "unknown_phone_prefixes": (jobs.unknown_phone_prefixes, evidence.UNKNOWN_PHONE_PREFIXES_SQL),
     "streaming_ping_evidence": (jobs.streaming_ping_evidence, rsql.PING_EVIDENCE_SQL),
     "streaming_active_days": (jobs.streaming_active_days, rsql.ACTIVE_DAY_EVIDENCE_SQL),
