@@ -7,12 +7,17 @@ training texts, turn a sentence into numbers: its greatest likeness to each.  A
 linear support vector machine judges sentences, and a text is as toxic as its
 worst one.  Words that resemble no landmark cannot change a verdict, so the
 machine only sees sentences with one that does.
+
+Some languages build insults from one stem with ever new endings.  One such word
+means little, several in a text do, so the machine is also told how many words
+of a text begin with each typical stem.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +32,10 @@ from tagloom.session import cut_lineage
 
 TRAINING_TEXTS = 4000
 LANDMARKS = 24
+STEM_LETTERS = range(3, 9)
+#: Texts with fewer words count as this long: one word on a stem may be chance.
+STEM_WORDS = 50
+STEM_SCALE = 5.0
 DECAY = 0.7
 #: Likeness below this counts as none.
 LEAST_LIKENESS = 0.5
@@ -119,8 +128,10 @@ def disguised(word: str) -> list[str]:
 
 
 class ToxicityModel:
-    def __init__(self, likeness: Likeness, weights: np.ndarray, bias: float, slope: float, offset: float) -> None:
-        self.likeness, self.weights, self.bias, self.slope, self.offset = likeness, weights, bias, slope, offset
+    """`weights` has one number for each landmark, then one for each stem."""
+
+    def __init__(self, likeness: Likeness, stems: list[str], weights: np.ndarray, bias: float, slope: float, offset: float) -> None:
+        self.likeness, self.stems, self.weights, self.bias, self.slope, self.offset = likeness, stems, weights, bias, slope, offset
         self._known: dict[int, np.ndarray | None] = {}
 
     def __getstate__(self) -> dict:
@@ -129,8 +140,18 @@ class ToxicityModel:
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * margin + self.offset)))
 
-    def sentences(self, texts: pa.Array) -> list[np.ndarray]:
-        """For each text the likeness vectors of its sentences that have any."""
+    def _vectors(self, words: list[str]) -> np.ndarray:
+        """Likeness of each word to the landmarks, then 1 for each stem that it begins with."""
+        begins = np.zeros((len(words), len(self.stems)))
+        every = tuple(self.stems)
+        for k, word in enumerate(words):
+            letters = word if word.isalnum() else "".join(filter(str.isalnum, word))
+            if letters.startswith(every):
+                begins[k] = [letters.startswith(stem) for stem in every]
+        return np.hstack([self.likeness(words), begins])
+
+    def sentences(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each text the likeness vectors of its sentences that have any, and how much it uses each stem."""
         words = split_words(texts)
         names, at, where = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self._known) > REMEMBERED_WORDS:
@@ -138,21 +159,31 @@ class ToxicityModel:
         known, names = self._known, names.tolist()
         new = [k for k, name in enumerate(names) if name not in known]
         data = words.data
-        for k, vector in zip(new, self.likeness([normal(data[words.starts[i]:words.ends[i]].tobytes().decode()) for i in at[new]]) if new else (), strict=True):
+        for k, vector in zip(new, self._vectors([normal(data[words.starts[i]:words.ends[i]].tobytes().decode()) for i in at[new]]) if new else (), strict=True):
             known[names[k]] = vector if vector.any() else None
         hit = np.array([known[name] is not None for name in names], bool)
         found: list[dict[int, np.ndarray]] = [{} for _ in range(len(texts))]
-        rows = words.rows()
+        used = np.zeros((len(texts), len(self.stems)))
+        rows, marks = words.rows(), len(self.likeness.landmarks)
         stops = np.cumsum(np.isin(data, np.frombuffer(b".!?\n", np.uint8)))
         for k in np.flatnonzero(hit[where]) if len(names) else ():
             own, sentence = found[rows[k]], int(stops[words.starts[k]])
             vector = known[names[where[k]]]
-            own[sentence] = np.maximum(own[sentence], vector) if sentence in own else vector
-        return [np.array(list(own.values())) for own in found]
+            used[rows[k]] += vector[marks:]
+            if vector[:marks].any():
+                own[sentence] = np.maximum(own[sentence], vector[:marks]) if sentence in own else vector[:marks]
+        # What chance brings varies with the root of a text's length.
+        used /= np.sqrt(np.maximum(np.diff(words.first)[:len(texts)], STEM_WORDS))[:, None]
+        return [np.array(list(own.values())) for own in found], used
+
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        found, used = self.sentences(texts)
+        marks = len(self.likeness.landmarks)
+        worst = np.array([max([0.0, *(own @ self.weights[:marks])]) if len(own) else 0.0 for own in found])
+        return worst + used @ self.weights[marks:] + self.bias
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        margins = np.array([max([self.bias, *(own @ self.weights + self.bias)]) if len(own) else self.bias for own in self.sentences(texts)])
-        return self.probability(margins)
+        return self.probability(self.margins(texts))
 
 
 def training_sample(labelled: DataFrame, most: int) -> DataFrame:
@@ -166,27 +197,77 @@ def training_sample(labelled: DataFrame, most: int) -> DataFrame:
     return cut_lineage(rows.where(F.col("place") <= F.lit(last)).groupBy("place", "toxic").agg(F.first("text").alias("text")).select("text", "toxic"))
 
 
-def choose_landmarks(sample: DataFrame, n: int = LANDMARKS) -> list[str]:
-    """Words that far more toxic texts have than their share of all texts explains."""
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each text, and the stems that two or more of its words begin with."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            rows, terms, stems = [], [], []
+            for row, text in enumerate(part.column("text").to_pylist()):
+                words = {normal(word) for word in text.split()}
+                begun = Counter(word[:n] for word in words for n in STEM_LETTERS if len(word) >= n)
+                for is_stem, found in ((False, [w for w in words if 4 <= len(w) <= 20]), (True, [stem for stem, n in begun.items() if n > 1])):
+                    terms += found
+                    stems += [is_stem] * len(found)
+                    rows += [row] * len(found)
+            of = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("place").take(of), part.column("toxic").take(of), pa.array(terms, pa.string()), pa.array(stems, pa.bool_())],
+                                             names=["place", "toxic", "term", "is_stem"])
+
+
+def _surprise(toxic: float, clean: float, share: float) -> float:
+    """How unlikely it is, as a logarithm, that chance puts a term into so many toxic texts; 0 if they are not more than their share."""
+    every = toxic + clean
+    if toxic <= every * share:
+        return 0.0
+    return toxic * math.log(toxic / (every * share)) + (clean * math.log(clean / (every * (1 - share))) if clean else 0.0)
+
+
+def choose_landmarks(sample: DataFrame, n: int = LANDMARKS) -> tuple[list[str], list[str]]:
+    """(words, stems) that far more toxic texts have than chance explains, at most `n` of each.
+
+    Each choice halves the weight of the toxic texts that have it, so the next
+    one is typical of those that the choices so far explain least: a language
+    with few texts gets its own.
+    """
     every, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    share = (toxic + 1) / (every + 2)
-    word = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"(?U)^[\W_]+|[\W_]+$", ""))
-    words = sample.select("toxic", F.explode(F.array_distinct(F.filter(word, lambda w: F.length(w).between(4, 20)))).alias("word"))
-    excess = (F.col("toxic") - F.col("every") * share) / F.sqrt(F.col("every") * share * (1 - share))
-    found = (words.groupBy("word").agg(F.count("*").alias("every"), F.sum("toxic").alias("toxic")).where("toxic > 2")
-             .select("word", excess.alias("excess")).orderBy(F.desc("excess"), "word").limit(n).collect())
-    # What a few copies of one toxic text share stays far below what is typical of all.
-    return [r.word for r in found if r.excess >= max(5.0, 0.5 * found[0].excess)] or ["toxic"]
+    terms = cut_lineage(sample.select(F.xxhash64("text").alias("place"), "text", "toxic").mapInArrow(_terms, "place long, toxic int, term string, is_stem boolean")
+                        .groupBy("term", "is_stem").agg(F.sum(1 - F.col("toxic")).alias("clean"), F.collect_list(F.when(F.col("toxic") == 1, F.col("place"))).alias("places")))
+    # With so many terms, chance alone makes some look typical.
+    least, share = math.log(20 * (terms.count() + 1)), (toxic + 1) / (every + 2)
+    count, clean = F.size("places"), F.col("clean")
+    surprise = (count * F.log(count / ((count + clean) * share))
+                + F.when(clean > 0, clean * F.log(clean / ((count + clean) * (1 - share)))).otherwise(0))
+    rows = terms.where((count > 2) & (count > (count + clean) * share)).where(surprise >= least).orderBy("is_stem", F.desc(F.length("term")), "term").collect()
+    numbers: dict[int, int] = {}
+    places = [np.array([numbers.setdefault(p, len(numbers)) for p in r.places]) for r in rows]
+    weights, rest = np.ones(len(numbers)), toxic - len(numbers)
+    chosen: tuple[list[str], list[str]] = ([], [])
+    left = set(range(len(rows)))
+    while left:
+        share = (weights.sum() + rest + 1) / (weights.sum() + rest + every - toxic + 2)
+        best = max(sorted(left), key=lambda k: _surprise(weights[places[k]].sum(), rows[k].clean, share))
+        if weights[places[best]].sum() < 1 or not _surprise(weights[places[best]].sum(), rows[best].clean, share):
+            break
+        left.remove(best)
+        if len(chosen[rows[best].is_stem]) < n:
+            term = rows[best].term
+            chosen[rows[best].is_stem].append(term)
+            weights[places[best]] /= 2
+            if rows[best].is_stem:
+                # What continues a stem is counted with it, and its own beginnings tell less.
+                left = {k for k in left if not rows[k].term.startswith(term) and not (rows[k].is_stem and term.startswith(rows[k].term))}
+    return chosen[0] or ["toxic"], chosen[1]
 
 
 def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[list[np.ndarray], list[int]]:
-    """(likeness vector of the worst sentence, label) of each text: a text is judged by that sentence, and so it is learnt by it."""
+    """(likeness vector of the worst sentence and use of stems, label) of each text: a text is judged by these, and so it is learnt by them."""
     blank = np.zeros(len(model.likeness.landmarks))
 
     def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [max(own, key=np.max) if len(own) else blank for own in model.sentences(part.column("text"))]
+                sentences, used = model.sentences(part.column("text"))
+                found = [np.concatenate([max(own, key=np.max) if len(own) else blank, stems]) for own, stems in zip(sentences, used, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array([v.tolist() for v in found], pa.list_(pa.float64())), part.column("toxic")], names=["vector", "toxic"])
 
     rows = sample.mapInArrow(worst, "vector array<double>, toxic int").orderBy("vector", "toxic").collect()
@@ -199,29 +280,33 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
     Texts stay on the executors; the driver gets one short vector for each.
     """
     sample = training_sample(labelled, most)
-    likeness = Likeness(choose_landmarks(sample))
-    blank = np.zeros(len(likeness.landmarks))
-    worst, labels = _worst_sentences(sample, ToxicityModel(likeness, blank, 0.0, 1.0, 0.0))
+    landmarks, stems = choose_landmarks(sample)
+    likeness, marks = Likeness(landmarks), len(landmarks)
+    blank = np.zeros(marks + len(stems))
+    worst, labels = _worst_sentences(sample, ToxicityModel(likeness, stems, blank, 0.0, 1.0, 0.0))
     if len(set(labels)) < 2:
         share = (sum(labels) + 0.5) / (len(labels) + 1)
-        return ToxicityModel(likeness, blank, 0.0, 1.0, float(np.log(share / (1 - share))))
+        return ToxicityModel(likeness, stems, blank, 0.0, 1.0, float(np.log(share / (1 - share))))
     by_word = defaultdict(list)
     for vector, label in zip(worst, labels, strict=True):
-        if vector.any():
-            by_word[likeness.landmarks[int(vector.argmax())]].append(label)
+        if vector[:marks].any():
+            by_word[landmarks[int(vector[:marks].argmax())]].append(label)
     strong = [w for w, seen in by_word.items() if np.mean(seen) > 0.8]
-    altered = likeness([normal(v) for w in strong for v in disguised(w)])
+    altered = [np.concatenate([v, blank[marks:]]) for v in likeness([normal(v) for w in strong for v in disguised(w)])]
     spark = labelled.sparkSession
     # Nyström: the landmarks' own likeness takes what they share out of the numbers.
-    values, vectors = np.linalg.eigh(likeness(likeness.landmarks))
-    spread = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+    values, vectors = np.linalg.eigh(likeness(landmarks))
+    spread = np.eye(len(blank))
+    spread[:marks, :marks] = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+    # A text with few words on a stem differs little from one with several; larger numbers let the machine tell them apart.
+    spread[marks:, marks:] *= STEM_SCALE
     table = spark.createDataFrame([(Vectors.dense(v @ spread), float(y)) for v, y in [*zip(worst, labels, strict=True), *((v, 1) for v in altered)] if v.any() or not y],
                                   ["features", "label"]).coalesce(1).cache()
     machine = LinearSVC(maxIter=40, regParam=0.001, standardization=False).fit(table)
     weights, bias = spread @ machine.coefficients.toArray(), float(machine.intercept)
     margins = [(Vectors.dense([float(v @ weights + bias)]), float(y)) for v, y in zip(worst, labels, strict=True)]
     scale = LogisticRegression(maxIter=40, regParam=0.0001).fit(spark.createDataFrame(margins, ["features", "label"]).coalesce(1))
-    return ToxicityModel(likeness, weights, bias, float(scale.coefficients[0]), float(scale.intercept))
+    return ToxicityModel(likeness, stems, weights, bias, float(scale.coefficients[0]), float(scale.intercept))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
