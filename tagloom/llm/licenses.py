@@ -3,7 +3,8 @@
 Lines that speak of a licence are compared with short templates by TF-IDF
 cosine.  Only words that a template has are joined, so the product is sparse.
 A file without a licence line of its own takes that of the licence file in the
-nearest folder above it, found by joining folder paths.
+nearest folder above it, found by joining folder paths.  A file that reserves
+all rights keeps that notice, unless it also grants a licence.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_COSINE = 0.6
+RESERVED = "All rights reserved"
 
 #: Licence identifiers and the sentences that grant them.
 TEMPLATES = (
@@ -26,8 +28,11 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    (RESERVED, "All rights reserved."),
 )
-LICENCE_LINE = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain"
+GRANT_LINE = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain"
+RESERVED_LINE = r"(?i)all rights reserved"
+LICENCE_LINE = rf"{GRANT_LINE}|all rights reserved"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 
@@ -48,7 +53,9 @@ def scan_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """
     path, text = F.col(f"`{path_col}`"), F.col(f"`{text_col}`")
     found = (files.where(path.isNotNull() & text.rlike(LICENCE_LINE)).select(path.alias("path"), F.explode(F.split(text, "\n")).alias("line"))
-             .where(F.col("line").rlike(LICENCE_LINE)))
+             .where(F.col("line").rlike(LICENCE_LINE))
+             # Names and years beside reserved rights say nothing about them.
+             .withColumn("line", F.when(F.col("line").rlike(GRANT_LINE), F.col("line")).otherwise(F.regexp_extract("line", RESERVED_LINE, 0))))
     # Each distinct line is scored once, however many files have it.
     lines = found.groupBy("line").agg(F.count("*").alias("uses"))
     counted = lines.select("line", "uses", F.explode(_terms(F.col("line"))).alias("term")).groupBy("line", "term").agg(F.count("*").alias("tf"), F.first("uses").alias("uses"))
@@ -66,11 +73,11 @@ def scan_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
               .join(sizes, "line").join(target_sizes, "template")
               .select("line", "licence", F.round(F.col("dot") / (F.col("size") * F.col("target_size")), 9).alias("score")))
     nearest = scores.groupBy("line").agg(F.min(F.struct((-F.col("score")).alias("away"), "licence")).alias("best")).where(-F.col("best.away") >= least)
-    own = (found.join(nearest, "line").groupBy("path").agg(F.min("best").alias("best"))
+    own = (found.join(nearest, "line").groupBy("path").agg(F.min_by("best", F.struct(F.col("best.licence") == RESERVED, "best")).alias("best"))
            .select("path", F.col("best.licence").alias("licence"), (-F.col("best.away")).alias("score")))
 
     granted = (own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)).groupBy(_folder(F.col("path")).alias("above"))
-               .agg(F.min(F.struct((-F.col("score")).alias("away"), "licence", "path")).alias("grant")))
+               .agg(F.min(F.struct((F.col("licence") == RESERVED).alias("reserved"), (-F.col("score")).alias("away"), "licence", "path")).alias("grant")))
     folders = files.where(path.isNotNull()).select(_folder(path).alias("folder")).distinct()
     steps = F.split("folder", "/")
     ancestors = folders.select("folder", F.explode(F.concat(F.array(F.lit("")), F.transform(
