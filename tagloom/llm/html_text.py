@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title iframe object datalist".split())
+#: What may stand in a head; anything else ends it, as authors may leave out its end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr article section".split())
 BLOCKS = SPACED | frozenset("html body div main header footer nav aside li dt dd tr form fieldset address figcaption details summary caption".split())
@@ -49,6 +51,8 @@ class TreeBuilder(HTMLParser):
             if tag == "body":
                 self._end({"head"}, set())
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         kinds, limits = IMPLIED.get(tag, (None, None))
         if kinds:
             self._end(kinds, limits)
@@ -79,6 +83,8 @@ class TreeBuilder(HTMLParser):
             del self.open[found:]
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
