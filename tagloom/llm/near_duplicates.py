@@ -127,7 +127,7 @@ def _pairs_by_rare_shingles(rest: DataFrame, texts: DataFrame, shingle: int, sim
     spread = cut_lineage(sets.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("mixed")))
     early = (sets.join(spread, "shingle").groupBy("text_key", "component", "size")
              .agg(F.array_sort(F.collect_list(F.struct("n", "shingle", "mixed"))).alias("shingles"))
-             .select("text_key", "component", "size", F.posexplode(F.slice("shingles", F.lit(1), (F.col("size") * (1 - similarity)).cast("int") + 1)))
+             .select("text_key", "component", "size", F.posexplode(F.slice("shingles", F.lit(1), (F.col("size") * (1 - similarity) + 1e-9).cast("int") + 1)))
              .where("col.mixed").withColumn("left", F.col("size") - F.col("pos")))
     # How early depends on both sizes, so texts meet by shingle and classes of size.
     ratio = 1.05
