@@ -5,7 +5,8 @@ document belongs to the block that it starts in.  Golden-ratio points, mapped
 through the cumulative targets, give each slot of the schedule a source, so
 that every stretch of it holds the sources close to their shares.  The n-th
 slot of a source takes its n-th block; a source that is wanted more than once
-starts again, and the last document that a target reaches is cut there.
+starts again.  The last document that a target reaches counts up to there; as a
+text it is taken whole or not at all, whichever comes nearer to the target.
 """
 
 from __future__ import annotations
@@ -144,14 +145,12 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataF
     """The rows of the mix in the order of its schedule, with the columns of `docs`.
 
     A document is repeated as often as the mix takes it.  One that the mix
-    takes in part keeps its first words, joined by single spaces.
+    takes in part is whole if that is at least half of its words, and left out
+    otherwise.
     """
     mixed = mix_sources(docs, count_words(F.col(f"`{text_col}`")), **options).select("row", "size", F.explode("uses").alias("use"))
-    text = F.col(f"row.`{text_col}`")
-    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, F.col("use.words").cast("int")), " ")
-    ordered = mixed.repartitionByRange(F.col("use.slot")).sortWithinPartitions("use.slot")
-    return ordered.select(*[F.when(F.col("use.words") < F.col("size"), start).otherwise(text).alias(c) if c == text_col
-                            else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    ordered = mixed.where(2 * F.col("use.words") >= F.col("size")).repartitionByRange(F.col("use.slot")).sortWithinPartitions("use.slot")
+    return ordered.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def source_mix(spark, sf_dir: str) -> DataFrame:
