@@ -32,7 +32,6 @@ BASE_RULES = (
 )
 
 RULES = (
-    Rule("not endless", "n_words", "1", None, 100_000),
     Rule("plausible word length", "word_chars", "n_words", 3, 10),
     Rule("few symbols", "n_symbols", "n_words", None, 0.1),
     Rule("running text has stop words", "n_stop_words", "n_words", 0.05, None),
