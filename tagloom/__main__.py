@@ -3,44 +3,46 @@
     python -m tagloom JOB INPUT_FOLDER [--master URL]
     python -m tagloom resident_city_weekly IN --order-since 2025-12-01 --ping-since 2025-12-01 --period 202612
     python -m tagloom travel_frequency_monthly IN --as-of 2026-12-01
+    python -m tagloom travel_tier_backfill IN --first 2024-09-01 --as-of 2026-12-01
 
-The weekly and monthly jobs take their dates as arguments (typed dates,
-one value for every step of the run); other jobs use the default run
-dates.
+Every job with dates takes them from the arguments: typed dates, one value
+for every step of the run.  A date that a job has no use for is refused.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+from dataclasses import fields, replace
+from inspect import signature
 
 from tagloom import jobs
+from tagloom.config import DEFAULT_RUN, RunDates
 from tagloom.session import build_session
 
 
-def _date(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)
-
-
 def main() -> None:
     parser = argparse.ArgumentParser(prog="tagloom", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="name of a job in tagloom.jobs")
     parser.add_argument("input", help="folder holding the input tables")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] or yarn")
-    parser.add_argument("--order-since", type=_date, default=jobs.RUN.order_since)
-    parser.add_argument("--ping-since", type=_date, default=jobs.RUN.ping_since)
-    parser.add_argument("--period", default=jobs.RUN.period)
-    parser.add_argument("--as-of", type=_date, default=jobs.RUN.as_of)
+    for name in ("order_since", "ping_since", "as_of", "first"):
+        parser.add_argument("--" + name.replace("_", "-"), type=dt.date.fromisoformat)
+    parser.add_argument("--period")
     args = parser.parse_args()
     job = getattr(jobs, args.job, None)
-    if job is None or args.job.startswith("_") or not callable(job):
+    if job is None or args.job.startswith("_") or getattr(job, "__module__", "") != jobs.__name__:
         parser.error(f"unknown job {args.job!r}")
+    given = {f.name: getattr(args, f.name) for f in fields(RunDates) if getattr(args, f.name, None) is not None}
+    if given and "run" not in signature(job).parameters or args.first and args.job != "travel_tier_backfill":
+        parser.error(f"{args.job} takes no such dates")
+    run = replace(DEFAULT_RUN, **given)
     spark = build_session(args.master, f"tagloom-{args.job}")
-    if args.job == "resident_city_weekly":
-        result = jobs.run_resident_city_weekly(spark, args.input, args.order_since, args.ping_since, args.period)
-    elif args.job == "travel_frequency_monthly":
-        result = jobs.run_travel_frequency_monthly(spark, args.input, args.as_of)
+    if args.first:
+        result = jobs.run_travel_tier_backfill(spark, args.input, args.first, run.as_of)
+    elif given:
+        result = job(spark, args.input, run=run)
     else:
         result = job(spark, args.input)
     print(f"{args.job}: {result.count()} rows")

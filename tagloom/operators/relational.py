@@ -1,8 +1,7 @@
 """Filters, joins, shares, rankings and reshaping shared by the models.
 
 Conventions: an evidence relation has columns (user_id, city, rate).
-Joins keep an equality key so Spark can hash- or sort-merge them; small
-lookups are broadcast only after their size has been checked.
+Joins keep an equality key so Spark can hash- or sort-merge them.
 """
 
 from __future__ import annotations
@@ -131,6 +130,31 @@ def prefix_lookup(df: DataFrame, column: str, lookup: DataFrame, length: int = 7
               .join(small, "_prefix", "inner").drop("_prefix"))
 
 
+HEAVY_SHARE = 1000
+SPREAD_SLOTS = 32
+
+
+def heavy_values(df: DataFrame, column: str, share: int = HEAVY_SHARE) -> list:
+    """Values of `column` that hold more than 1 / `share` of the rows each; so at most `share` values."""
+    limit = df.count() / share
+    return [r[0] for r in df.groupBy(column).count().where(F.col("count") > limit).where(F.col(column).isNotNull()).select(column).collect()]
+
+
+def spread_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], heavy_key: str, heavy: Sequence,
+                     by: str, slots: int = SPREAD_SLOTS) -> DataFrame:
+    """A left join in which each `heavy` value of `heavy_key` fills `slots` groups instead of one.
+
+    Left rows of such a value go to a slot by the hash of column `by`; the
+    right rows of these few values are repeated for every slot.
+    """
+    if not heavy:
+        return left.join(right, list(keys), "left")
+    chosen = F.col(heavy_key).isin(list(heavy))
+    left = left.withColumn("_slot", F.when(chosen, F.pmod(F.xxhash64(by), F.lit(slots)).cast("int")).otherwise(0))
+    every = F.when(chosen, F.sequence(F.lit(0), F.lit(slots - 1))).otherwise(F.array(F.lit(0)))
+    return left.join(right.withColumn("_slot", F.explode(every)), [*keys, "_slot"], "left").drop("_slot")
+
+
 def exclude_matched(texts: DataFrame, matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of `texts` whose `keys` do not appear in `matched` (an anti-join)."""
     return texts.join(matched.select(*keys).distinct(), list(keys), "left_anti")

@@ -11,13 +11,14 @@ each user's tickets.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.config import OFF_TRIP_WEIGHT
 from tagloom.functions.columns import plus_hours, wall_clock
-from tagloom.operators.relational import document_keys, filtered_share, ticketed_orders
+from tagloom.operators.relational import document_keys, filtered_share, spread_left_join, ticketed_orders
 
 TICKET_FIELDS = ["dep_time", "dep_city", "arr_city"]
 
@@ -51,9 +52,12 @@ def collect_itinerary(tickets: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct(*TICKET_FIELDS))).alias("tickets"))
 
 
-def attach_itinerary(pings: DataFrame, itineraries: DataFrame) -> DataFrame:
-    """Each ping with its user's ticket list, NULL when the user has none."""
-    return pings.join(itineraries, "user_id", "left")
+def attach_itinerary(pings: DataFrame, itineraries: DataFrame, heavy: Sequence[str] = ()) -> DataFrame:
+    """Each ping with its user's ticket list, NULL when the user has none.
+
+    Pings of `heavy` users are spread over several tasks.
+    """
+    return spread_left_join(pings, itineraries, ["user_id"], "user_id", heavy, by="event_time")
 
 
 def trip_bounds(tickets: DataFrame) -> DataFrame:
@@ -74,9 +78,11 @@ def trip_bounds(tickets: DataFrame) -> DataFrame:
         F.min(F.when(~F.col("origin"), F.col("dep_time"))).alias("first_arrival"))
 
 
-def flag_trip_pings(pings: DataFrame, tickets: DataFrame, grace_hours: int = 1) -> DataFrame:
+def flag_trip_pings(pings: DataFrame, tickets: DataFrame, grace_hours: int = 1, heavy: Sequence[str] = ()) -> DataFrame:
     """Add flag = 1 when a ticket explains the ping, else 0.
 
+    Pings of `heavy` users are spread over several tasks.
+
     Explained: a ticket leaves the ping's city and the ping is earlier
     than its departure plus `grace_hours`, or a ticket goes to the city
     and the ping is later than its departure.  Both tests are strict.
@@ -85,7 +91,7 @@ def flag_trip_pings(pings: DataFrame, tickets: DataFrame, grace_hours: int = 1)
     t = F.col("event_time")
     explained = ((t < plus_hours(F.col("last_departure"), grace_hours))
                  | (t > F.col("first_arrival")))
-    return (pings.join(bounds, ["user_id", "city"], "left")
+    return (spread_left_join(pings, bounds, ["user_id", "city"], "user_id", heavy, by="event_time")
                  .withColumn("flag", F.coalesce(explained, F.lit(False)).cast("int"))
                  .drop("last_departure", "first_arrival"))
 

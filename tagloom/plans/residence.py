@@ -19,7 +19,7 @@ aggregation inside each signal first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.config import (
@@ -255,3 +255,19 @@ def phone_travel_profile(users: DataFrame, travel: DataFrame) -> DataFrame:
                     F.coalesce("phone_city", F.lit("")).alias("phone_city"),
                     F.coalesce("city", F.lit("")).alias("city"),
                     F.coalesce("rate", F.lit(0.0)).alias("rate"))
+
+
+def city_history(snapshots: DataFrame) -> DataFrame:
+    """(user_id, resident_city, first_period, last_period, periods, is_current): a row per stay.
+
+    A stay is a run of a user's stored periods with the same city; NULL equals
+    NULL, and a missing period doesn't end a stay.  The last stay is current.
+    """
+    timeline = Window.partitionBy("user_id").orderBy("period", "resident_city")
+    moved = F.lag(F.struct("resident_city")).over(timeline)
+    rows = snapshots.select("user_id", "period", "resident_city", F.when(
+        moved.isNull() | ~moved["resident_city"].eqNullSafe(F.col("resident_city")), 1).otherwise(0).alias("moved"))
+    stays = (rows.withColumn("stay", F.sum("moved").over(timeline)).groupBy("user_id", "stay", "resident_city")
+             .agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"), F.count(F.lit(1)).alias("periods")))
+    return stays.select("user_id", "resident_city", "first_period", "last_period", "periods",
+                        (F.col("stay") == F.max("stay").over(Window.partitionBy("user_id"))).alias("is_current"))

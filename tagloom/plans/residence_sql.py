@@ -207,3 +207,14 @@ PUBLISHED_PERIOD_SQL = """
 SELECT user_id, nullif(active_city, 'NULL') AS active_city, nullif(resident_city, 'NULL') AS resident_city
 FROM resident_city_snapshots WHERE period = '202611'
 """
+
+CITY_HISTORY_SQL = """
+WITH m AS (
+  SELECT user_id, period, resident_city,
+         CASE WHEN row_number() OVER w = 1 OR lag(resident_city) OVER w IS DISTINCT FROM resident_city THEN 1 ELSE 0 END AS moved
+  FROM resident_city_snapshots WINDOW w AS (PARTITION BY user_id ORDER BY period, resident_city NULLS FIRST)),
+s AS (SELECT *, sum(moved) OVER (PARTITION BY user_id ORDER BY period, resident_city NULLS FIRST) AS stay FROM m)
+SELECT user_id, any_value(resident_city) AS resident_city, min(period) AS first_period, max(period) AS last_period,
+       count(*) AS periods, stay = max(stay) OVER (PARTITION BY user_id) AS is_current
+FROM s GROUP BY user_id, stay
+"""

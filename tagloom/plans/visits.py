@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tagloom.operators import trips
 from tagloom.operators.evidence import kept_pings
+from tagloom.operators.relational import heavy_values
 
 TICKET_LEAD_DAYS = 2
 
@@ -20,6 +21,11 @@ def ticket_start(ping_since: _dt.date) -> _dt.date:
     return ping_since - _dt.timedelta(days=TICKET_LEAD_DAYS)
 
 
+def heavy_users(pings: DataFrame, ping_since: _dt.date) -> list[str]:
+    """Users with more than a thousandth of the kept pings, found from one column."""
+    return heavy_values(kept_pings(pings, ping_since).select("user_id"), "user_id")
+
+
 def visits(pings: DataFrame, ping_since: _dt.date) -> DataFrame:
     """(user_id, city, event_time): kept pings with runs in one city collapsed."""
     return trips.collapse_repeats(kept_pings(pings, ping_since).select("user_id", "city", "event_time"))
@@ -29,14 +35,14 @@ def flagged_pings(pings: DataFrame, orders: DataFrame, segments: DataFrame, ping
                   users: DataFrame | None = None) -> DataFrame:
     tickets = trips.booked_tickets(orders, segments, ticket_start(ping_since), users)
     p = kept_pings(pings, ping_since).select("user_id", "city", "event_time")
-    return trips.flag_trip_pings(p, tickets)
+    return trips.flag_trip_pings(p, tickets, heavy=heavy_users(pings, ping_since))
 
 
 def flagged_visits(pings: DataFrame, orders: DataFrame, segments: DataFrame, ping_since: _dt.date,
                    users: DataFrame | None = None) -> DataFrame:
     """Visits flagged by their first ping (flag depends only on that ping)."""
     tickets = trips.booked_tickets(orders, segments, ticket_start(ping_since), users)
-    return trips.flag_trip_pings(visits(pings, ping_since), tickets).select(
+    return trips.flag_trip_pings(visits(pings, ping_since), tickets, heavy=heavy_users(pings, ping_since)).select(
         "user_id", "city", "event_time", "flag")
 
 
@@ -47,7 +53,7 @@ def itineraries(orders: DataFrame, segments: DataFrame, ping_since: _dt.date) ->
 def pings_with_itinerary(pings: DataFrame, orders: DataFrame, segments: DataFrame,
                          ping_since: _dt.date) -> DataFrame:
     p = kept_pings(pings, ping_since).select("user_id", "city", "event_time", "event_date")
-    return trips.attach_itinerary(p, itineraries(orders, segments, ping_since))
+    return trips.attach_itinerary(p, itineraries(orders, segments, ping_since), heavy_users(pings, ping_since))
 
 
 # Reference SQL (DuckDB dialect) over the input tables, run dates as defaults.

@@ -15,6 +15,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.session import output_path
 
@@ -120,10 +121,36 @@ def write_snapshot(df: DataFrame, name: str, period: str, period_column: str = "
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
     spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{folder}'")
     spark.sql(f"REFRESH TABLE {name}")
-    from pyspark.sql import functions as F
     return spark.table(name).where(F.col(period_column) == F.lit(period))
 
 
+def write_snapshots(df: DataFrame, name: str, periods: list[str], period_column: str = "period",
+                    fmt: str = "parquet") -> DataFrame:
+    """Store `df` as the snapshots of all `periods` at once; other periods stay as they are.
+
+    One write makes a folder per period, which then becomes its partition.  A
+    period without rows loses the rows it had.  Returns the rows as stored.
+    """
+    spark = df.sparkSession
+    _check_name(name)
+    columns = [f for f in df.schema.fields if f.name != period_column]
+    folder = fresh_folder(spark, name)
+    stored = df.where(F.col(period_column).isin(periods)).hint("rebalance", period_column)
+    _writer(stored, fmt, [period_column]).save(folder)
+    if not table_exists(spark, name):
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        spark.sql(f"CREATE TABLE {name} ({schema}, `{period_column}` string) USING {fmt} "
+                  f"PARTITIONED BY ({period_column}) LOCATION '{fresh_folder(spark, name)}'")
+    full = {r[0] for r in spark.read.format(fmt).schema(df.schema).load(folder).select(period_column).distinct().collect()}
+    for period in periods:
+        spec = f"PARTITION ({period_column} = '{period}')"
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+        if period in full:
+            spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{folder}/{period_column}={period}'")
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name).where(F.col(period_column).isin(periods)).select(*df.columns)
+
+
 def rename_table(spark: SparkSession, old: str, new: str) -> None:
     spark.sql(f"ALTER TABLE {_check_name(old)} RENAME TO {_check_name(new)}")
 

@@ -1,12 +1,12 @@
 """Stream sources, exactly-once sinks and the readers of their results.
 
 Sources are parquet folders read as file streams (new files are new
-rows).  Results are kept in one of two forms, both safe to replay after
-an executor or driver loss:
+rows).  Rows and results are kept in one of two forms, both safe to replay
+after an executor or driver loss:
 
-* the file sink, for append-only outputs: Spark's commit log records
-  which files each micro-batch produced, so readers never see a
-  replayed or half-written batch twice;
+* stored batches, for rows that are only ever added: each micro-batch has a
+  folder that counts once it is complete, so readers never see a replayed
+  or half-written batch twice;
 * a latest-value log, for running totals: every micro-batch appends the
   updated totals with its batch id, and readers keep the latest total
   per key.  A replayed batch restarts from the committed state and
@@ -24,8 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -72,26 +71,49 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(upto, folder) of the complete snapshots of a log, oldest first.
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder, fs = _fs(spark, path)
+    return fs.exists(folder)
+
 
-    A snapshot counts only once its write committed (its _SUCCESS marker
-    exists), so a compaction that stopped half-way is never read.
+def _committed(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, folder) of the folders `prefix=number-...` under `path` that were written to the end, in order.
+
+    A folder counts once its write committed (its _SUCCESS marker exists), so
+    a write that stopped half-way is never read.
     """
-    root, fs = _fs(spark, path + SNAPSHOT_SUFFIX)
+    root, fs = _fs(spark, path)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto="):
+        if status.isDirectory() and name.startswith(prefix + "="):
             folder = status.getPath().toString()
-            marker, _ = _fs(spark, folder + "/_SUCCESS")
-            if fs.exists(marker):
+            if _exists(spark, folder + "/_SUCCESS"):
                 found.append((int(name.split("=", 1)[1].split("-", 1)[0]), folder))
     return sorted(found)
 
 
+def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(upto, folder) of the complete snapshots of a log, oldest first."""
+    return _committed(spark, path + SNAPSHOT_SUFFIX, "upto")
+
+
+def store_batch(batch: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store a micro-batch's rows once; a batch that is repeated finds them stored and changes nothing."""
+    if batch_id not in dict(_committed(batch.sparkSession, path, "batch")):
+        batch.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}-{uuid.uuid4().hex[:8]}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | str, first: int = 0, last: int | None = None) -> DataFrame:
+    """The stored rows of the batches from `first` to `last`."""
+    folders = [f for k, f in dict(_committed(spark, path, "batch")).items() if k >= first and (last is None or k <= last)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("batch")
+
+
 SNAPSHOT_SUFFIX = "_snapshots"
 
 
@@ -107,15 +129,13 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Seq
     upto = snaps[-1][0] if snaps else None
     cols = [*keys, *values, "batch_id"]
     parts = []
-    try:
-        log = spark.read.parquet(path)
+    if _exists(spark, path):
+        log = spark.read.schema(StructType([*empty_schema.fields, StructField("batch_id", LongType())])).parquet(path)
         if upto is not None:
             log = log.where(F.col("batch_id") > upto)
         if before_batch is not None:
             log = log.where(F.col("batch_id") < before_batch)
         parts.append(log.select(*cols))
-    except AnalysisException:
-        pass
     if snaps:
         parts.append(spark.read.parquet(snaps[-1][1]).select(*cols))
     if not parts:
@@ -138,10 +158,9 @@ def compact_latest(spark: SparkSession, path: str, keys: Sequence[str], values:
     covers, or None when there is nothing new to cover.  Older log
     partitions stay on storage and are no longer read.
     """
-    try:
-        newest = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
+    if not _exists(spark, path):
         return None
+    newest = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
     snaps = _snapshots(spark, path)
     if newest is None or newest - 1 < 0 or (snaps and snaps[-1][0] >= newest - 1):
         return None
@@ -152,14 +171,6 @@ def compact_latest(spark: SparkSession, path: str, keys: Sequence[str], values:
     return upto
 
 
-def read_file_sink(spark: SparkSession, path: str, empty_schema: StructType) -> DataFrame:
-    """Rows committed by a file-sink stream; empty before its first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], empty_schema)
-
-
 def start(writer, state_dir: str, name: str, once: bool = True,
           interval: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint under `state_dir`.

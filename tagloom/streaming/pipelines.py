@@ -2,9 +2,9 @@
 `read_*` that turns what the query has committed into the signal.
 
 State is keyed so that no key collects an unbounded group: running
-counts per (user, city) or per log file, seen city-days per (user, city,
-day), and pings per (user, hour) for the visit timeline.  The readers
-finish the work that needs the whole key space (shares per user, the
+counts per (user, city) or per log file, and seen city-days per (user, city,
+day).  Pings of the visit timeline, orders and segments are stored as tables
+instead, from which a batch reads what it needs.  The readers finish the work that needs the whole key space (shares per user, the
 link between consecutive hours) as ordinary batch aggregations.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.config import LEGACY_ACTIVE_DAY_WEIGHT, LOG_ERROR_PATTERN, NULL_TEXT, TICKETED_STATUSES
 from tagloom.operators import trips
-from tagloom.operators.relational import document_keys
+from tagloom.operators.relational import document_keys, heavy_values
 from tagloom.sinks import notify
 from tagloom.streaming import io
 
@@ -128,32 +128,44 @@ def read_log_error_count(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ own order counts
 
-OWN_LEG_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("order_id", T.StringType()),
-    T.StructField("dt", T.DateType())])
+FILED_SCHEMA = "order_id string, user_id string, passenger_uid string, dt date, is_order boolean"
+OWN_LEG_SCHEMA = "user_id string, order_id string, dt date"
 
 
 def start_own_order_counts(orders: DataFrame, segments: DataFrame, users: DataFrame, state_dir: str,
                            bound: _dt.date, once: bool = True) -> StreamingQuery:
     """Own legs of in-window ticketed orders, from an order stream and a segment stream.
 
-    The two streams join on order_id whichever arrives first; the join
-    keeps both sides in state because arrival order is not bounded.
-    Each matched leg is checked against the booker's documents (a static
-    table) and committed once through the file sink.
+    Both streams are stored as they arrive.  A batch joins its new orders to
+    all segments so far, and its new segments to the orders before it, so each
+    match is found once, however late one side is.  No history is kept in the
+    stream's state, and a repeated batch finds its rows and legs stored.
     """
+    blank = F.lit(None).cast("string")
     o = (orders.where(F.col("status").isin(list(TICKETED_STATUSES)) & (F.col("dt") >= F.lit(bound)))
-               .select("order_id", "user_id", "dt"))
-    s = segments.where(F.col("dt") >= F.lit(bound)).select("order_id", "passenger_uid")
+               .select("order_id", "user_id", blank.alias("passenger_uid"), "dt", F.lit(True).alias("is_order")))
+    s = (segments.where(F.col("dt") >= F.lit(bound))
+                 .select("order_id", blank.alias("user_id"), "passenger_uid", "dt", F.lit(False).alias("is_order")))
     docs = document_keys(users).withColumnRenamed("doc", "passenger_uid")
-    legs = o.join(s, "order_id", "inner").join(docs, ["user_id", "passenger_uid"], "inner")
-    writer = (legs.select("user_id", "order_id", "dt").writeStream.outputMode("append")
-                  .format("parquet").option("path", f"{state_dir}/own_legs"))
-    return io.start(writer, state_dir, "own_legs", once)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        spark, filed = batch.sparkSession, f"{state_dir}/filed"
+        io.store_batch(batch, filed, batch_id, ["is_order"])
+
+        def rows(is_order: bool, first: int, last: int) -> DataFrame:
+            columns = ["order_id", "user_id", "dt"] if is_order else ["order_id", "passenger_uid"]
+            return io.read_batches(spark, filed, FILED_SCHEMA, first, last).where(F.col("is_order") == is_order).select(*columns)
+
+        legs = (rows(True, batch_id, batch_id).join(rows(False, 0, batch_id), "order_id")
+                .unionByName(rows(True, 0, batch_id - 1).join(rows(False, batch_id, batch_id), "order_id")))
+        own = legs.join(docs, ["user_id", "passenger_uid"]).select("user_id", "order_id", "dt")
+        io.store_batch(own, f"{state_dir}/own_legs", batch_id)
+
+    return io.start(o.unionByName(s).writeStream.foreachBatch(match), state_dir, "own_legs", once)
 
 
 def read_own_order_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    legs = io.read_file_sink(spark, f"{state_dir}/own_legs", OWN_LEG_SCHEMA)
+    legs = io.read_batches(spark, f"{state_dir}/own_legs", OWN_LEG_SCHEMA)
     return (legs.groupBy("user_id", "order_id", "dt").agg(F.count(F.lit(1)).alias("travel_time"))
                 .select("user_id", "order_id", "travel_time", "dt"))
 
@@ -185,24 +197,31 @@ def _day_visits(day_pings: DataFrame) -> DataFrame:
         F.get(ordered, n - 1)["city"].alias("last_city"))
 
 
-def start_visit_days(pings: DataFrame, state_dir: str, ping_since: _dt.date,
-                     once: bool = True, by_hour: bool = True) -> StreamingQuery:
+PING_SCHEMA = "user_id string, city string, event_time timestamp_ntz, hour int, day date"
+
+
+def start_visit_days(pings: DataFrame, state_dir: str, ping_since: _dt.date, once: bool = True) -> StreamingQuery:
     """Per (user, hour of event_time): the hour's visits, rewritten whenever it gets a ping.
 
-    A late ping only reopens its own hour, so a correction costs one
-    user-hour, not the user's whole history, and no state row holds more
-    than one hour of one user's pings.
+    Pings are stored by day as they arrive.  A batch reads back the days it
+    touches and computes only the user-hours that it has pings of, so a late
+    ping costs one user-hour.  No history is kept in the stream's state, and a
+    repeated batch finds its pings stored and writes the same visits again.
     """
-    per_day = (_kept(pings, ping_since)
-               .groupBy("user_id", F.to_date("event_time").alias("day"),
-                        (F.hour("event_time") if by_hour else F.lit(0)).alias("hour"))
-               .agg(F.collect_list(F.struct("event_time", "city")).alias("pings")))
+    kept = _kept(pings, ping_since).select("user_id", "city", "event_time", F.hour("event_time").alias("hour"),
+                                           F.to_date("event_time").alias("day"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        io.latest_value_writer(f"{state_dir}/visit_days")(_day_visits(batch), batch_id)
+        spark, path, hour = batch.sparkSession, f"{state_dir}/pings", ["user_id", "day", "hour"]
+        io.store_batch(batch, path, batch_id, ["day"])
+        touched = io.read_batches(spark, path, PING_SCHEMA, batch_id, batch_id).select(*hour).distinct()
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        stored = io.read_batches(spark, path, PING_SCHEMA, last=batch_id).where(F.col("day").isin(days))
+        hours = (stored.join(touched, hour, "left_semi").groupBy(*hour)
+                 .agg(F.collect_list(F.struct("event_time", "city")).alias("pings")))
+        io.latest_value_writer(f"{state_dir}/visit_days")(_day_visits(hours), batch_id)
 
-    writer = per_day.writeStream.outputMode("update").foreachBatch(write)
-    return io.start(writer, state_dir, "visit_days", once)
+    return io.start(kept.writeStream.foreachBatch(write), state_dir, "visit_days", once)
 
 
 def read_visits(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -224,5 +243,6 @@ def read_visits(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_visit_flags(spark: SparkSession, state_dir: str, tickets: DataFrame) -> DataFrame:
     """(user_id, city, event_time, flag): committed visits flagged against booked tickets."""
-    return trips.flag_trip_pings(read_visits(spark, state_dir), tickets).select(
+    heavy = heavy_values(io.read_batches(spark, f"{state_dir}/pings", PING_SCHEMA).select("user_id"), "user_id")
+    return trips.flag_trip_pings(read_visits(spark, state_dir), tickets, heavy=heavy).select(
         "user_id", "city", "event_time", "flag")

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from tagloom import jobs
+from tagloom.config import RunDates
 from tagloom.plans import sketches
 from tests.conftest import data_dir
 
@@ -76,9 +77,9 @@ def test_daily_run_counts_rows_that_arrive_later_on_the_open_day(spark, tmp_path
                               "user_id string, city string, event_date date, event_time timestamp_ntz").write.mode("append").parquet(f"{folder}/geo_pings.parquet")
 
     arrive(3)
-    jobs.update_city_user_sketches(spark, folder, "sketches_of_open_days", today).count()
+    jobs.update_city_user_sketches(spark, folder, "sketches_of_open_days", RunDates(as_of=today)).count()
     rows = [(f"late{i}", "北", today, dt.datetime(2026, 1, 5)) for i in range(50)]
     spark.createDataFrame(rows, "user_id string, city string, event_date date, event_time timestamp_ntz").write.mode("append").parquet(f"{folder}/geo_pings.parquet")
     for run_date in (today, today + dt.timedelta(days=1)):
-        stored = jobs.update_city_user_sketches(spark, folder, "sketches_of_open_days", run_date)
+        stored = jobs.update_city_user_sketches(spark, folder, "sketches_of_open_days", RunDates(as_of=run_date))
         assert round(sketches.users_per_city(stored).first()["users_est"]) == 54

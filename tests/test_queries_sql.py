@@ -56,6 +56,9 @@ CASES = {
     "travel_frequency_tier": (jobs.travel_frequency_tier, travel_plan.TRAVEL_FREQUENCY_TIER_SQL),
     "travel_frequency_tier_36m": (jobs.travel_frequency_tier_36m, travel_plan.TRAVEL_FREQUENCY_TIER_36M_SQL),
     "travel_frequency_monthly": (jobs.travel_frequency_monthly, travel_plan.TRAVEL_FREQUENCY_TIER_SQL),
+    "travel_tier_backfill": (jobs.travel_tier_backfill, travel_plan.TIER_BACKFILL_SQL),
+    "segment_ownership_audit": (jobs.segment_ownership_audit, travel_plan.OWNERSHIP_AUDIT_SQL),
+    "resident_city_history": (jobs.resident_city_history, rsql.CITY_HISTORY_SQL),
     "abroad_legs_by_area": (jobs.abroad_legs_by_area, travel_plan.ABROAD_LEGS_BY_AREA_SQL),
     "collapse_repeats": (jobs.collapse_repeats, visits_plan.COLLAPSE_REPEATS_SQL),
     "flag_trip_pings": (jobs.flag_trip_pings, visits_plan.FLAG_TRIP_PINGS_SQL),
