@@ -194,7 +194,7 @@ def _find_contexts(frequent, classes) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", times=4):
+            for part in slices(batch, "text", times=8):
                 numbers, words = _numbered(*_tokens(part.column("text")), frequent.value)
                 nearest = np.maximum.accumulate(np.where(numbers >= 0, np.arange(len(numbers)), 0))
                 rare = np.flatnonzero(numbers < 0)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tagloom.llm.words import BYTE_CODES, Words, slices, span_hashes, split_words
+from tagloom.llm.words import Words, byte_hashes, slices, split_words
 
 LENGTH = 2048
 OPEN_SEQUENCES = 64
@@ -47,7 +47,7 @@ class WordTokens:
 
     The tokenizer drops white space and splits off punctuation before it looks
     for tokens, so a text's tokens are those of its parts in order.  Words with
-    apostrophes, special tokens or characters beyond the western European
+    apostrophes, control characters, special tokens or characters beyond the western European
     letters may split in other places; they stay whole.
     """
 
@@ -76,7 +76,7 @@ class WordTokens:
         after_c3 = np.concatenate([[False], data[:-1] == 0xC3])
         letter = (data == 0xC3) | after_c3 & (data != 0x97) & (data != 0xB7)  # all but the signs for times and divided
         special = (data == ord("|")) & np.concatenate([[False], data[:-1] == ord("<")])
-        whole = np.concatenate([[0], np.cumsum((data == ord("'")) | (data >= 0x80) & ~letter | special)])
+        whole = np.concatenate([[0], np.cumsum((data == ord("'")) | (data < 32) | (data == 127) | (data >= 0x80) & ~letter | special)])
         mark = _MARK[data]
         cuts = np.flatnonzero(mark[1:] != mark[:-1]) + 1
         of = np.searchsorted(starts, cuts, "right") - 1
@@ -87,7 +87,7 @@ class WordTokens:
         """Each text's token ids as little-endian 32-bit numbers."""
         words = split_words(texts)
         starts, ends = self._parts(words)
-        names, at, where = np.unique(span_hashes(BYTE_CODES[words.data], starts, ends), return_index=True, return_inverse=True)
+        names, at, where = np.unique(byte_hashes(words.data, starts, ends), return_index=True, return_inverse=True)
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         known, found = self._known, []

@@ -61,8 +61,9 @@ def _repeated_cover(places: Column) -> Column:
 
 
 def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """`docs` with a struct column `measures` (all long); a null text has none of anything."""
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    """(doc, measures) per row: the row's own columns, and its measures (all long); a null text has none of anything."""
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("__text"))
+    text = F.col("__text")
     words, lines, grams, ranked = (F.col(f"__{name}") for name in ("words", "lines", "grams", "ranked"))
     split = docs.withColumns({
         "__words": F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
@@ -98,7 +99,7 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Generated as a row's only element: a filter on a plain column would be moved
     # below this and take a copy of all the steps above with it.
     row = F.struct(*[c.cast("long").alias(name) for name, c in found.items()])
-    return sorted_windows.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.array(row)).alias("measures"))
+    return sorted_windows.select("doc", F.explode(F.array(row)).alias("measures"))
 
 
 def passes(rules: tuple[Rule, ...]) -> Column:
@@ -112,7 +113,7 @@ def passes(rules: tuple[Rule, ...]) -> Column:
 
 
 def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """`docs` with the columns measures, base_failed and kept.
+    """(doc, measures, base_failed, kept) per row; `doc` holds the row's own columns, whatever their names.
 
     Null, empty and wordless texts fail the base rules.  Rows are judged one
     by one, so repeated rows get equal verdicts.
@@ -125,5 +126,5 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def quality_verdicts(spark, sf_dir: str) -> DataFrame:
     """Each document's measures and verdict."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return judge(docs).select("doc_id", *[f"measures.{c}" for c in (
+    return judge(docs).select("doc.doc_id", *[f"measures.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")

@@ -186,15 +186,18 @@ class ToxicityModel:
         return self.probability(self.margins(texts))
 
 
-def training_sample(labelled: DataFrame, most: int) -> DataFrame:
-    """Distinct (text, toxic) of the `most` texts whose hashes are smallest, stored.
+def training_sample(docs: DataFrame, labels: DataFrame, most: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """Distinct (text, toxic) of the `most` labelled texts whose hashes are smallest, stored.
 
-    Only hashes are ordered, so that one task sees no texts but its own.
+    Labels meet the texts' hashes; only the chosen texts themselves are moved.
     """
-    rows = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
-            .select(F.xxhash64("text").alias("place"), "text", F.col("toxic").cast("int").alias("toxic")))
-    last = rows.select("place").distinct().orderBy("place").limit(most).agg(F.max("place")).first()[0]
-    return cut_lineage(rows.where(F.col("place") <= F.lit(last)).groupBy("place", "toxic").agg(F.first("text").alias("text")).select("text", "toxic"))
+    place = F.xxhash64(F.col(f"`{text_col}`")).alias("place")
+    texts = docs.where(F.col(f"`{text_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), place, F.col(f"`{text_col}`").alias("text"))
+    marked = labels.where("toxic IS NOT NULL").select(F.col(f"`{id_col}`").alias("id"), F.col("toxic").cast("int").alias("toxic"))
+    smallest = texts.select("id", "place").join(marked, "id").select("place").distinct().orderBy("place").limit(most)
+    last = smallest.agg(F.max("place")).first()[0]
+    chosen = texts.where(F.col("place") <= F.lit(last)).join(marked, "id")
+    return cut_lineage(chosen.groupBy("place", "toxic").agg(F.first("text").alias("text")).select("text", "toxic"))
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,33 +277,38 @@ def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[list[np.n
     return [np.array(r.vector) for r in rows], [r.toxic for r in rows]
 
 
-def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Learn from (text, toxic) rows of at most `most` distinct texts.
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, text_col: str = "text", id_col: str = "doc_id") -> ToxicityModel:
+    """Learn from at most `most` distinct texts of `docs` that have a label in `labels` (id_col, toxic).
 
     Texts stay on the executors; the driver gets one short vector for each.
+    Null texts and labels are left out.  Where nothing tells toxic texts from
+    clean ones, every text scores the share of toxic ones, but at least 0.01 and
+    at most 0.99.
     """
-    sample = training_sample(labelled, most)
+    sample = training_sample(docs, labels, most, text_col, id_col)
     landmarks, stems = choose_landmarks(sample)
     likeness, marks = Likeness(landmarks), len(landmarks)
     blank = np.zeros(marks + len(stems))
     worst, labels = _worst_sentences(sample, ToxicityModel(likeness, stems, blank, 0.0, 1.0, 0.0))
-    if len(set(labels)) < 2:
-        share = (sum(labels) + 0.5) / (len(labels) + 1)
-        return ToxicityModel(likeness, stems, blank, 0.0, 1.0, float(np.log(share / (1 - share))))
     by_word = defaultdict(list)
     for vector, label in zip(worst, labels, strict=True):
         if vector[:marks].any():
             by_word[landmarks[int(vector[:marks].argmax())]].append(label)
     strong = [w for w, seen in by_word.items() if np.mean(seen) > 0.8]
     altered = [np.concatenate([v, blank[marks:]]) for v in likeness([normal(v) for w in strong for v in disguised(w)])]
-    spark = labelled.sparkSession
+    # Toxic texts that resemble no landmark teach nothing.
+    examples = [(v, y) for v, y in [*zip(worst, labels, strict=True), *((v, 1) for v in altered)] if v.any() or not y]
+    if len({y for _, y in examples}) < 2:
+        share = min(max(sum(labels) / max(1, len(labels)), 0.01), 0.99)
+        return ToxicityModel(likeness, stems, blank, 0.0, 1.0, float(np.log(share / (1 - share))))
+    spark = docs.sparkSession
     # Nyström: the landmarks' own likeness takes what they share out of the numbers.
     values, vectors = np.linalg.eigh(likeness(landmarks))
     spread = np.eye(len(blank))
     spread[:marks, :marks] = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     # A text with few words on a stem differs little from one with several; larger numbers let the machine tell them apart.
     spread[marks:, marks:] *= STEM_SCALE
-    table = spark.createDataFrame([(Vectors.dense(v @ spread), float(y)) for v, y in [*zip(worst, labels, strict=True), *((v, 1) for v in altered)] if v.any() or not y],
+    table = spark.createDataFrame([(Vectors.dense(v @ spread), float(y)) for v, y in examples],
                                   ["features", "label"]).coalesce(1).cache()
     machine = LinearSVC(maxIter=40, regParam=0.001, standardization=False).fit(table)
     weights, bias = spread @ machine.coefficients.toArray(), float(machine.intercept)
@@ -310,13 +318,16 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """`docs` without the text, with `score` from 0 to 1; null and empty texts get that of a text without insults."""
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    """`docs` without the text, with `score` from 0 to 1; null and empty texts get that of a text without insults.
+
+    A column `score` that `docs` has already is replaced.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "score")]
     rows = docs.select(F.struct(*others).alias("row"), F.col(f"`{text_col}`").alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 3):
+            for part in slices(batch, "text", 8):
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(model.scores(part.column("text")), pa.float64())], names=["row", "score"])
 
     return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double").select("row.*", "score")
@@ -327,5 +338,5 @@ def toxicity_scores(spark, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = train(docs.join(labels.where(~held_out), "doc_id"))
+    model = train(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))

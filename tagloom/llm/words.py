@@ -18,7 +18,10 @@ import pyarrow.compute as pc
 #: What separates words, as a character class of Java's and Python's patterns.
 WORD = r"[^\x20\x09-\x0D]+"
 
-SLICE_BYTES = 1 << 21
+#: Texts are taken in slices of about this size, which keeps a task's memory small at the same speed.
+SLICE_BYTES = 1 << 18
+#: Bytes whose words are hashed at once, so that one long text needs no large tables.
+HASHED_BYTES = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -56,6 +59,17 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each data[start:end], for spans in order that don't overlap."""
+    found, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + HASHED_BYTES, "right")))
+        a, b = starts[at], ends[to - 1]
+        found[at:to] = span_hashes(BYTE_CODES[data[a:b]], starts[at:to] - a, ends[at:to] - a)
+        at = to
+    return found
+
+
 @dataclass
 class Words:
     """The words of consecutive rows; `first[i]:first[i + 1]` are those of row i.
@@ -70,7 +84,7 @@ class Words:
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(BYTE_CODES[self.data], self.starts, self.ends)
+        return byte_hashes(self.data, self.starts, self.ends)
 
     def rows(self) -> np.ndarray:
         """The row of each word."""
