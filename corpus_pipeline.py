@@ -15,7 +15,7 @@ from tagloom.session import cut_lineage
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the quality rules."""
-    return quality.judge(docs).where("kept").select(docs.columns)
+    return quality.judge(docs).where("kept").select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
