@@ -4,6 +4,7 @@
     python -m tagloom resident_city_weekly IN --order-since 2025-12-01 --ping-since 2025-12-01 --period 202612
     python -m tagloom travel_frequency_monthly IN --as-of 2026-12-01
     python -m tagloom travel_tier_backfill IN --first 2024-09-01 --as-of 2026-12-01
+    python -m tagloom resident_city_backfill IN --first 2026-01-01 --as-of 2026-12-01
 
 Every job with dates takes them from the arguments: typed dates, one value
 for every step of the run.  A date that a job has no use for is refused.
@@ -20,6 +21,9 @@ from tagloom import jobs
 from tagloom.config import DEFAULT_RUN, RunDates
 from tagloom.session import build_session
 
+#: Jobs that repeat a run for each month from `--first` to `--as-of`.
+BACKFILLS = {"travel_tier_backfill": jobs.run_travel_tier_backfill, "resident_city_backfill": jobs.run_resident_city_backfill}
+
 
 def main() -> None:
     parser = argparse.ArgumentParser(prog="tagloom", description=__doc__,
@@ -35,12 +39,12 @@ def main() -> None:
     if job is None or args.job.startswith("_") or getattr(job, "__module__", "") != jobs.__name__:
         parser.error(f"unknown job {args.job!r}")
     given = {f.name: getattr(args, f.name) for f in fields(RunDates) if getattr(args, f.name, None) is not None}
-    if given and "run" not in signature(job).parameters or args.first and args.job != "travel_tier_backfill":
+    if given and "run" not in signature(job).parameters or args.first and args.job not in BACKFILLS:
         parser.error(f"{args.job} takes no such dates")
     run = replace(DEFAULT_RUN, **given)
     spark = build_session(args.master, f"tagloom-{args.job}")
     if args.first:
-        result = jobs.run_travel_tier_backfill(spark, args.input, args.first, run.as_of)
+        result = BACKFILLS[args.job](spark, args.input, args.first, run.as_of)
     elif given:
         result = job(spark, args.input, run=run)
     else:

@@ -26,7 +26,7 @@ from tagloom.config import (
 from tagloom.operators import evidence as ev
 from tagloom.operators import relational as rel
 from tagloom.operators import trips
-from tagloom.plans import exports, lookups, monitoring, residence, sketches, travel, visits, weight_fit
+from tagloom.plans import exports, homes, lookups, monitoring, residence, sketches, travel, visits, weight_fit
 from tagloom.sinks import notify, publish, tables
 from tagloom.sinks import text as text_sink
 from tagloom.sources import tables as src
@@ -137,6 +137,12 @@ def unknown_phone_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     return ev.unknown_prefixes(t.read(src.USERS, ["phone_number"]), t.phone_prefixes())
 
 
+def phone_prefix_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix lookup with its gaps filled from the users' profiles, written as a table."""
+    t = Inputs(spark, folder)
+    return tables.write_table(ev.completed_prefixes(t.read(src.USERS, ["phone_number", "phone_city"]), t.phone_prefixes()), "completed_phone_prefixes")
+
+
 def birth_city_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """A constant 0.05 vote for every user's birth city, so every user gets a result."""
     return ev.birth_city_evidence(Inputs(spark, folder).users())
@@ -317,6 +323,32 @@ def resident_city_history(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_table(residence.city_history(snapshots), "resident_city_history")
 
 
+def run_resident_city_backfill(spark: SparkSession, folder: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The weekly result as of each month's first day from `first` to `last`.
+
+    Stored beside the periods of the weekly job; a rerun replaces only the periods it covers.
+    """
+    periods = [day.strftime("%Y%m") for day in travel.month_starts(first, last)]
+    return tables.write_snapshots(homes.resident_backfill(*_weekly_inputs(spark, folder), first, last, keep=cut_lineage), SNAPSHOTS, periods)
+
+
+def resident_city_backfill(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    """The resident cities that runs of the last 11 months and this one would have stored."""
+    return run_resident_city_backfill(spark, folder, months_before(run.as_of, 11), run.as_of)
+
+
+def destinations_by_home_city(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    """Where the residents of each city fly, by the home they had in the month of the booking."""
+    snapshots = Inputs(spark, folder).read(SNAPSHOTS, ["user_id", "period", "resident_city"])
+    return homes.destinations_by_home(own_segments(spark, folder, run), snapshots)
+
+
+def resident_city_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often users are seen in their stored resident city in the month after the period."""
+    t = Inputs(spark, folder)
+    return homes.resident_accuracy(t.read(SNAPSHOTS), t.read(src.PINGS, ["user_id", "city", "event_time"]))
+
+
 def evidence_weight_fit(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     """Weights of travel, pings and birth city that best find the users' profile phone cities."""
     users, orders, segments, pings, _ = _weekly_inputs(spark, folder)
@@ -601,6 +633,13 @@ def data_freshness(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN
     return monitoring.data_freshness(spark, rules, _open_input(spark, folder), run.monitor_as_of)
 
 
+def feed_day_gaps(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    """Days of the model's year on which the order, segment or ping feed is missing or thin."""
+    t = Inputs(spark, folder)
+    feeds = {src.ORDERS: "dt", src.SEGMENTS: "dt", src.PINGS: "event_date"}
+    return monitoring.feed_day_gaps({name: t.read(name, [day]) for name, day in feeds.items()}, run.order_since, run.as_of)
+
+
 def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Rule checks on newest rows and table metadata, error lines per log file, and the alerts
     delivered to the outbox.

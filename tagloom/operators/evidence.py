@@ -26,7 +26,8 @@ from tagloom.operators.relational import (
 EVIDENCE_COLUMNS = ["user_id", "city", "rate"]
 
 
-def _rate_by_city(shares: DataFrame, weight: float) -> DataFrame:
+def rate_by_city(shares: DataFrame, weight: float) -> DataFrame:
+    """A user's shares summed per city, times the weight."""
     return shares.groupBy("user_id", "city").agg((F.lit(float(weight)) * F.sum("share")).alias("rate"))
 
 
@@ -38,7 +39,7 @@ def _prefix_votes_to_cities(votes: DataFrame, prefixes: DataFrame, weight: float
     """
     shares = count_share(votes, "user_id", "prefix")
     lookup = prefixes.select("prefix", "city")
-    return _rate_by_city(shares.join(lookup, "prefix", "inner"), weight)
+    return rate_by_city(shares.join(lookup, "prefix", "inner"), weight)
 
 
 def phone_evidence(users: DataFrame, own: DataFrame, prefixes: DataFrame, weight: float = 0.2) -> DataFrame:
@@ -73,13 +74,13 @@ def birth_city_evidence(users: DataFrame, weight: float = 0.05) -> DataFrame:
 
 def travel_evidence(own: DataFrame, weight: float = 0.25) -> DataFrame:
     """A city's share of the user's leg endpoints (twice the legs), NULLs kept."""
-    return _rate_by_city(count_share(unpivot_endpoints(own), "user_id", "city"), weight)
+    return rate_by_city(count_share(unpivot_endpoints(own), "user_id", "city"), weight)
 
 
 def legacy_travel_evidence(own_all: DataFrame, weight: float = 1.0) -> DataFrame:
     """Share of non-NULL endpoints; '' counts in the denominator, then is removed."""
     shares = count_share(nonnull_endpoints(own_all), "user_id", "city")
-    return _rate_by_city(shares.where(F.col("city") != ""), weight)
+    return rate_by_city(shares.where(F.col("city") != ""), weight)
 
 
 def kept_pings(pings: DataFrame, ping_since) -> DataFrame:
@@ -89,7 +90,7 @@ def kept_pings(pings: DataFrame, ping_since) -> DataFrame:
 
 def ping_evidence(pings: DataFrame, ping_since, weight: float = 0.5) -> DataFrame:
     """A city's share of the user's kept pings; NULL and '' are their own cities."""
-    return _rate_by_city(count_share(kept_pings(pings, ping_since), "user_id", "city"), weight)
+    return rate_by_city(count_share(kept_pings(pings, ping_since), "user_id", "city"), weight)
 
 
 def distinct_city_days(pings: DataFrame, ping_since) -> DataFrame:
@@ -101,7 +102,7 @@ def active_day_evidence(pings: DataFrame, ping_since, weight: float = LEGACY_ACT
     """A city's share of the user's distinct city-days; blank cities only in the denominator."""
     shares = count_share(distinct_city_days(pings, ping_since), "user_id", "city")
     shares = shares.where(F.col("city").isNotNull() & (F.col("city") != ""))
-    return _rate_by_city(shares, weight)
+    return rate_by_city(shares, weight)
 
 
 def invoice_address_share(own_all: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def invoice_evidence(shares: DataFrame, users: DataFrame, travelled: DataFrame |
                   .select("user_id", "city").distinct())
         found = containment_join(misses, "invoice_address", cities, "city", keys=["user_id"])
         credits = credits.unionByName(found.select("user_id", "city", "share"))
-    return _rate_by_city(credits, weight)
+    return rate_by_city(credits, weight)
 
 
 def unknown_prefixes(users: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -158,3 +159,33 @@ WHERE u.phone_number IS NOT NULL AND u.phone_number NOT IN ('NULL', '')
   AND NOT EXISTS (SELECT 1 FROM phone_prefixes p WHERE p.prefix = substr(u.phone_number, 1, 7))
 GROUP BY 1
 """
+
+
+def completed_prefixes(users: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """(prefix, city, stored_city, profile_city, votes, users): the prefix lookup with its gaps filled.
+
+    Each profile whose phone starts with seven digits votes for its phone city,
+    without outer spaces; the most votes win, ties go to the first city by code
+    point.  Only entries without a city (NULL, '' or 'NULL') take the winner.
+    """
+    city = F.trim("phone_city")
+    votes = drop_missing(users.where(F.col("phone_number").rlike("^[0-9]{7}")).select(phone_prefix("phone_number").alias("prefix"), city.alias("city")),
+                         "city", (NULL_TEXT, ""))
+    best = F.min(F.struct(-F.col("n"), "city"))
+    counted = (votes.groupBy("prefix", "city").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("prefix").agg(best["city"].alias("profile_city"), F.max("n").alias("votes"), F.sum("n").alias("users")))
+    stored = F.col("stored_city")
+    return (prefixes.select("prefix", F.col("city").alias("stored_city")).join(counted, "prefix", "full")
+            .select("prefix", F.when(stored.isNull() | stored.isin(NULL_TEXT, ""), F.col("profile_city")).otherwise(stored).alias("city"),
+                    "stored_city", "profile_city", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("votes", "users")]))
+
+
+COMPLETED_PREFIXES_SQL = """
+WITH v AS (
+  SELECT substr(phone_number, 1, 7) AS prefix, trim(phone_city, ' ') AS city, count(*) AS n
+  FROM user_info WHERE regexp_matches(phone_number, '^[0-9]{7}') AND trim(phone_city, ' ') NOT IN ('', 'NULL') GROUP BY 1, 2),
+b AS (SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY n DESC, city) AS k, sum(n) OVER (PARTITION BY prefix) AS users FROM v)
+SELECT coalesce(p.prefix, b.prefix) AS prefix, CASE WHEN p.city NOT IN ('', 'NULL') THEN p.city ELSE b.city END AS city,
+       p.city AS stored_city, b.city AS profile_city, coalesce(b.n, 0) AS votes, CAST(coalesce(b.users, 0) AS BIGINT) AS users
+FROM phone_prefixes p FULL JOIN (SELECT * FROM b WHERE k = 1) b ON b.prefix = p.prefix
+"""

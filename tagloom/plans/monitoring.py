@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tagloom.config import LOG_ERROR_PATTERN
+from tagloom.config import LOG_ERROR_PATTERN, PUBLISH_MIN_RATIO
 from tagloom.functions.columns import age_hours, wall_clock
 
 DATA_RULE_KINDS = ("replica", "hourly", "daily", "daily_by_date")
@@ -221,6 +221,25 @@ def alert_report(data_checks: DataFrame, meta_checks: DataFrame, log_counts: Dat
     return rule_rows.unionByName(logs).select(*ALERT_COLUMNS)
 
 
+def feed_day_gaps(days: dict[str, DataFrame], first: _dt.date, until: _dt.date, thin: float = PUBLISH_MIN_RATIO) -> DataFrame:
+    """(table_name, day, row_count, usual, status): every day of each feed from `first` to before `until`.
+
+    `days` has a table of one date column per feed.  A day without rows is
+    missing; one with at most `thin` times the feed's daily mean is thin.
+    """
+    length = (until - first).days
+    calendar = next(iter(days.values())).sparkSession.range(length).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+    found = None
+    for name, table in days.items():
+        table = table.toDF("day")
+        counts = table.where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(until))).groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+        part = calendar.join(counts, "day", "left").select(F.lit(name).alias("table_name"), "day", F.coalesce("n", F.lit(0)).alias("row_count"))
+        found = part if found is None else found.unionByName(part)
+    usual = F.sum("row_count").over(Window.partitionBy("table_name")) / F.lit(length)  # a row per day
+    status = F.when(F.col("row_count") == 0, "missing").when(F.col("row_count") <= thin * F.col("usual"), "thin").otherwise("ok")
+    return found.withColumn("usual", usual).withColumn("status", status)
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views
 # under their own names, for tests.
 TABLE_FRESHNESS_SQL = """
@@ -250,3 +269,13 @@ SELECT l.*, (SELECT count(*) FROM d r WHERE r.target = l.target AND NOT r.publis
              AND (l.live_since IS NULL OR r.decided_at > l.live_since)) AS refused_in_a_row
 FROM l
 """
+
+FEED_DAY_GAPS_SQL = """
+WITH r AS (SELECT 'air_orders' AS table_name, dt AS day FROM air_orders UNION ALL SELECT 'air_segments', dt FROM air_segments
+           UNION ALL SELECT 'geo_pings', event_date FROM geo_pings),
+c AS (SELECT t.table_name, CAST(d AS DATE) AS day
+      FROM (VALUES ('air_orders'), ('air_segments'), ('geo_pings')) t(table_name), generate_series(DATE '2025-12-01', DATE '2026-11-30', INTERVAL 1 DAY) g(d)),
+n AS (SELECT c.table_name, c.day, count(r.day) AS row_count FROM c LEFT JOIN r ON r.table_name = c.table_name AND r.day = c.day GROUP BY 1, 2),
+u AS (SELECT *, sum(row_count) OVER (PARTITION BY table_name) / 365.0::DOUBLE AS usual FROM n)
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN row_count <= 0.1::DOUBLE * usual THEN 'thin' ELSE 'ok' END AS status FROM u
+"""

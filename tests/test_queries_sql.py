@@ -14,7 +14,7 @@ import pytest
 
 from tagloom import jobs
 from tagloom.operators import evidence, relational
-from tagloom.plans import exports, lookups, monitoring
+from tagloom.plans import exports, homes, lookups, monitoring
 from tagloom.plans import residence_sql as rsql
 from tagloom.plans import travel as travel_plan
 from tagloom.plans import visits as visits_plan
@@ -59,6 +59,11 @@ CASES = {
     "travel_tier_backfill": (jobs.travel_tier_backfill, travel_plan.TIER_BACKFILL_SQL),
     "segment_ownership_audit": (jobs.segment_ownership_audit, travel_plan.OWNERSHIP_AUDIT_SQL),
     "resident_city_history": (jobs.resident_city_history, rsql.CITY_HISTORY_SQL),
+    "resident_city_backfill": (jobs.resident_city_backfill, homes.RESIDENT_BACKFILL_SQL),
+    "destinations_by_home_city": (jobs.destinations_by_home_city, homes.DESTINATIONS_BY_HOME_SQL),
+    "resident_city_accuracy": (jobs.resident_city_accuracy, homes.RESIDENT_ACCURACY_SQL),
+    "phone_prefix_completion": (jobs.phone_prefix_completion, evidence.COMPLETED_PREFIXES_SQL),
+    "feed_day_gaps": (jobs.feed_day_gaps, monitoring.FEED_DAY_GAPS_SQL),
     "abroad_legs_by_area": (jobs.abroad_legs_by_area, travel_plan.ABROAD_LEGS_BY_AREA_SQL),
     "collapse_repeats": (jobs.collapse_repeats, visits_plan.COLLAPSE_REPEATS_SQL),
     "flag_trip_pings": (jobs.flag_trip_pings, visits_plan.FLAG_TRIP_PINGS_SQL),
