@@ -5,8 +5,10 @@ document belongs to the block that it starts in.  Golden-ratio points, mapped
 through the cumulative targets, give each slot of the schedule a source, so
 that every stretch of it holds the sources close to their shares.  The n-th
 slot of a source takes its n-th block; a source that is wanted more than once
-starts again.  The last document that a target reaches counts up to there; as a
-text it is taken whole or not at all, whichever comes nearer to the target.
+starts again, and one that has its target takes no more slots.  A document is
+taken once for each slot of its block.  Only in a source's last block does the
+target cut: a document there counts up to the target; as a text it is taken
+whole or not at all, whichever comes nearer.
 """
 
 from __future__ import annotations
@@ -75,7 +77,11 @@ def cycling_weights(sources: list[str | None]) -> dict[str | None, float]:
 
 
 def _schedule(spark, shares: list[SourceShare]) -> DataFrame:
-    """(part, rank, slot): the slot that takes the rank-th block of the part-th source."""
+    """(part, rank, slot): the slot that takes the rank-th block of the part-th source.
+
+    Twice as many points as there are slots to fill reach every source often
+    enough: n golden-ratio points leave no gap of 2 / n between them.
+    """
     ends = np.cumsum([s.slots for s in shares])
     total = int(ends[-1]) if len(ends) else 0
 
@@ -85,11 +91,13 @@ def _schedule(spark, shares: list[SourceShare]) -> DataFrame:
         point = (slot.to_numpy() % (1 << 31) * 1_327_217_885 + (1 << 30)) % (1 << 31) / (1 << 31)
         return pd.Series(np.searchsorted(ends, point * total, "right").clip(0, len(ends) - 1))
 
-    slots = spark.range(total).select(F.col("id").alias("slot"), source_at("id").alias("part"), (F.col("id") / SLOT_GROUP).cast("long").alias("group"))
+    slots = spark.range(2 * total).select(F.col("id").alias("slot"), source_at("id").alias("part"), (F.col("id") / SLOT_GROUP).cast("long").alias("group"))
     before = (slots.groupBy("part", "group").count()
               .select("part", "group", (F.sum("count").over(Window.partitionBy("part").orderBy("group")) - F.col("count")).alias("before")))
     within = F.row_number().over(Window.partitionBy("part", "group").orderBy("slot")) - 1
-    return slots.withColumn("within", within).join(before, ["part", "group"]).select("part", (F.col("before") + F.col("within")).alias("rank"), "slot")
+    wanted = spark.createDataFrame([(k, s.slots) for k, s in enumerate(shares)], "part int, wanted long")
+    ranked = slots.withColumn("within", within).join(before, ["part", "group"]).select("part", (F.col("before") + F.col("within")).alias("rank"), "slot")
+    return ranked.join(F.broadcast(wanted), "part").where("rank < wanted").drop("wanted")
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: dict[str | None, float] | None = None,
@@ -126,16 +134,14 @@ def mix_sources(docs: DataFrame, size: Column, weights: dict[str | None, float]
     slots = cut_lineage(_schedule(spark, shares).join(F.broadcast(plan.select("part", F.col("blocks").alias("n"))), "part")
                         .groupBy("part", F.pmod("rank", "n").alias("block"))
                         .agg(F.sort_array(F.collect_list(F.struct(F.floor(F.col("rank") / F.col("n")).alias("round"), "slot"))).alias("slots")))
-    last = F.lit(sum(s.slots for s in shares))
     whole = F.floor(F.col("wanted") / F.greatest("source_size", F.lit(1)))
+    rest = F.col("wanted") - whole * F.col("source_size") - F.col("start")
 
-    def use(turn: Column) -> Column:
-        words = F.when(turn < whole, F.col("size")).otherwise(F.greatest(F.lit(0), F.least("size", F.col("wanted") - whole * F.col("source_size") - F.col("start"))))
-        slot = F.get(F.filter("slots", lambda s: s["round"] == turn), 0)["slot"]
-        # The points may leave a source a slot or two short; those blocks end the schedule.
-        return F.struct(F.coalesce(slot, last + turn).alias("slot"), words.cast("long").alias("words"))
+    def use(slot: Column) -> Column:
+        words = F.when(slot["round"] < whole, F.col("size")).otherwise(F.greatest(F.lit(0), F.least("size", rest)))
+        return F.struct(slot["slot"].alias("slot"), words.cast("long").alias("words"))
 
-    uses = F.when(F.col("size") > 0, F.filter(F.transform(F.sequence(F.lit(0), whole.cast("int")), use), lambda u: u["words"] > 0))
+    uses = F.filter(F.transform("slots", use), lambda u: u["words"] > 0)
     return (placed.join(slots, ["part", "block"], "left")
             .withColumn("uses", F.coalesce(uses, F.array().cast("array<struct<slot:bigint,words:bigint>>")))
             .select("row", "size", "source_size", "target", F.aggregate("uses", F.lit(0).cast("long"), lambda n, u: n + u["words"]).alias("taken"), "uses"))
