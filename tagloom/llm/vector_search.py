@@ -1,15 +1,18 @@
 """Exact top-k search by inner product.
 
-Candidates are spread over shards, each with a ball tree.  A node's ball bounds
-the inner products below it, so a search opens nodes in the order of that bound
-and stops when none can reach the k-th score it has.  Every query first
-searches one shard; its k-th score there is shared with all other shards, which
-then start with a bound that skips most of their nodes.
+Candidates are spread over shards, and each shard's ball tree is built once and
+stored.  A node's ball bounds the inner products below it, so a search opens
+nodes in the order of that bound and stops when none can reach the k-th score
+it has.  Queries visit the shards in waves, each of about three times as many
+shards as all before it.  A wave starts with the k-th score that a query has
+from all earlier ones, which skips most nodes.
 """
 
 from __future__ import annotations
 
 import heapq
+import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tagloom.session import cut_lineage
 
-SHARD_ROWS = 16_384
-QUERY_BLOCK = 1024
+#: Vector components in a shard, which bounds the memory of a tree whatever the length of its vectors.
+SHARD_VALUES = 1 << 20
+#: Queries that one task sends through a tree; a shard with more gets several tasks.
+QUERY_BLOCK = 65_536
 LEAF_ROWS = 256
 
 
@@ -38,8 +43,9 @@ class BallTree:
                 centres.append(centre)
                 radii.append(np.sqrt(((rows - centre) ** 2).sum(axis=1).max()) if b > a else 0.0)
                 if level < self.levels:
-                    widest = int(rows.var(axis=0).argmax()) if b > a else 0
-                    order[a:b] = order[a:b][np.argsort(rows[:, widest], kind="stable")]
+                    widest = int(rows.var(axis=0).argmax()) if rows.size else 0
+                    if rows.size:
+                        order[a:b] = order[a:b][np.argsort(rows[:, widest], kind="stable")]
                     below += [(a, (a + b) // 2), ((a + b) // 2, b)]
             spans += below
         self.spans, self.centres, self.radii = spans, np.array(centres), np.array(radii)
@@ -68,49 +74,68 @@ class BallTree:
         return scores, ids
 
 
-def _search(k: int):
-    def search(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(shard) and len(queries):
-            tree = BallTree(shard["id"].to_numpy(), shard["uid"].to_numpy(), np.stack(shard["vector"]).astype(np.float64))
-            for uid, name, vector, least in zip(queries["uid"], queries["id"], queries["vector"], queries["least"], strict=True):
-                scores, ids = tree.search(np.asarray(vector, np.float64), uid, k, least)
-                found.append(pd.DataFrame({"query_uid": uid, "query_id": name, "vec_id": ids, "score": scores.astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_uid", "query_id", "vec_id", "score")})
+def _build(shard: pd.DataFrame) -> pd.DataFrame:
+    tree = BallTree(shard["id"].to_numpy(), shard["uid"].to_numpy(), np.stack(shard["vector"]).astype(np.float64))
+    return pd.DataFrame({"width": shard["width"][:1], "shard": shard["shard"][:1], "tree": [pickle.dumps(tree)]})
 
-    return search
 
+def _search(k: int):
+    """Rows come in order of their place, and the tree of a place before its queries."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree, planted = None, None
+        for batch in batches:
+            found = [pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_uid", "query_id", "vec_id", "score")})]
+            for row in batch.itertuples(index=False):
+                place = (row.width, row.shard, row.block)
+                if row.tree is not None:
+                    tree, planted = pickle.loads(row.tree), place
+                elif place == planted:
+                    scores, ids = tree.search(np.asarray(row.vector, np.float64), row.uid, k, row.least)
+                    found.append(pd.DataFrame({"query_uid": row.uid, "query_id": row.id, "vec_id": ids, "score": scores.astype(np.int64)}))
+            yield pd.concat(found)
 
-def _each(n: int) -> Column:
-    """A row for each number below n."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    return search
 
 
-def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
+def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "vector",
+                shard_values: int = SHARD_VALUES, query_block: int = QUERY_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k best other rows by inner product.
 
     Vectors hold whole numbers, with inner products below 2**53.  Rows without
     an id, without a vector, or with a null in it take no part; vectors are
     compared with those of their own length.  Repeated ids are rows of their
-    own: each is a query and a candidate of the others.
+    own: each is a query and a candidate of the others.  An empty table gives
+    an empty result.
     """
     usable = F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~F.exists(vector_col, lambda x: x.isNull())
-    rows = cut_lineage(vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.size(vector_col).alias("width"),
+    rows = cut_lineage(vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"), F.size(vector_col).alias("width"),
                                                     F.coalesce(is_query, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("uid")))
-    counts = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asks")).first()
-    shards, blocks = -(-counts.n // SHARD_ROWS) or 1, -(-counts.asks // QUERY_BLOCK) or 1
-    rows = rows.withColumns({"shard": F.pmod(F.xxhash64("uid"), F.lit(shards)), "block": F.pmod(F.xxhash64("uid", F.lit(1)), F.lit(blocks))})
-    candidates = rows.drop("block").select("*", _each(blocks).alias("block"))
-    queries = rows.where("asks")
-    keys, result = ["width", "shard", "block"], "query_uid long, query_id long, vec_id long, score long"
-    home = cut_lineage(candidates.groupBy(keys).cogroup(queries.withColumn("least", F.lit(float("-inf"))).groupBy(keys)).applyInPandas(_search(k), result))
-    kth = home.groupBy("query_uid").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("kth"))
-    away = cut_lineage(queries.withColumnRenamed("shard", "home").join(kth, F.col("uid") == F.col("query_uid"), "left")
-            .select("id", "uid", "vector", "width", "block", "home", F.coalesce("kth", F.lit(float("-inf"))).alias("least"), _each(shards).alias("shard"))
-            .where("shard <> home"))
-    found = home.unionAll(candidates.groupBy(keys).cogroup(away.groupBy(keys)).applyInPandas(_search(k), result))
+    size = rows.agg(F.coalesce(F.sum(F.greatest("width", F.lit(1))), F.lit(0)).alias("values"), F.count_if("asks").alias("asks")).first()
+    shards, blocks = -(-size["values"] // shard_values) or 1, -(-size["asks"] // query_block) or 1
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("uid"), F.lit(shards)))
+    trees = cut_lineage(rows.select("width", "shard", "id", "uid", "vector").groupBy("width", "shard").applyInPandas(_build, "width int, shard long, tree binary"))
+    queries = rows.where("asks").withColumn("block", F.pmod(F.xxhash64("uid", F.lit(1)), F.lit(blocks)))
+
+    columns = ["width", "shard", "block", "id", "uid", "vector", "least", "tree"]
+    planted = trees.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.lit(0).cast("long").alias("id"),
+                           F.lit(0).cast("long").alias("uid"), F.lit(None).cast("array<long>").alias("vector"), F.lit(0.0).alias("least")).select(columns)
     order = Window.partitionBy("query_uid").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best, least, done = None, F.lit(float("-inf")), 0
+    while done < shards:
+        upto = min(shards, 4 * done or 1)
+        asked = queries.withColumn("least", least)
+        if best is not None:
+            kth = best.where(F.col("rank") == k).select("query_uid", F.col("score").cast("double").alias("kth"))
+            asked = queries.join(kth, F.col("uid") == F.col("query_uid"), "left").withColumn("least", F.coalesce("kth", least))
+        asked = (asked.withColumn("step", F.explode(F.sequence(F.lit(done).cast("long"), F.lit(upto - 1).cast("long"))))
+                 .withColumns({"shard": F.pmod(F.col("shard") + F.col("step"), F.lit(shards)), "tree": F.lit(None).cast("binary")}).select(columns))
+        found = (planted.unionAll(asked).repartition("width", "shard", "block").sortWithinPartitions("width", "shard", "block", F.col("tree").isNull())
+                 .mapInPandas(_search(k), "query_uid long, query_id long, vec_id long, score long"))
+        if best is not None:
+            found = found.unionAll(best.drop("rank"))
+        best, done = cut_lineage(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)), upto
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark, sf_dir: str) -> DataFrame:
