@@ -442,34 +442,30 @@ def _flagged_visits(spark, folder, own_only=False, run: RunDates = DEFAULT_RUN):
 
 def visit_flags_dump(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     """Flagged visits, also saved as bracketed text lines (the dump table)."""
-    rows = _flagged_visits(spark, folder, run=run)
+    rows = cut_lineage(_flagged_visits(spark, folder, run=run))
     lines = text_sink.row_dump_lines(rows)
     tables.write_table(lines, "visit_flags_dump", fmt="text")
     return rows
 
 
 def off_trip_evidence(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    """A city's share of the user's unflagged visits, times 0.5; the second counts only trips the
-    user flew.
-    """
+    """A city's share of the user's visits that no booked trip explains, times 0.5."""
     return trips.off_trip_evidence(_flagged_visits(spark, folder, run=run))
 
 
 def off_trip_evidence_own_tickets(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    """A city's share of the user's unflagged visits, times 0.5; the second counts only trips the
-    user flew.
-    """
+    """The same share, with only the trips that the user flew as explanations."""
     return trips.off_trip_evidence(_flagged_visits(spark, folder, own_only=True, run=run))
 
 
 def user_itineraries(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    """Each booker's sorted ticket list, and each ping with its user's list."""
+    """Each booker's sorted ticket list."""
     t = Inputs(spark, folder)
     return visits.itineraries(t.orders(), t.segments(), run.ping_since)
 
 
 def pings_with_itinerary(spark: SparkSession, folder: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    """Each booker's sorted ticket list, and each ping with its user's list."""
+    """Each ping with its user's sorted ticket list."""
     t = Inputs(spark, folder)
     return visits.pings_with_itinerary(t.pings(), t.orders(), t.segments(), run.ping_since)
 

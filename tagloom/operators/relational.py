@@ -6,14 +6,12 @@ Joins keep an equality key so Spark can hash- or sort-merge them.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.config import NULL_TEXT, TICKETED_STATUSES, UNKNOWN_CITY, months_before
-from tagloom.functions.columns import phone_prefix
+from tagloom.config import NULL_TEXT, TICKETED_STATUSES, UNKNOWN_CITY
 
 # ---------------------------------------------------------------- filters
 
@@ -50,11 +48,6 @@ def since(df: DataFrame, column: str, start) -> DataFrame:
     return df.where(F.col(column) >= F.lit(start))
 
 
-def trailing_months(df: DataFrame, column: str, months: int, as_of: _dt.date) -> DataFrame:
-    """Rows of the last `months` calendar months before `as_of`, boundary day kept."""
-    return since(df, column, months_before(as_of, months))
-
-
 def drop_missing(df: DataFrame, column: str, tokens: Iterable[str] = (NULL_TEXT,)) -> DataFrame:
     """Drop SQL NULL and the given missing-value spellings."""
     c = F.col(column)
@@ -67,18 +60,6 @@ def label_unknown(col: str | Column, label: str = UNKNOWN_CITY) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(label)).otherwise(c)
 
 
-def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Fill NULLs per column after an outer join."""
-    return df.select(*[
-        F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
-        for c in df.columns
-    ])
-
-
-def scale_rate(evidence: DataFrame, weight: float) -> DataFrame:
-    return evidence.withColumn("rate", F.col("rate") * F.lit(float(weight)))
-
-
 # ------------------------------------------------------------------ joins
 
 def order_segments(orders: DataFrame, segments: DataFrame, same_day: bool = True) -> DataFrame:
@@ -123,13 +104,6 @@ def own_legs(users: DataFrame, orders: DataFrame, segments: DataFrame, order_sin
     return own_segments(order_segments(o, s, same_day), users)
 
 
-def prefix_lookup(df: DataFrame, column: str, lookup: DataFrame, length: int = 7) -> DataFrame:
-    """Resolve the first `length` characters of `column` to a city; unmatched rows drop."""
-    small = lookup.select(F.col("prefix").alias("_prefix"), "city")
-    return (df.withColumn("_prefix", phone_prefix(column, length))
-              .join(small, "_prefix", "inner").drop("_prefix"))
-
-
 HEAVY_SHARE = 1000
 SPREAD_SLOTS = 32
 
@@ -214,10 +188,6 @@ def top_k(df: DataFrame, entity: str = "user_id", score: str = "score", k: int =
     return rank_within(df, entity, score, out).where(F.col(out) <= k)
 
 
-def top_one(df: DataFrame, entity: str = "user_id", score: str = "score") -> DataFrame:
-    return top_k(df, entity, score, 1)
-
-
 def limit_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """A repeatable sample: the first `n` rows in `order`."""
     return df.orderBy(*order).limit(n)
@@ -235,21 +205,6 @@ def bucket_histogram(df: DataFrame, column: str, edges: Sequence[float], labels:
     return df.groupBy(bucketize(column, edges, labels).alias("bucket")).agg(F.count(F.lit(1)).alias(out))
 
 
-def order_timeline(df: DataFrame, entity: str = "user_id", time: str = "event_time") -> DataFrame:
-    """Rows sorted by entity, then time (a total order over the whole frame)."""
-    return df.orderBy(entity, time)
-
-
-def latest_time(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.max(column).alias("newest"))
-
-
-def join_distinct(df: DataFrame, key: str, value: str, order: str, out: str, sep: str = ",") -> DataFrame:
-    """Join a group's distinct values with `sep`, in `order`."""
-    pairs = F.array_sort(F.collect_set(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
-    return df.groupBy(key).agg(F.array_join(F.transform(pairs, lambda p: p["v"]), sep).alias(out))
-
-
 def union_evidence(*signals: DataFrame) -> DataFrame:
     """UNION ALL of evidence relations, rate widened to double."""
     cols = [F.col("user_id"), F.col("city"), F.col("rate").cast("double").alias("rate")]
@@ -273,7 +228,3 @@ def nonnull_endpoints(legs: DataFrame) -> DataFrame:
 
 def count_by(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-
-
-def sum_by(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(value).alias(out or value))

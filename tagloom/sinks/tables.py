@@ -85,11 +85,6 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by=Non
     return spark.table(name)
 
 
-def replace_table_as(spark: SparkSession, name: str, query: str, fmt: str = "parquet") -> DataFrame:
-    """Drop `name` if present and recreate it from a SQL query."""
-    return write_table(spark.sql(query), name, fmt)
-
-
 def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Append rows to `name`, creating the table on first use."""
     spark = df.sparkSession
