@@ -134,7 +134,9 @@ def near_words(words: DataFrame) -> DataFrame:
     schema = "place long, word string, n long, reach int"
     asked, offered = (words.select("word", "n").mapInArrow(_indexer(shared, offers), schema).alias(name)
                       for name, offers in (("a", False), ("b", True)))
-    met = (asked.join(offered, F.expr("a.place = b.place AND a.reach <= b.reach AND a.word <> b.word"))
+    # Spark takes the index for about as small as the list of words and would
+    # send it whole to every executor, through the driver.
+    met = (asked.join(offered.hint("merge"), F.expr("a.place = b.place AND a.reach <= b.reach AND a.word <> b.word"))
            .where("abs(length(a.word) - length(b.word)) <= 1 AND levenshtein(a.word, b.word) = 1")
            .select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")))
     both = F.explode(F.array(F.struct("word", "n", "near", "near_n"), F.struct(
@@ -152,7 +154,7 @@ def _follow(links: DataFrame) -> DataFrame:
     while True:
         links = cut_lineage(links)
         ahead = links.select(F.col("word").alias("at"), F.col("root").alias("ahead"))
-        moved = links.join(ahead, F.col("root") == F.col("at"), "left")
+        moved = links.join(ahead.hint("merge"), F.col("root") == F.col("at"), "left")
         if moved.where("ahead IS NOT NULL").isEmpty():
             return links
         links = moved.select("word", F.coalesce("ahead", "root").alias("root"))
@@ -176,4 +178,4 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", min_count: int =
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(formed, F.col("best.form")).alias("form"),
         F.when(formed, -F.col("best.less")).alias("form_n")))
     roots = _follow(judged.where("form IS NOT NULL"))
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import class_model, manifest, spelling
 from tagloom.llm.words import WORD
+from tagloom.session import run_folder
 
 
 def _hash(*parts: str) -> str:
@@ -56,6 +57,14 @@ def test_spelling_of_an_empty_table(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
 
 
+def test_the_spelling_index_is_never_sent_whole(spark, capsys):
+    words = spark.createDataFrame([("walter", 9), ("walker", 4)], "word string, n long")
+    words.write.mode("overwrite").parquet(path := run_folder(spark, "words"))
+    spelling.near_words(spark.read.parquet(path)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_pivots_are_the_cheapest_disjoint_pairs():
     rng = random.Random(1)
     for _ in range(300):
