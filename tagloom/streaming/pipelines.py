@@ -172,54 +172,36 @@ def read_own_order_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ visit flags
 
-DAY_VISITS_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("day", T.DateType()),
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("visits", T.ArrayType(T.StructType([
-        T.StructField("event_time", T.TimestampNTZType()), T.StructField("city", T.StringType())]))),
-    T.StructField("last_city", T.StringType())])
-
-
-def _day_visits(day_pings: DataFrame) -> DataFrame:
-    """Collapse one user-hour's pings to visits inside the hour.
-
-    Pings are sorted by time, then city with NULL first; a ping is kept
-    when it is the hour's first or its city differs from the previous
-    one.  The last city lets the reader link the hour to the next.
-    """
-    ordered = F.array_sort("pings")
-    n = F.size(ordered)
-    keep = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | ~F.get(ordered, i - 1)["city"].eqNullSafe(
-        F.get(ordered, i - 2)["city"]))
-    return day_pings.select(
-        "user_id", "day", "hour",
-        F.transform(keep, lambda i: F.get(ordered, i - 1)).alias("visits"),
-        F.get(ordered, n - 1)["city"].alias("last_city"))
-
-
 PING_SCHEMA = "user_id string, city string, event_time timestamp_ntz, hour int, day date"
+VISIT_SCHEMA = "user_id string, city string, event_time timestamp_ntz, hour int, day date, batch_id long"
 
 
 def start_visit_days(pings: DataFrame, state_dir: str, ping_since: _dt.date, once: bool = True) -> StreamingQuery:
-    """Per (user, hour of event_time): the hour's visits, rewritten whenever it gets a ping.
+    """Per (user, hour of event_time): the hour's visits, stored anew whenever it gets a ping.
 
     Pings are stored by day as they arrive.  A batch reads back the days it
     touches and computes only the user-hours that it has pings of, so a late
     ping costs one user-hour.  No history is kept in the stream's state, and a
-    repeated batch finds its pings stored and writes the same visits again.
+    repeated batch finds its pings and visits stored.  Visits stay rows, so an
+    hour may hold any number of them.
     """
     kept = _kept(pings, ping_since).select("user_id", "city", "event_time", F.hour("event_time").alias("hour"),
                                            F.to_date("event_time").alias("day"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, path, hour = batch.sparkSession, f"{state_dir}/pings", ["user_id", "day", "hour"]
-        io.store_batch(batch, path, batch_id, ["day"])
-        touched = io.read_batches(spark, path, PING_SCHEMA, batch_id, batch_id).select(*hour).distinct()
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        stored = io.read_batches(spark, path, PING_SCHEMA, last=batch_id).where(F.col("day").isin(days))
-        hours = (stored.join(touched, hour, "left_semi").groupBy(*hour)
-                 .agg(F.collect_list(F.struct("event_time", "city")).alias("pings")))
-        io.latest_value_writer(f"{state_dir}/visit_days")(_day_visits(hours), batch_id)
+        # Else every task that reads pings would write a file for every day.
+        io.store_batch(batch.hint("rebalance", "day"), path, batch_id, ["day"])
+        found = io.read_batches(spark, path, PING_SCHEMA, batch_id, batch_id)
+        if batch_id > 0:
+            touched = found.select(*hour).distinct()
+            days = [r["day"] for r in found.select("day").distinct().collect()]
+            earlier = io.read_batches(spark, path, PING_SCHEMA, last=batch_id - 1).where(F.col("day").isin(days))
+            found = found.unionByName(earlier.join(touched, hour, "left_semi"))
+        before = F.lag(F.struct("city")).over(Window.partitionBy(*hour).orderBy("event_time", F.col("city").asc_nulls_first()))
+        visits = found.withColumn("_before", before).where(
+            F.col("_before").isNull() | ~F.col("_before.city").eqNullSafe(F.col("city"))).drop("_before")
+        io.store_batch(visits.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{state_dir}/visits", batch_id)
 
     return io.start(kept.writeStream.foreachBatch(write), state_dir, "visit_days", once)
 
@@ -227,22 +209,15 @@ def start_visit_days(pings: DataFrame, state_dir: str, ping_since: _dt.date, onc
 def read_visits(spark: SparkSession, state_dir: str) -> DataFrame:
     """(user_id, city, event_time): the committed visits, linked across hours.
 
-    An hour's first visit is dropped when the user's previous hour with
-    pings ended in the same city (NULL equal to NULL).
+    Of each user-hour, the visits of its latest batch count.
     """
-    days = io.read_latest(spark, f"{state_dir}/visit_days", ["user_id", "day", "hour"],
-                          ["visits", "last_city"], DAY_VISITS_SCHEMA)
-    w = Window.partitionBy("user_id").orderBy("day", "hour")
-    days = days.withColumn("_prev_day", F.lag("day").over(w)).withColumn("_prev_city", F.lag("last_city").over(w))
-    v = days.select("user_id", "_prev_day", "_prev_city", F.posexplode("visits").alias("_pos", "_v"))
-    first_repeats = ((F.col("_pos") == 0) & F.col("_prev_day").isNotNull()
-                     & F.col("_prev_city").eqNullSafe(F.col("_v.city")))
-    return v.where(~first_repeats).select("user_id", F.col("_v.city").alias("city"),
-                                          F.col("_v.event_time").alias("event_time"))
+    latest = F.max("batch_id").over(Window.partitionBy("user_id", "day", "hour"))
+    visits = io.read_batches(spark, f"{state_dir}/visits", VISIT_SCHEMA).withColumn("_latest", latest)
+    return trips.collapse_repeats(visits.where(F.col("batch_id") == F.col("_latest")).select("user_id", "city", "event_time"))
 
 
 def read_visit_flags(spark: SparkSession, state_dir: str, tickets: DataFrame) -> DataFrame:
     """(user_id, city, event_time, flag): committed visits flagged against booked tickets."""
-    heavy = heavy_values(io.read_batches(spark, f"{state_dir}/pings", PING_SCHEMA).select("user_id"), "user_id")
+    heavy = heavy_values(io.read_batches(spark, f"{state_dir}/visits", VISIT_SCHEMA).select("user_id"), "user_id")
     return trips.flag_trip_pings(read_visits(spark, state_dir), tickets, heavy=heavy).select(
         "user_id", "city", "event_time", "flag")

@@ -4,6 +4,7 @@ arrival order and restarts."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import random
 
@@ -81,6 +82,15 @@ def test_visit_stream_corrects_earlier_days_with_late_pings(spark, scratch):
     assert spark_rows(streams.read_visits(spark, state), cols) == spark_rows(trips.collapse_repeats(batch), cols)
 
 
+def test_a_batch_of_pings_stores_each_day_in_one_file(spark, scratch):
+    src, state = os.path.join(scratch, "pings"), os.path.join(scratch, "state")
+    spark.createDataFrame(_pings(seed=3), PING_SCHEMA).repartition(6).write.parquet(src)
+    pings = io.stream_parquet(spark, src, spark.createDataFrame([], PING_SCHEMA).schema)
+    io.run_to_end(streams.start_visit_days(pings, state, SINCE))
+    files = glob.glob(os.path.join(state, "pings", "batch=*", "day=*", "*.parquet"))
+    assert files and len({os.path.dirname(f) for f in files}) == len(files)
+
+
 def test_log_stream_counts_and_alerts_once(spark, scratch):
     rows = [(i, f"f{i % 3}", "x error_msg y error_msg" if i % 7 == 0 else ("ERROR_MSG" if i % 5 == 0 else "ok"))
             for i in range(60)]
