@@ -12,27 +12,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.config import CURRENT_WEIGHTS, Weights, months_before
+from tagloom.config import CURRENT_WEIGHTS, UNKNOWN_CITY, Weights, months_before
 from tagloom.functions.columns import phone_prefix
 from tagloom.operators import evidence as ev
-from tagloom.operators.relational import share_of_total
+from tagloom.operators.relational import label_unknown
 from tagloom.plans import residence
 from tagloom.plans.residence_sql import OWN_SEGMENTS_SQL, RESIDENT_CITY_WEEKLY_SQL
+from tagloom.plans.travel import month_starts
 
 MONTHS_READ = 12
 
 
-def _by_run(rows: DataFrame, day: str, item: str, first: _dt.date, last: _dt.date) -> DataFrame:
-    """(user_id, item, n): rows per item that each run counts; user_id is a (user, run) pair.
-
-    Rows are counted by month first; each count then goes to the runs on the
-    month starts from `first` to `last` that read this month.
-    """
-    monthly = rows.groupBy("user_id", item, F.trunc(day, "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
-    start, end = F.greatest(F.add_months("month", 1), F.lit(first)), F.least(F.add_months("month", MONTHS_READ), F.lit(last))
-    runs = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
-    return (monthly.select("user_id", item, "n", F.explode(runs).alias("as_of"))
-            .groupBy(F.struct("user_id", "as_of").alias("user_id"), item).agg(F.sum("n").alias("n")))
+def _monthly(rows: DataFrame, day: str, item: str) -> DataFrame:
+    """(user_id, item, month, n): rows per item and month."""
+    return rows.groupBy("user_id", item, F.trunc(day, "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def resident_backfill(users: DataFrame, orders: DataFrame, segments: DataFrame, pings: DataFrame, prefixes: DataFrame,
@@ -40,35 +33,53 @@ def resident_backfill(users: DataFrame, orders: DataFrame, segments: DataFrame,
     """(user_id, period, active_city, resident_city) of the runs on each month start from `first` to `last`.
 
     A run reads the 12 months before it.  The tables are read once for all
-    runs, and the weekly model then ranks cities for (user, run) pairs in place
-    of users.  `keep` stores the own legs, which two signals read.
+    runs.  Votes are counted by month and brought together by user once, not
+    once a run.
+    `keep` stores the own legs, which two signals read.
     """
     since, until = months_before(first, MONTHS_READ), F.lit(last)
     own = residence.weekly_own_legs(users, orders.where(F.col("dt") < until), segments, since)
     own = own.select("user_id", "contact_phone", "dep_city", "arr_city", "dt")
     own = keep(own) if keep is not None else own
-    runs = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH")))
-    everyone = users.withColumn("as_of", runs).withColumn("user_id", F.struct("user_id", "as_of"))
 
-    def shares(counts: DataFrame) -> DataFrame:
-        return share_of_total(counts, "user_id", "n")
+    def votes(signal: str, counts: DataFrame, cities) -> DataFrame:
+        return counts.select("user_id", F.lit(signal).alias("signal"), cities.alias("cities"), "month", "n")
 
-    profile = everyone.select("user_id", phone_prefix("phone_number").alias("prefix"), F.lit(1).cast("long").alias("n"))
-    contacts = _by_run(own.select("user_id", phone_prefix("contact_phone").alias("prefix"), "dt"), "dt", "prefix", first, last)
-    votes = profile.unionByName(contacts).groupBy("user_id", "prefix").agg(F.sum("n").alias("n"))
+    every_run = F.lit(None).cast("date").alias("month")
+    profile = users.select("user_id", phone_prefix("phone_number").alias("prefix"), every_run, F.lit(1).cast("long").alias("n"))
+    contacts = _monthly(own.select("user_id", phone_prefix("contact_phone").alias("prefix"), "dt"), "dt", "prefix")
+    # A phone without a known city has no cities, but counts in the user's total.
+    known = prefixes.groupBy("prefix").agg(F.collect_list(F.struct("city")).alias("cities"))
     ends = own.select("user_id", F.explode(F.array("dep_city", "arr_city")).alias("city"), "dt")
     seen = ev.kept_pings(pings, since).where(F.col("event_date") < until)
-
-    def rates(counts: DataFrame, weight: float) -> DataFrame:
-        return shares(counts).select("user_id", "city", (F.lit(float(weight)) * F.col("share")).alias("rate"))
-
-    found = residence.resident_city({
-        "phone": ev.rate_by_city(shares(votes).join(prefixes.select("prefix", "city"), "prefix"), weights.phone),
-        "travel": rates(_by_run(ends, "dt", "city", first, last), weights.travel),
-        "ping": rates(_by_run(seen, "event_date", "city", first, last), weights.ping),
-        "birth": ev.birth_city_evidence(everyone, weights.birth),
-    })
-    return found.select("user_id.user_id", F.date_format("user_id.as_of", "yyyyMM").alias("period"), "active_city", "resident_city")
+    born = users.select("user_id", F.col("born_city").alias("city"), every_run, F.lit(1).cast("long").alias("n"))
+    one = F.array(F.struct("city"))
+    cast = (votes("phone", profile.unionByName(contacts).join(known, "prefix", "left"), F.col("cities"))
+            .unionAll(votes("travel", _monthly(ends, "dt", "city"), one))
+            .unionAll(votes("ping", _monthly(seen, "event_date", "city"), one))
+            .unionAll(votes("birth", born, one))).repartition("user_id")
+
+    # A column per run keeps one row per user and city until the cities are chosen.
+    days = month_starts(first, last)
+    runs = [f"run{k}" for k in range(len(days))]
+
+    def read_by(day: _dt.date):
+        return F.col("month").isNull() | F.col("month").between(months_before(day, MONTHS_READ), months_before(day, 1))
+
+    counted = cast.groupBy("user_id", "signal", "cities").agg(*[F.sum(F.when(read_by(d), F.col("n"))).alias(r) for r, d in zip(runs, days, strict=True)])
+    weight = F.element_at(F.create_map(*[F.lit(x) for s in residence.SIGNAL_ORDER for x in (s, float(getattr(weights, s)))]), F.col("signal"))
+    votes_cast = Window.partitionBy("user_id", "signal")
+    rated = counted.select("user_id", "cities", *[
+        (weight * F.when(F.col("signal") == "birth", F.col(r)).otherwise(F.col(r) / F.sum(r).over(votes_cast))).alias(r) for r in runs])
+    placed = rated.select("user_id", F.explode("cities").alias("x"), *runs).withColumn("city", label_unknown(F.col("x.city"), UNKNOWN_CITY))
+    scores = placed.groupBy("user_id", "city").agg(*[
+        F.sum(F.when(F.col("city") == UNKNOWN_CITY, F.col(r) * 0).otherwise(F.col(r))).alias(r) for r in runs])
+    ranked = scores.groupBy("user_id").agg(*[F.array_sort(F.collect_list(F.when(
+        F.col(r).isNotNull(), F.struct((-F.round(r, 9)).alias("less"), "city")))).alias(r) for r in runs])  # a row per city at most
+    found = ranked.select("user_id", F.explode(F.array(*[
+        F.struct(F.lit(d.strftime("%Y%m")).alias("period"), F.slice(r, 1, 4)["city"].alias("cities")) for r, d in zip(runs, days, strict=True)])).alias("x"))
+    return found.where(F.size("x.cities") > 0).select(
+        "user_id", "x.period", F.array_join("x.cities", ",").alias("active_city"), F.col("x.cities")[0].alias("resident_city"))
 
 
 def destinations_by_home(own: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -55,6 +55,17 @@ def test_a_past_run_sees_only_its_own_year(spark):
     assert rows(alone.drop("period")) == rows(weekly)
 
 
+def test_past_runs_share_every_shuffle(spark, capsys):
+    users = spark.createDataFrame([("u", "a", "b", "1380000", "x")], "user_id string, id_card string, passport string, phone_number string, born_city string")
+    orders = spark.createDataFrame([], "order_id string, user_id string, status string, contact_phone string, invoice_address string, dt date")
+    legs = spark.createDataFrame([], "order_id string, passenger_uid string, dep_city string, arr_city string, dt date")
+    pings = spark.createDataFrame([], "user_id string, city string, event_date date")
+    prefixes = spark.createDataFrame([], "prefix string, city string")
+    homes.resident_backfill(users, orders, legs, pings, prefixes, D(2026, 2, 1), D(2026, 4, 1)).explain()
+    # Rows are multiplied by run only above the last shuffle.
+    assert "202604" in capsys.readouterr().out.split("Exchange")[0]
+
+
 def test_days_without_rows_and_thin_days(spark):
     days = [D(2026, 1, 1)] * 30 + [D(2026, 1, 2)] + [D(2026, 1, 4)] * 9 + [D(2025, 12, 31), D(2026, 1, 5), None]
     feeds = {"full": spark.createDataFrame([(d,) for d in days], "dt date"), "empty": spark.createDataFrame([], "dt date")}
