@@ -7,8 +7,11 @@ a tenth over the whole range, then finer steps around the best.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +20,15 @@ from tagloom.session import cut_lineage
 
 SIGNALS = ("travel", "ping", "birth")
 Vector = tuple[float, float, float]
+#: Users scored in one numpy pass, which keeps a task's memory small.
+USERS_AT_ONCE = 2000
 
 
 def labelled_shares(users: DataFrame, shares: dict[str, DataFrame]) -> tuple[DataFrame, int]:
     """Per user with a stated city, its candidate cities; and the number of such users.
 
     `shares` has (user_id, city, rate) per signal, at weight 1.  The result is
-    (phone_city, cities), an array of (city, travel, ping, birth) without blank
+    (phone_city, cities), an array of (city, travel, ping, birth) by city, without blank
     cities.  Its length is bounded by the number of cities.
     """
     labelled = users.where((F.col("phone_city") != "") & (F.col("phone_city") != NULL_TEXT)).select("user_id", "phone_city")
@@ -31,25 +36,38 @@ def labelled_shares(users: DataFrame, shares: dict[str, DataFrame]) -> tuple[Dat
         (F.col("rate") if x == s else F.lit(0.0)).alias(x) for x in SIGNALS]) for s in SIGNALS]
     merged = (votes[0].unionAll(votes[1]).unionAll(votes[2]).groupBy("user_id", "city")
               .agg(*[F.sum(s).alias(s) for s in SIGNALS]))
-    lists = merged.groupBy("user_id").agg(F.collect_list(F.struct("city", *SIGNALS)).alias("cities"))
+    lists = merged.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("city", *SIGNALS))).alias("cities"))
     return lists.join(labelled, "user_id").select("phone_city", "cities"), labelled.count()
 
 
+def _count_hits(weights: Sequence[Vector]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    table = np.array(weights, float).T
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = np.zeros(len(weights), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, USERS_AT_ONCE):
+                users = batch.slice(at, USERS_AT_ONCE)
+                sizes = pc.list_value_length(users.column("cities")).to_numpy()
+                starts, cities = np.cumsum(sizes) - sizes, users.column("cities").flatten()
+                stated = pc.equal(cities.field("city"), users.column("phone_city").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))))
+                scores = np.round(np.column_stack([cities.field(s).to_numpy() for s in SIGNALS]) @ table, 9)
+                best = np.repeat(np.maximum.reduceat(scores, starts), sizes, axis=0)
+                row = np.where(scores == best, np.arange(len(scores))[:, None], len(scores))
+                hits += stated.to_numpy(zero_copy_only=False)[np.minimum.reduceat(row, starts)].sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(weights)), pa.int32()), pa.array(hits)], names=["k", "hits"])
+
+    return count
+
+
 def count_agreement(candidates: DataFrame, weights: Sequence[Vector]) -> list[int]:
     """How many users' best city is the stated one, for each of `weights`.
 
     The best city has the highest score, rounded to 9 places; ties go to the
-    first by code point.
+    first by code point, in which order `candidates` list the cities.
     """
-    tried = F.array(*[F.struct(F.lit(k).alias("k"), *[F.lit(float(x)).alias(s) for s, x in zip(SIGNALS, w, strict=True)])
-                      for k, w in enumerate(weights)])
-
-    def guess(w):
-        return F.array_min(F.transform("cities", lambda c: F.struct(
-            (-F.round(sum((w[s] * c[s] for s in SIGNALS[1:]), w[SIGNALS[0]] * c[SIGNALS[0]]), 9)).alias("less"), c["city"].alias("city"))))["city"]
-
-    hits = F.explode(F.filter(tried, lambda w: guess(w) == F.col("phone_city")))
-    found = {r["k"]: r["count"] for r in candidates.select(hits.alias("w")).groupBy("w.k").count().collect()}
+    hits = candidates.select("phone_city", "cities").mapInArrow(_count_hits(weights), "k int, hits long")
+    found = {r["k"]: r["hits"] for r in hits.groupBy("k").agg(F.sum("hits").alias("hits")).collect()}
     return [found.get(k, 0) for k in range(len(weights))]
 
 

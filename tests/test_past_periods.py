@@ -7,6 +7,7 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tagloom.operators.relational import heavy_values, spread_left_join
@@ -110,3 +111,14 @@ def test_a_heavy_user_fills_several_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_weights_are_tried_on_whole_batches_of_users():
+    def city(name, *shares):
+        return {"city": name, **dict(zip(weight_fit.SIGNALS, shares, strict=True))}
+
+    users = pa.RecordBatch.from_pylist([
+        {"phone_city": "A", "cities": [city("A", 0.5, 0.0, 0.0), city("B", 0.5, 1.0, 0.0)]},
+        {"phone_city": "B", "cities": [city("B", 0.0, 0.0, 1.0)]}, {"phone_city": "C", "cities": [city("A", 1.0, 1.0, 1.0)]}])
+    found, = weight_fit._count_hits([(1, 0, 0), (0, 1, 0)])(iter([users]))
+    assert found.column("hits").to_pylist() == [2, 1]  # a tie goes to the first city
