resident_city_backfill: gather each user's cities once for all runs

Symptom: Tasks that rank the cities of past periods hold far more than they read, and spill when their share of users is large.
Evidence: Per user, a list of (score, city) was collected for each of the 12 runs, so every city was held 12 times in the grouping and its sort.
Fix: Collect one list a user with a score per run, and take each run's best four cities from it. Scores are rounded before, as they were.
Effect: at 1 GB of input CPU 1583 -> 1422 s, shuffle 3.54 -> 3.54 GB, spill 0.25 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 63 -> 51 s, peak JVM execution memory of a task 2248 -> 2248 MB; at 6 GB of input CPU 6474 -> 6436 s, shuffle 21.76 -> 21.76 GB, spill 0.41 -> 0.00 GB, read 9.82 -> 9.82 GB, longest task 49 -> 51 s, peak JVM execution memory of a task 1845 -> 1845 MB; with hot keys, at 1 GB of input CPU 1418 -> 1411 s, shuffle 3.38 -> 3.38 GB, spill 1.51 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 64 -> 56 s, peak JVM execution memory of a task 2248 -> 2248 MB.

@@ -74,10 +74,15 @@ def resident_backfill(users: DataFrame, orders: DataFrame, segments: DataFrame,
     placed = rated.select("user_id", F.explode("cities").alias("x"), *runs).withColumn("city", label_unknown(F.col("x.city"), UNKNOWN_CITY))
     scores = placed.groupBy("user_id", "city").agg(*[
         F.sum(F.when(F.col("city") == UNKNOWN_CITY, F.col(r) * 0).otherwise(F.col(r))).alias(r) for r in runs])
-    ranked = scores.groupBy("user_id").agg(*[F.array_sort(F.collect_list(F.when(
-        F.col(r).isNotNull(), F.struct((-F.round(r, 9)).alias("less"), "city")))).alias(r) for r in runs])  # a row per city at most
-    found = ranked.select("user_id", F.explode(F.array(*[
-        F.struct(F.lit(d.strftime("%Y%m")).alias("period"), F.slice(r, 1, 4)["city"].alias("cities")) for r, d in zip(runs, days, strict=True)])).alias("x"))
+    less = scores.select("user_id", "city", *[(-F.round(r, 9)).alias(r) for r in runs])
+    listed = less.groupBy("user_id").agg(F.collect_list(F.struct("city", *runs)).alias("scores"))  # one list for all runs, a row per city at most
+
+    def best(run: str, k: int = 4):
+        scored = F.filter("scores", lambda x: x[run].isNotNull())
+        return F.slice(F.array_sort(F.transform(scored, lambda x: F.struct(x[run].alias("less"), x["city"].alias("city")))), 1, k)["city"]
+
+    found = listed.select("user_id", F.explode(F.array(*[
+        F.struct(F.lit(d.strftime("%Y%m")).alias("period"), best(r).alias("cities")) for r, d in zip(runs, days, strict=True)])).alias("x"))
     return found.where(F.size("x.cities") > 0).select(
         "user_id", "x.period", F.array_join("x.cities", ",").alias("active_city"), F.col("x.cities")[0].alias("resident_city"))
 

@@ -62,8 +62,25 @@ def test_past_runs_share_every_shuffle(spark, capsys):
     pings = spark.createDataFrame([], "user_id string, city string, event_date date")
     prefixes = spark.createDataFrame([], "prefix string, city string")
     homes.resident_backfill(users, orders, legs, pings, prefixes, D(2026, 2, 1), D(2026, 4, 1)).explain()
+    above = capsys.readouterr().out.split("Exchange")[0]
     # Rows are multiplied by run only above the last shuffle.
-    assert "202604" in capsys.readouterr().out.split("Exchange")[0]
+    assert "202604" in above
+    # A task holds one list of cities a user there, not one for each run; it is gathered in two steps.
+    assert above.count("collect_list(") == 2
+
+
+def test_past_runs_with_blank_cities_and_repeated_prefixes(spark):
+    users = spark.createDataFrame([("a", None, None, "1234567", None), ("a", None, None, "1234567", ""), ("b", None, None, "7654321", "B")],
+                                  "user_id string, id_card string, passport string, phone_number string, born_city string")
+    orders = spark.createDataFrame([], "order_id string, user_id string, status string, contact_phone string, invoice_address string, dt date")
+    legs = spark.createDataFrame([], "order_id string, passenger_uid string, dep_city string, arr_city string, dt date")
+    pings = spark.createDataFrame([("b", c, D(2026, m, 1)) for c, m in [(None, 1), ("", 1), ("P", 1), ("Q", 2), ("Q", 2), ("P", 3), (None, 3)]] + [(None, "P", D(2026, 1, 1))],
+                                  "user_id string, city string, event_date date")
+    prefixes = spark.createDataFrame([("1234567", "T"), ("1234567", "T"), ("1234567", None)], "prefix string, city string")
+    found = homes.resident_backfill(users, orders, legs, pings, prefixes, D(2026, 2, 1), D(2026, 4, 1))
+    assert rows(found.select("user_id", "period", "active_city")) == [
+        ("a", "202602", "T,未知"), ("a", "202603", "T,未知"), ("a", "202604", "T,未知"),
+        ("b", "202602", "P,B,未知"), ("b", "202603", "Q,P,B,未知"), ("b", "202604", "P,Q,B,未知")]
 
 
 def test_days_without_rows_and_thin_days(spark):
