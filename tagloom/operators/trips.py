streaming_visit_flags: link visits across hours without a join

Symptom: Finding visits moves every ping several times, so the query shuffles far more than it reads.
Evidence: Stored visits were dealt out by hour twice, once to find an hour's latest batch and again to collapse repeats. Each hour's predecessor was then found by user and joined back to all pings by hour.
Fix: Collapse repeats where the latest batch was found. The first ping of each hour goes on to the comparison by user itself, so nothing is joined back. collapse_repeats, visit_flags_dump and the off-trip signals share this code. No table is broadcast.
Effect: at 1 GB of input CPU 1203 -> 1096 s, shuffle 7.21 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.68 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 570 MB; at 6 GB of input CPU 4974 -> 3938 s, shuffle 44.30 -> 27.05 GB, spill 0.00 -> 0.00 GB, read 13.59 -> 10.59 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1202 -> 1022 s, shuffle 6.65 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.60 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 772 MB.

@@ -97,32 +97,34 @@ def flag_trip_pings(pings: DataFrame, tickets: DataFrame, grace_hours: int = 1,
 
 
 def collapse_repeats(pings: DataFrame, entity: str = "user_id", time: str = "event_time",
-                     value: str = "city") -> DataFrame:
+                     value: str = "city", hours: Sequence[str] = ()) -> DataFrame:
     """Keep a row when it is the entity's first or its value differs from the previous row's.
 
     Order: `time`, then `value` ascending with NULL first; NULL equals
     only NULL.  The timeline is cut into (entity, day, hour) pieces so a
     heavy entity spreads over many tasks.  One window pass over each
     piece numbers its rows, finds each row's predecessor and the piece's
-    last value; one row per piece then carries that last value to the
-    entity's next piece, which compares its first row with it.
+    last value.  Only the first row of each piece then meets the entity's
+    other pieces, and is compared with the last value of the one before.
+
+    `hours` names columns that hold the day and hour of `time` already; rows
+    that are dealt out by them stay where they are.
     """
     v = F.col(value)
-    piece = [entity, "_day", "_hour"]
-    d = (pings.withColumn("_day", F.to_date(time))
-              .withColumn("_hour", F.hour(time)))
+    day, hour = hours or ("_day", "_hour")
+    piece = [entity, day, hour]
+    d = pings if hours else pings.withColumn(day, F.to_date(time)).withColumn(hour, F.hour(time))
     w = Window.partitionBy(*piece).orderBy(F.col(time).asc(), v.asc_nulls_first())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = (d.withColumn("_rn", F.row_number().over(w))
           .withColumn("_prev", F.lag(value).over(w))
           .withColumn("_last", F.last(value).over(whole)))
-    heads = d.where(F.col("_rn") == 1).select(*piece, F.struct(F.col("_last").alias("v")).alias("_end"))
-    before = heads.select(*piece, F.lag("_end").over(
-        Window.partitionBy(entity).orderBy("_day", "_hour")).alias("_before"))
-    d = d.join(before, piece, "left")
-    keep = F.when(F.col("_rn") > 1, ~F.col("_prev").eqNullSafe(v)).otherwise(
-        F.col("_before").isNull() | ~F.col("_before.v").eqNullSafe(v))
-    return d.where(keep).drop("_day", "_hour", "_rn", "_prev", "_last", "_before")
+    before = F.lag(F.struct(F.col("_last").alias("v"))).over(Window.partitionBy(entity).orderBy(day, hour))
+    heads = d.where(F.col("_rn") == 1).withColumn("_before", before)
+    heads = heads.where(F.col("_before").isNull() | ~F.col("_before.v").eqNullSafe(v))
+    others = d.where((F.col("_rn") > 1) & ~F.col("_prev").eqNullSafe(v))
+    kept = [c for c in pings.columns if c not in piece[1:]]
+    return heads.select(*kept).unionAll(others.select(*kept))
 
 
 def off_trip_evidence(visits: DataFrame, weight: float = OFF_TRIP_WEIGHT) -> DataFrame:

@@ -213,7 +213,8 @@ def read_visits(spark: SparkSession, state_dir: str) -> DataFrame:
     """
     latest = F.max("batch_id").over(Window.partitionBy("user_id", "day", "hour"))
     visits = io.read_batches(spark, f"{state_dir}/visits", VISIT_SCHEMA).withColumn("_latest", latest)
-    return trips.collapse_repeats(visits.where(F.col("batch_id") == F.col("_latest")).select("user_id", "city", "event_time"))
+    visits = visits.where(F.col("batch_id") == F.col("_latest")).select("user_id", "city", "event_time", "day", "hour")
+    return trips.collapse_repeats(visits, hours=("day", "hour"))
 
 
 def read_visit_flags(spark: SparkSession, state_dir: str, tickets: DataFrame) -> DataFrame:

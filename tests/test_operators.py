@@ -146,6 +146,13 @@ def test_collapse_repeats_matches_brute_force(spark):
     assert got == _brute_collapse(rows)
 
 
+def test_visits_are_found_without_a_join(spark, capsys):
+    df = spark.createDataFrame([("a", "北", dt.datetime(2026, 1, 1), 7)], "user_id string, city string, event_time timestamp_ntz, n int")
+    visits = trips.collapse_repeats(df)
+    visits.explain()
+    assert "Join" not in capsys.readouterr().out and visits.columns == df.columns
+
+
 def test_trip_flags_match_brute_force(spark):
     rnd = random.Random(5)
     base = dt.datetime(2026, 3, 1)

@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def test_ping_and_active_day_streams_survive_restart(spark, scratch):
         spark_rows(ev.active_day_evidence(batch, SINCE), cols)
 
 
-def test_visit_stream_corrects_earlier_days_with_late_pings(spark, scratch):
+def test_visit_stream_corrects_earlier_days_with_late_pings(spark, scratch, capsys):
     rows = _pings(seed=9)
     schema = spark.createDataFrame([], PING_SCHEMA).schema
     src = os.path.join(scratch, "pings")
@@ -80,6 +81,10 @@ def test_visit_stream_corrects_earlier_days_with_late_pings(spark, scratch):
     batch = ev.kept_pings(spark.createDataFrame(rows, PING_SCHEMA), SINCE).select("user_id", "city", "event_time")
     cols = ["user_id", "city", "event_time"]
     assert spark_rows(streams.read_visits(spark, state), cols) == spark_rows(trips.collapse_repeats(batch), cols)
+    # Visits are dealt out by hour once, for their latest batch and their first city, and then by user.
+    streams.read_visits(spark, state).explain()
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert {re.sub(r"#\d+", "", d) for d in dealt} == {"user_id, day, hour", "user_id"}
 
 
 def test_a_batch_of_pings_stores_each_day_in_one_file(spark, scratch):
