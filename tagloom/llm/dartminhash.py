op2_near_duplicates: sign short texts in fewer passes

Symptom: Finding near duplicates spends much of its CPU time on signatures in Python.
Evidence: A profile shows some 2,200 passes over tiny arrays for each slice of texts: a text of few shingles needs thousands of darts, thrown one a pass. A count of distinct shingles was also made and stored with every band, and never read.
Fix: Throw up to 64 darts of an element in one pass when few elements are left, with the same darts and signatures. The unused count is gone.
Effect: at 0.6 GB of input CPU 1707 -> 1253 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 5.97 GB, longest task 78 -> 39 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 12827 -> 8500 s, shuffle 32.76 -> 31.94 GB, spill 6.69 -> 6.69 GB, read 61.31 -> 61.29 GB, longest task 186 -> 87 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 0.6 GB of input CPU 1112 -> 908 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 354 -> 354 MB.

@@ -47,15 +47,19 @@ def signatures(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, n_se
     while len(throw):
         h, at, row, share = strip[throw], np.zeros(len(throw)), sets[throw], width[throw]
         while len(h):
-            h = mix(h + _STEP)
-            at = at - np.log(_uniform(h))
-            live = at < horizon[row]
-            h, at, row, share = h[live], at[live], row[live], share[live]
-            dart = mix(h ^ _STEP)
-            hit = _uniform(mix(dart)) <= share
-            place = row[hit] * size + (dart[hit] % np.uint64(size)).astype(np.int64)
-            when = at[hit].astype(np.float32).view(np.uint32).astype(np.uint64)
+            # The few elements of short sets need very many darts each, so these are thrown together.
+            darts = np.empty((min(64, max(1, 4096 // len(h))), len(h)), np.uint64)
+            for k in range(len(darts)):
+                darts[k] = h = mix(h + _STEP)
+            times = np.cumsum(np.vstack([at, -np.log(_uniform(darts))]), axis=0)[1:]
+            live = times < horizon[row]
+            dart, of_strip = mix(darts[live] ^ _STEP), np.nonzero(live)[1]
+            hit = _uniform(mix(dart)) <= share[of_strip]
+            place = row[of_strip[hit]] * size + (dart[hit] % np.uint64(size)).astype(np.int64)
+            when = times[live][hit].astype(np.float32).view(np.uint32).astype(np.uint64)
             np.minimum.at(earliest, place, (when << np.uint64(32)) | (dart[hit] >> np.uint64(32)))
+            on = live[-1]
+            h, at, row, share = h[on], times[-1][on], row[on], share[on]
         lacking = (earliest.reshape(n_sets, size) == _EMPTY).any(axis=1) & (total > 0)
         horizon *= 2
         throw = throw[lacking[sets[throw]]]

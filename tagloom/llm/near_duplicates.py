@@ -63,11 +63,9 @@ def _bands(shingle: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordB
                 keys = band_keys(signatures(found, np.ones(len(found)), of, part.num_rows, bands * rows), rows)
                 has = np.bincount(of, minlength=part.num_rows) > 0
                 ends = np.concatenate([[0], np.cumsum(has * bands)]).astype(np.int32)
-                _, first = np.unique(found ^ mix(of.astype(np.uint64) + np.uint64(1)), return_index=True)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("text_key"), pa.array(np.bincount(of[first], minlength=part.num_rows)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[has].ravel().view(np.int64))),
-                ], names=["text_key", "shingles", "bands"])
+                    part.column("text_key"), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[has].ravel().view(np.int64))),
+                ], names=["text_key", "bands"])
 
     return sign
 
@@ -151,15 +149,15 @@ def _pairs_by_rare_shingles(rest: DataFrame, texts: DataFrame, shingle: int, sim
 def similar_text_classes(texts: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY,
                          bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """(node, component) for each distinct text that is linked to another one."""
-    signed = texts.mapInArrow(_bands(shingle, bands, band_rows), "text_key binary, shingles long, bands array<long>")
-    entries = cut_lineage(signed.select("text_key", "shingles", F.explode("bands").alias("band")))
+    signed = texts.mapInArrow(_bands(shingle, bands, band_rows), "text_key binary, bands array<long>")
+    entries = cut_lineage(signed.select("text_key", F.explode("bands").alias("band")))
     sizes = cut_lineage(entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     common = cut_lineage(entries.join(sizes, "band"))
     # The text that a group's copies were made from meets more of them than they meet each other.
     met = common.groupBy("text_key").agg(F.sum("n").alias("met"))
     hubs = cut_lineage(common.select("band", "text_key").join(met, "text_key").groupBy("band")
                        .agg(F.max(F.struct("met", "text_key")).alias("hub")).select("band", F.col("hub.text_key").alias("a")))
-    shared = cut_lineage(common.select("band", "text_key", "shingles").join(hubs, "band"))
+    shared = cut_lineage(common.select("band", "text_key").join(hubs, "band"))
     pairs = shared.where("a <> text_key").select("a", F.col("text_key").alias("b")).distinct()
     links = _links(pairs, texts, shingle, similarity)
     classes = connected_components(links)
